@@ -141,14 +141,16 @@ def assess_shipments(raw: DataFrame, as_of: _dt.date | str | None = None) -> Dat
     return strip_fields(raw).withColumn("rejection_reasons", rejection_reasons(as_of))
 
 
+def type_clean(clean_text: DataFrame) -> DataFrame:
+    """Clean rows with cost as a double and delay as a long."""
+    return clean_text.withColumn("delay_days", typed_delay(F.col("delay_days"))).withColumn(
+        "cost_usd", typed_cost(F.col("cost_usd"))
+    )
+
+
 def clean_rows(assessed: DataFrame) -> DataFrame:
     """Rows with no reason, without the reasons column, cost and delay typed."""
-    return (
-        assessed.where(F.col("rejection_reasons") == "")
-        .drop("rejection_reasons")
-        .withColumn("delay_days", typed_delay(F.col("delay_days")))
-        .withColumn("cost_usd", typed_cost(F.col("cost_usd")))
-    )
+    return type_clean(assessed.where(F.col("rejection_reasons") == "").drop("rejection_reasons"))
 
 
 def rejected_rows(assessed: DataFrame) -> DataFrame:

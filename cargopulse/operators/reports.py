@@ -27,7 +27,7 @@ def _status_is(word: str) -> Column:
     return F.lower(F.col("status")) == F.lit(word)
 
 
-def _kpi_partials() -> list[Column]:
+def kpi_partials() -> list[Column]:
     delivered = _status_is("delivered")
     return [
         F.count(F.lit(1)).alias("total_shipments"),
@@ -42,7 +42,7 @@ def _kpi_partials() -> list[Column]:
     ]
 
 
-def _kpi_finals(keys: list[str]) -> list[Column]:
+def kpi_finals(keys: list[str]) -> list[Column]:
     cost_sum = F.col("_cost_sum").cast("double")
     return [
         *[F.col(k) for k in keys],
@@ -76,8 +76,8 @@ def carrier_kpis(clean: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFram
         kept = kept.where(F.col(k).isNotNull())
     return (
         kept.groupBy(*keys)
-        .agg(*_kpi_partials())
-        .select(*_kpi_finals(keys))
+        .agg(*kpi_partials())
+        .select(*kpi_finals(keys))
         .orderBy(F.desc("total_shipments"), *[F.asc(k) for k in keys])
     )
 
