@@ -141,6 +141,17 @@ def assess_shipments(raw: DataFrame, as_of: _dt.date | str | None = None) -> Dat
     return strip_fields(raw).withColumn("rejection_reasons", rejection_reasons(as_of))
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, projected to ``columns``.
+
+    A plain ``where`` on a computed column is pushed below the projection
+    that computes it, so every strip and regex of the rules would run twice
+    per row. Selecting through a generator keeps the rule projection as the
+    only place they run: each row yields a one-element array or nothing.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))))
+
+
 def type_clean(clean_text: DataFrame) -> DataFrame:
     """Clean rows with cost as a double and delay as a long."""
     return clean_text.withColumn("delay_days", typed_delay(F.col("delay_days"))).withColumn(
@@ -150,12 +161,13 @@ def type_clean(clean_text: DataFrame) -> DataFrame:
 
 def clean_rows(assessed: DataFrame) -> DataFrame:
     """Rows with no reason, without the reasons column, cost and delay typed."""
-    return type_clean(assessed.where(F.col("rejection_reasons") == "").drop("rejection_reasons"))
+    columns = [c for c in assessed.columns if c != "rejection_reasons"]
+    return type_clean(rows_where(assessed, F.col("rejection_reasons") == "", columns))
 
 
 def rejected_rows(assessed: DataFrame) -> DataFrame:
     """Rows with at least one reason, all text, with the reasons."""
-    return assessed.where(F.col("rejection_reasons") != "")
+    return rows_where(assessed, F.col("rejection_reasons") != "", assessed.columns)
 
 
 def clean_shipments(raw: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
@@ -198,9 +210,9 @@ def rejection_rate_by_file(assessed: DataFrame) -> DataFrame:
 
 def rejection_codes_by_carrier(assessed: DataFrame) -> DataFrame:
     """Per carrier value (null its own group) and code, rows carrying it."""
+    reasons = F.col("rejection_reasons")
     return (
-        assessed.where(F.col("rejection_reasons") != "")
-        .select("carrier", F.explode(F.split("rejection_reasons", ";")).alias("code"))
+        assessed.select("carrier", F.explode(F.when(reasons != "", F.split(reasons, ";"))).alias("code"))
         .groupBy("carrier", "code")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )

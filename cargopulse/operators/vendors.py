@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cargopulse.functions import json as J
 from cargopulse.functions.dates import utc_date, utc_hour
+from cargopulse.operators.quality import rows_where
 
 # Upper-cased vendor states and the unified status each maps to.
 STATUS_MAP = {"IN_TRANSIT": "in_transit", "DELAYED": "delayed", "DELIVERED": "delivered"}
@@ -105,11 +106,17 @@ def dedupe_replies(replies: DataFrame) -> DataFrame:
 
 
 def status_fanin(normalised: DataFrame) -> DataFrame:
-    """Usable replies in the unified schema (deduplicated input expected)."""
-    return normalised.where(F.col("usable")).select(
+    """Usable replies in the unified schema (deduplicated input expected).
+
+    Rows are kept through a generator rather than ``where`` so the payload
+    checks run once per reply (see ``quality.rows_where``).
+    """
+    unified = normalised.select(
         "reply_id", "query_id", "request_id", "shipment_id",
         F.col("vendor").alias("source_vendor"), "normalised_status", F.col("payload").alias("raw"),
+        "usable",
     )
+    return rows_where(unified, F.col("usable"), list(FANIN_COLUMNS))
 
 
 def unreachable_queries(normalised: DataFrame) -> DataFrame:

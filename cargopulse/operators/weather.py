@@ -134,14 +134,18 @@ def latest_valid_by_city(validated: DataFrame) -> DataFrame:
     """Per city key, the valid payload with the latest fetch (ties: larger id).
 
     A ``max`` over an ordered struct, partially aggregated per map task.
+    Invalid payloads enter the maximum as nulls, which it ignores, rather
+    than through a filter that Spark would evaluate as a second copy of the
+    whole payload check.
     """
-    best = F.max(
-        F.struct("fetched_at", "payload_id", *[c for c in LATEST_COLUMNS if c not in ("fetched_at", "payload_id")])
-    ).alias("best")
+    ordered = F.struct(
+        "fetched_at", "payload_id", *[c for c in LATEST_COLUMNS if c not in ("fetched_at", "payload_id")]
+    )
+    best = F.max(F.when(F.col("valid"), ordered)).alias("best")
     return (
-        validated.where("valid")
-        .groupBy("city_key")
+        validated.groupBy("city_key")
         .agg(best)
+        .where(F.col("best").isNotNull())
         .select("city_key", *[F.col(f"best.{c}").alias(c) for c in LATEST_COLUMNS])
     )
 

@@ -60,10 +60,11 @@ def latest_vendor_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    normalised = _normalised(spark, data_dir).where("usable")
-    fanin = normalised.select(
-        "reply_id", "request_id", normalised["vendor"].alias("source_vendor"),
-        "normalised_status", "received_at",
+    normalised = _normalised(spark, data_dir).withColumnRenamed("vendor", "source_vendor")
+    fanin = V.rows_where(
+        normalised,
+        normalised["usable"],
+        ["reply_id", "request_id", "source_vendor", "normalised_status", "received_at"],
     )
     return V.latest_status(fanin)
 

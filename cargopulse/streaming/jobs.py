@@ -73,7 +73,8 @@ def stream_clean_shipments(
     def per_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            write_clean(df.where(F.col("rejection_reasons") == "").drop("rejection_reasons"), batch_id)
+            clean_text = [c for c in df.columns if c != "rejection_reasons"]
+            write_clean(quality.rows_where(df, F.col("rejection_reasons") == "", clean_text), batch_id)
             write_rejected(quality.rejected_rows(df), batch_id)
         finally:
             df.unpersist()
