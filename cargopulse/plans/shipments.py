@@ -19,12 +19,24 @@ class ReportInputError(ValueError):
     """The clean table may not feed the report."""
 
 
-def _assessed(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
-    return quality.assess_shipments(read_table(spark, data_dir, "raw_shipments"), as_of)
+LANDING_COLUMNS = ("src_file", "line_no", "landed_at")
 
 
-def _clean(spark: SparkSession, data_dir: str, as_of: str) -> DataFrame:
-    return quality.clean_rows(_assessed(spark, data_dir, as_of))
+def _assessed(
+    spark: SparkSession, data_dir: str, as_of: str, keep: tuple[str, ...] = LANDING_COLUMNS
+) -> DataFrame:
+    """Judged rows of the nine fields plus the ``keep`` landing columns.
+
+    The projection comes first so the scan reads only the columns a job
+    uses; the clean-row split carries every column it is given.
+    """
+    raw = read_table(spark, data_dir, "raw_shipments").select(*quality.SHIPMENT_CSV_FIELDS, *keep)
+    return quality.assess_shipments(raw, as_of)
+
+
+def _clean(spark: SparkSession, data_dir: str, as_of: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed clean rows; reports need none of the landing columns."""
+    return quality.clean_rows(_assessed(spark, data_dir, as_of, keep))
 
 
 def run_cleaning(assessed: DataFrame, out_dir: str) -> dict[str, str]:
@@ -88,21 +100,21 @@ def rejected_rows(
 
 
 def quality_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return quality.quality_summary(_assessed(spark, data_dir, as_of))
+    return quality.quality_summary(_assessed(spark, data_dir, as_of, ()))
 
 
 def rejection_code_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return quality.rejection_code_counts(_assessed(spark, data_dir, as_of))
+    return quality.rejection_code_counts(_assessed(spark, data_dir, as_of, ()))
 
 
 def rejection_rate_by_file(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return quality.rejection_rate_by_file(_assessed(spark, data_dir, as_of))
+    return quality.rejection_rate_by_file(_assessed(spark, data_dir, as_of, ("src_file",)))
 
 
 def rejection_codes_by_carrier(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
-    return quality.rejection_codes_by_carrier(_assessed(spark, data_dir, as_of))
+    return quality.rejection_codes_by_carrier(_assessed(spark, data_dir, as_of, ()))
 
 
 def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +141,8 @@ def upsert_clean_shipments(
     one. The merged snapshot is written to ``out_path`` (a new folder; the
     table being read is never overwritten in place) and read back.
     """
-    columns = [*quality.SHIPMENT_CSV_FIELDS, "src_file", "line_no", "landed_at"]
-    updates = _clean(spark, data_dir, as_of).select(*columns)
+    columns = [*quality.SHIPMENT_CSV_FIELDS, *LANDING_COLUMNS]
+    updates = _clean(spark, data_dir, as_of, LANDING_COLUMNS).select(*columns)
     merged_input = updates
     if current_path is not None:
         merged_input = spark.read.parquet(current_path).select(*columns).unionByName(updates)

@@ -37,5 +37,6 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_weather_watch(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    clean = quality.clean_shipments(read_table(spark, data_dir, "raw_shipments"), as_of)
+    raw = read_table(spark, data_dir, "raw_shipments").select(*quality.SHIPMENT_CSV_FIELDS)
+    clean = quality.clean_shipments(raw, as_of)
     return W.hub_weather(clean, W.latest_valid_by_city(_validated(spark, data_dir)))
