@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +41,14 @@ def _clean(spark: SparkSession, data_dir: str, as_of: str, keep: tuple[str, ...]
 def run_cleaning(assessed: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the clean, rejected and summary tables of one cleaning run.
 
-    The judged rows are persisted once so the two writes do not read and
-    parse the landed files twice; both tables are overwritten on a rerun.
-    Returns the three table paths.
+    Each table is written straight from the scan: judging a row again is
+    cheaper than caching the judged table on executors, and nothing is lost
+    with an executor. Both tables are overwritten on a rerun. Returns the
+    three table paths.
     """
     paths = {name: f"{out_dir}/{name}" for name in ("clean", "rejected", "summary")}
-    judged = assessed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quality.clean_rows(judged).write.mode("overwrite").parquet(paths["clean"])
-        quality.rejected_rows(judged).write.mode("overwrite").parquet(paths["rejected"])
-    finally:
-        judged.unpersist()
+    quality.clean_rows(assessed).write.mode("overwrite").parquet(paths["clean"])
+    quality.rejected_rows(assessed).write.mode("overwrite").parquet(paths["rejected"])
     spark = assessed.sparkSession
     # Parquet row counts come from file footers, so this reads no data pages.
     clean_n = spark.read.parquet(paths["clean"]).count()
