@@ -101,6 +101,32 @@ def carrier_kpis_with_sla(kpis: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
+def sla_breaches(clean: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Per carrier with an SLA and delivery month: shipments and SLA breaches.
+
+    A shipment breaches when its delay is above the carrier's ``sla_days``.
+    The carrier dimension is joined after aggregating per (carrier, month,
+    delay), so the join sees one row per distinct delay, not per shipment.
+    """
+    per_delay = (
+        clean.where(F.col("carrier").isNotNull())
+        .withColumn("delivery_month", F.date_format(parse_ymd(F.col("est_delivery")), "yyyy-MM"))
+        .groupBy("carrier", "delivery_month", "delay_days")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    dim = carriers.select(F.col("code").alias("carrier"), "sla_days")
+    return (
+        per_delay.join(dim, "carrier", "inner")
+        .groupBy("carrier", "delivery_month", "sla_days")
+        .agg(
+            F.sum("n").cast("long").alias("shipments"),
+            F.sum(F.when(F.col("delay_days") > F.col("sla_days"), F.col("n")).otherwise(0)).cast("long").alias("breaches"),
+        )
+        .withColumn("breach_pct", F.col("breaches") / F.col("shipments") * F.lit(100.0))
+        .select("carrier", "delivery_month", "sla_days", "shipments", "breaches", "breach_pct")
+    )
+
+
 def route_stats(clean: DataFrame) -> DataFrame:
     """Per directed (origin, destination): count, mean delay, revenue, top carrier.
 

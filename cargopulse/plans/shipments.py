@@ -225,6 +225,11 @@ def carrier_kpis_with_sla(spark: SparkSession, data_dir: str, as_of: str = DEFAU
     return reports.carrier_kpis_with_sla(kpis, read_table(spark, data_dir, "carriers"))
 
 
+def carrier_sla_breaches(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Clean shipments delayed beyond their carrier's SLA, per carrier and month."""
+    return reports.sla_breaches(_clean(spark, data_dir, as_of), read_table(spark, data_dir, "carriers"))
+
+
 def delay_histogram_by_carrier(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -213,3 +213,10 @@ QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, src
 REPORT_INPUT_GATE_SQL = _with(
     "SELECT count(*) > 0 AS passed, CASE WHEN count(*) = 0 THEN 'empty' END AS reason FROM clean"
 )
+
+CARRIER_SLA_BREACHES_SQL = _with("""
+SELECT c.carrier, strftime(c.est_date, '%Y-%m') AS delivery_month, k.sla_days, count(*)::BIGINT AS shipments,
+       count_if(c.delay_days > k.sla_days)::BIGINT AS breaches,
+       count_if(c.delay_days > k.sla_days) / count(*) * 100.0 AS breach_pct
+FROM clean c JOIN carriers k ON k.code = c.carrier
+GROUP BY c.carrier, delivery_month, k.sla_days""")

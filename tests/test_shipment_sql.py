@@ -24,6 +24,7 @@ CASES = [
     ("carrier_kpis_from_orders", Q.CARRIER_KPIS_FROM_ORDERS_SQL),
     ("carrier_kpis_by_month", Q.CARRIER_KPIS_BY_MONTH_SQL),
     ("carrier_kpis_with_sla", Q.CARRIER_KPIS_WITH_SLA_SQL),
+    ("carrier_sla_breaches", Q.CARRIER_SLA_BREACHES_SQL),
     ("route_stats", Q.ROUTE_STATS_SQL),
     ("top_routes", Q.TOP_ROUTES_SQL),
     ("overall_kpis", Q.OVERALL_KPIS_SQL),
