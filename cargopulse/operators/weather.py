@@ -153,37 +153,52 @@ def latest_valid_by_city(validated: DataFrame) -> DataFrame:
 def latest_payload_asof(requests: DataFrame, payloads: DataFrame, bucket: str = "hour") -> DataFrame:
     """For each request, the payload of its city fetched at or before it.
 
-    An as-of join built from equi-joins and aggregates. Payloads are reduced
-    to the latest per (city, time bucket); a running maximum over the
-    buckets of a city, on that small table, gives the best payload from
-    earlier buckets; requests then look only inside their own bucket for a
-    payload fetched before them. No request is ever paired with all earlier
-    payloads of its city, and a busy city's rows are reduced per bucket
-    before any window runs. Returns ``request_id, payload_id`` (null when no
-    payload qualifies).
+    An as-of join without pairing rows. Payloads and requests are unioned
+    and, per (city, time bucket), ordered by time with payloads first on
+    ties; a running maximum of (fetched_at, payload_id) over that order
+    gives each request the latest payload inside its bucket. The latest
+    payload of earlier buckets comes from a running maximum over the small
+    table of per-bucket maxima. The better of the two is the pick. Work is
+    linear in the rows, however many payloads a city gets in one bucket.
+    Returns ``request_id, payload_id`` (null when no payload qualifies).
     """
-    key = F.struct("fetched_at", "payload_id")
-    p = payloads.select("city", "payload_id", "fetched_at", F.date_trunc(bucket, "fetched_at").alias("bucket"))
-    r = requests.select("request_id", "city", "requested_at", F.date_trunc(bucket, "requested_at").alias("bucket"))
-
-    per_bucket = p.groupBy("city", "bucket").agg(F.max(key).alias("best"))
+    key_type = "struct<fetched_at:timestamp,payload_id:bigint>"
+    p = payloads.where(F.col("city").isNotNull()).select(
+        "city",
+        F.date_trunc(bucket, "fetched_at").alias("bucket"),
+        F.col("fetched_at").alias("ts"),
+        F.lit(0).alias("kind"),
+        F.struct("fetched_at", "payload_id").alias("key"),
+        F.lit(None).cast("bigint").alias("request_id"),
+    )
+    r = requests.select(
+        "city",
+        F.date_trunc(bucket, "requested_at").alias("bucket"),
+        F.col("requested_at").alias("ts"),
+        F.lit(1).alias("kind"),
+        F.lit(None).cast(key_type).alias("key"),
+        "request_id",
+    )
+    so_far = Window.partitionBy("city", "bucket").orderBy("ts", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    within = (
+        p.unionByName(r)
+        .withColumn("same", F.max("key").over(so_far))
+        .where(F.col("kind") == 1)
+        .select("request_id", "city", "bucket", "same")
+    )
+
+    per_bucket = p.groupBy("city", "bucket").agg(F.max("key").alias("best"))
     request_buckets = r.where(F.col("city").isNotNull()).select("city", "bucket").distinct()
     all_buckets = per_bucket.unionByName(
-        request_buckets.withColumn("best", F.lit(None).cast(per_bucket.schema["best"].dataType))
+        request_buckets.withColumn("best", F.lit(None).cast(key_type))
     ).groupBy("city", "bucket").agg(F.max("best").alias("best"))
     earlier = Window.partitionBy("city").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior = all_buckets.select("city", "bucket", F.max("best").over(earlier).alias("prior"))
 
-    same_bucket = (
-        r.join(p.select("city", "bucket", "payload_id", "fetched_at"), ["city", "bucket"], "inner")
-        .where(F.col("fetched_at") <= F.col("requested_at"))
-        .groupBy("request_id")
-        .agg(F.max(key).alias("same"))
-    )
-    chosen = (
-        r.join(prior, ["city", "bucket"], "left")
-        .join(same_bucket, "request_id", "left")
-        .select("request_id", F.greatest("same", "prior").alias("pick"))
+    chosen = within.join(prior, ["city", "bucket"], "left").select(
+        "request_id", F.greatest("same", "prior").alias("pick")
     )
     return chosen.select("request_id", F.col("pick.payload_id").alias("payload_id"))
 
