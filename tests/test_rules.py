@@ -187,3 +187,15 @@ def test_create_request_checks(spark):
                                 ", ".join(f"{c} string" if c != "cost_usd" else "cost_usd double" for c in registry.REGISTRY_COLUMNS))
     out = {r["request_seq"]: r["outcome"] for r in registry.batch_outcomes(registry.decide_batch(req, reg)).collect()}
     assert out == {1: "created", 2: "created", 3: "invalid", 4: "invalid", 5: "invalid", 6: "invalid", 7: "conflict", 8: "conflict"}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    rows = [
+        (f"SH{i}", ["DHL", "FEDEX", None][i % 3], ["delivered", "in_transit"][i % 2],
+         f"C{i % 4}", f"C{i % 5}", i % 6, [0.1, 0.2, 0.7, None][i % 4])
+        for i in range(400)
+    ]
+    one = _clean(spark, rows).coalesce(1)
+    many = _clean(spark, rows).repartition(7)
+    for op in (reports.carrier_kpis, reports.route_stats, reports.overall_kpis, reports.city_throughput):
+        assert sorted(op(one).collect()) == sorted(op(many).collect())
