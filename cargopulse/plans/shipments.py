@@ -60,6 +60,29 @@ def run_cleaning(assessed: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
+def read_landed_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Landed shipment CSV files as text rows with the file they came from.
+
+    Every field is read as text under a declared schema (no inference, so
+    leading zeros and odd values reach the rules as they were landed);
+    ``src_file`` is the file name from Spark's file metadata. CSV carries
+    no line numbers, so ``line_no`` is null.
+    """
+    rows = read_text_csv(spark, csv_dir, list(quality.SHIPMENT_CSV_FIELDS))
+    return rows.select(
+        *quality.SHIPMENT_CSV_FIELDS,
+        F.col("_metadata.file_name").alias("src_file"),
+        F.lit(None).cast("long").alias("line_no"),
+    )
+
+
+def clean_landed_csv(
+    spark: SparkSession, csv_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF
+) -> dict[str, str]:
+    """The cleaning job over a folder of landed CSV files; returns table paths."""
+    return run_cleaning(quality.assess_shipments(read_landed_csv(spark, csv_dir), as_of), out_dir)
+
+
 def clean_shipment_files(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:

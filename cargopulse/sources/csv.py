@@ -22,6 +22,11 @@ _ROUND_TRIP = {
 }
 
 
+# Marker the reader gives to empty unquoted fields; a control character that
+# landed text does not contain.
+_READ_NULL = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a headed CSV folder of ``df``'s rows."""
     df.write.mode("overwrite").options(**_ROUND_TRIP).csv(path)
@@ -33,8 +38,11 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = No
     With ``columns`` given the schema is declared up front (no extra pass
     over the files); otherwise only the header line is read for the names.
     """
-    reader = spark.read.options(**{k: v for k, v in _ROUND_TRIP.items() if k != "emptyValue"})
-    reader = reader.option("emptyValue", "")
+    # On read, an unquoted empty field is the null marker and a quoted empty
+    # field ("") is the empty string; the two markers must differ, or Spark
+    # turns both into null.
+    reader = spark.read.options(**{k: v for k, v in _ROUND_TRIP.items() if k not in ("emptyValue", "nullValue")})
+    reader = reader.option("nullValue", _READ_NULL).option("emptyValue", "")
     if columns is not None:
         schema = StructType([StructField(c, StringType(), True) for c in columns])
         return reader.schema(schema).csv(path)
