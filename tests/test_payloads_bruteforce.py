@@ -97,7 +97,11 @@ def flatten_py(rows):
             values = []
             for name, path, conv in FLAT:
                 v = _get(ship, path)
-                values.append(DEFAULTS[name] if v is ABSENT and name in DEFAULTS else conv(v))
+                parent = _get(ship, path.rsplit(".", 1)[0]) if "." in path else ship
+                if v is ABSENT and name in DEFAULTS and isinstance(parent, dict):
+                    values.append(DEFAULTS[name])
+                else:
+                    values.append(conv(v))
             out.append((r["envelope_id"], pos, *values))
     return sorted((_norm(x) for x in out), key=repr)
 
