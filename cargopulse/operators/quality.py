@@ -268,3 +268,32 @@ def latest_clean_by_id(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("shipment_id").isNotNull()).groupBy("shipment_id").agg(best).select(
         "shipment_id", *[F.col(f"best.{c}").alias(c) for c in order_keys + payload]
     )
+
+
+def status_regressions(clean: DataFrame) -> DataFrame:
+    """Shipments reported delivered and later landed with another status.
+
+    One aggregation per shipment id: the first landing that says
+    ``delivered`` (lower-cased) and the latest landing that says anything
+    else (ties to the larger ``src_file``, then ``line_no``). A shipment
+    regressed when that latest other landing comes after the first
+    delivered one. Both parts combine partially on each map task, so a
+    shipment restated many times is never gathered in one task.
+    """
+    delivered = F.lower(F.col("status")) == "delivered"
+    other = F.struct("landed_at", "src_file", "line_no", "status")
+    per_id = (
+        clean.where(F.col("shipment_id").isNotNull() & F.col("status").isNotNull())
+        .groupBy("shipment_id")
+        .agg(
+            F.min(F.when(delivered, F.col("landed_at"))).alias("delivered_at"),
+            F.max(F.when(~delivered, other)).alias("later"),
+        )
+    )
+    return per_id.where(F.col("later.landed_at") > F.col("delivered_at")).select(
+        "shipment_id",
+        "delivered_at",
+        F.col("later.landed_at").alias("regressed_at"),
+        F.col("later.status").alias("regressed_status"),
+        F.col("later.src_file").alias("src_file"),
+    )

@@ -171,6 +171,11 @@ def upsert_clean_shipments(
     return spark.read.parquet(out_path)
 
 
+def status_regressions(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Clean shipments whose status moved back after they were reported delivered."""
+    return quality.status_regressions(_clean(spark, data_dir, as_of, LANDING_COLUMNS))
+
+
 def report_input_gate(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:

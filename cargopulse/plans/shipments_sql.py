@@ -220,3 +220,16 @@ SELECT c.carrier, strftime(c.est_date, '%Y-%m') AS delivery_month, k.sla_days, c
        count_if(c.delay_days > k.sla_days) / count(*) * 100.0 AS breach_pct
 FROM clean c JOIN carriers k ON k.code = c.carrier
 GROUP BY c.carrier, delivery_month, k.sla_days""")
+
+STATUS_REGRESSIONS_SQL = _with("""
+SELECT shipment_id, delivered_at, later.landed_at AS regressed_at, later.status AS regressed_status,
+       later.src_file AS src_file
+FROM (
+  SELECT shipment_id,
+         min(landed_at) FILTER (WHERE lower(status) = 'delivered') AS delivered_at,
+         max({'landed_at': landed_at, 'src_file': src_file, 'line_no': line_no, 'status': status})
+           FILTER (WHERE lower(status) <> 'delivered') AS later
+  FROM clean WHERE shipment_id IS NOT NULL AND status IS NOT NULL
+  GROUP BY shipment_id
+)
+WHERE later.landed_at > delivered_at""")

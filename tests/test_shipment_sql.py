@@ -34,6 +34,7 @@ CASES = [
     ("city_throughput", Q.CITY_THROUGHPUT_SQL),
     ("daily_status_counts", Q.DAILY_STATUS_COUNTS_SQL),
     ("upsert_clean_shipments", Q.UPSERT_CLEAN_SHIPMENTS_SQL),
+    ("status_regressions", Q.STATUS_REGRESSIONS_SQL),
     ("report_input_gate", Q.REPORT_INPUT_GATE_SQL),
 ]
 
