@@ -224,3 +224,41 @@ def test_dashboard_panel_picks_latest_payload_at_or_before_request(spark, data_d
         failed, _ = weather_py(best["body"])
         want[q["request_id"]] = (best["payload_id"], None if failed is None else "invalid_payload")
     assert got == want
+
+
+def event_gaps_py(rows):
+    import datetime as dt
+
+    out = []
+    for r in rows:
+        try:
+            doc = json.loads(r["body"])
+        except ValueError:
+            continue
+        ships = doc.get("shipments") if isinstance(doc, dict) else None
+        if not isinstance(ships, list):
+            continue
+        for pos, ship in enumerate(ships):
+            events = _get(ship, "events")
+            times = []
+            if isinstance(events, list):
+                for e in events:
+                    ts = _get(e, "ts")
+                    if isinstance(ts, str):
+                        try:
+                            times.append(dt.datetime.fromisoformat(ts.replace("Z", "+00:00")))
+                        except ValueError:
+                            pass
+            times.sort()
+            gap = None
+            if len(times) >= 2:
+                gap = max((b - a).total_seconds() for a, b in zip(times, times[1:])) / 3600.0
+            out.append((r["envelope_id"], pos, len(times), gap))
+    return sorted((_norm(x) for x in out), key=repr)
+
+
+@pytest.mark.parametrize("data_dir", DIRS)
+def test_event_gaps(spark, data_dir):
+    df = envelopes.envelope_event_gaps(spark, data_dir)
+    got = sorted((_norm((r["envelope_id"], r["position"], r["timed_events"], r["longest_gap_hours"])) for r in df.collect()), key=repr)
+    assert got == event_gaps_py(_rows(data_dir, "shipment_envelopes"))
