@@ -39,24 +39,36 @@ def _clean(spark: SparkSession, data_dir: str, as_of: str, keep: tuple[str, ...]
 
 
 def run_cleaning(assessed: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the clean, rejected and summary tables of one cleaning run.
+    """Write the judged, clean, rejected and summary tables of one run.
 
-    Each table is written straight from the scan: judging a row again is
-    cheaper than caching the judged table on executors, and nothing is lost
-    with an executor. Both tables are overwritten on a rerun. Returns the
-    three table paths.
+    The rules run once: every judged row is written to ``judged``,
+    partitioned by outcome. The clean table (typed, without reasons) and the
+    rejected table (text, with reasons) are then written from that table,
+    each reading only its own partition, so neither re-parses the landed
+    files. All tables are overwritten on a rerun. Returns the table paths.
     """
-    paths = {name: f"{out_dir}/{name}" for name in ("clean", "rejected", "summary")}
-    quality.clean_rows(assessed).write.mode("overwrite").parquet(paths["clean"])
-    quality.rejected_rows(assessed).write.mode("overwrite").parquet(paths["rejected"])
+    paths = {name: f"{out_dir}/{name}" for name in ("judged", "clean", "rejected", "summary")}
+    outcome = F.when(F.col("rejection_reasons") == "", F.lit("clean")).otherwise(F.lit("rejected"))
+    (
+        assessed.withColumn("outcome", outcome)
+        .write.mode("overwrite")
+        .partitionBy("outcome")
+        .parquet(paths["judged"])
+    )
     spark = assessed.sparkSession
-    # Parquet row counts come from file footers, so this reads no data pages.
-    clean_n = spark.read.parquet(paths["clean"]).count()
-    rejected_n = spark.read.parquet(paths["rejected"]).count()
-    spark.createDataFrame(
-        [(clean_n + rejected_n, clean_n, rejected_n)],
-        "total_count long, clean_count long, rejected_count long",
-    ).coalesce(1).write.mode("overwrite").parquet(paths["summary"])
+    # Read under the known schema, so a run over no rows still has columns.
+    judged_schema = assessed.schema.add("outcome", "string")
+    judged = spark.read.schema(judged_schema).parquet(paths["judged"])
+    clean_text = judged.where(F.col("outcome") == "clean").drop("outcome", "rejection_reasons")
+    quality.type_clean(clean_text).write.mode("overwrite").parquet(paths["clean"])
+    rejected = judged.where(F.col("outcome") == "rejected").drop("outcome")
+    rejected.write.mode("overwrite").parquet(paths["rejected"])
+    counts = judged.groupBy().agg(
+        F.count(F.lit(1)).alias("total_count"),
+        F.count_if(F.col("outcome") == "clean").alias("clean_count"),
+        F.count_if(F.col("outcome") == "rejected").alias("rejected_count"),
+    )
+    counts.coalesce(1).write.mode("overwrite").parquet(paths["summary"])
     return paths
 
 
@@ -87,11 +99,11 @@ def clean_shipment_files(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Judge every landed row, write the clean and rejected tables, and
-    return every row with its stripped fields and ``rejection_reasons``."""
+    return every row with its stripped fields and ``rejection_reasons``,
+    read back from the run's judged table."""
     out_dir = out_dir or new_work_dir(spark, "cleaning")
-    run_cleaning(_assessed(spark, data_dir, as_of), out_dir)
-    assessed = _assessed(spark, data_dir, as_of)
-    return assessed.select(
+    paths = run_cleaning(_assessed(spark, data_dir, as_of), out_dir)
+    return spark.read.parquet(paths["judged"]).select(
         *quality.SHIPMENT_CSV_FIELDS, "src_file", "line_no", "rejection_reasons"
     )
 

@@ -199,3 +199,16 @@ def test_results_do_not_depend_on_partitioning(spark):
     many = _clean(spark, rows).repartition(7)
     for op in (reports.carrier_kpis, reports.route_stats, reports.overall_kpis, reports.city_throughput):
         assert sorted(op(one).collect()) == sorted(op(many).collect())
+
+
+def test_cleaning_job_over_no_rows(spark):
+    import tempfile
+
+    from cargopulse.plans.shipments import run_cleaning
+
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in FIELDS) + ", src_file string, line_no long")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    paths = run_cleaning(quality.assess_shipments(empty, "2025-01-01"), out)
+    assert spark.read.parquet(paths["clean"]).count() == 0
+    assert spark.read.parquet(paths["rejected"]).count() == 0
+    assert tuple(spark.read.parquet(paths["summary"]).first()) == (0, 0, 0)
