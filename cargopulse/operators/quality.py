@@ -22,7 +22,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargopulse.functions.dates import parse_ymd
+from cargopulse.functions.dates import parse_ymd, utc_date
 from cargopulse.functions.numbers import is_nan_text, parse_number
 from cargopulse.functions.text import null_missing, strip_text
 from cargopulse.sources.tables import SHIPMENT_CSV_FIELDS
@@ -236,8 +236,6 @@ FILE_DATE_PATTERN = r"^ship_([0-9]{8})"
 
 def late_landed_files(raw: DataFrame, session_tz: str, max_lag_days: int = 2) -> DataFrame:
     """(file, landing) pairs landing more than ``max_lag_days`` after the name's date."""
-    from cargopulse.functions.dates import utc_date
-
     digits = F.regexp_extract(F.col("src_file"), FILE_DATE_PATTERN, 1)
     file_date = F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
     pairs = (

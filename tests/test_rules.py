@@ -6,9 +6,6 @@ no-break spaces, tokens, impossible dates), and checks the exact outcome.
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
