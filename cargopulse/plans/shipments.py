@@ -312,7 +312,9 @@ def export_report_csv(
     Returns the carrier folder read back as text.
     """
     out_dir = out_dir or new_work_dir(spark, "report_csv")
-    clean = _clean(spark, data_dir, as_of)
+    # Both tables come from one written clean table: the rules run once.
+    _clean(spark, data_dir, as_of).write.mode("overwrite").parquet(f"{out_dir}/clean")
+    clean = spark.read.parquet(f"{out_dir}/clean")
     kpis = reports.carrier_kpis(clean)
     write_csv(kpis, f"{out_dir}/carrier_kpis")
     write_csv(reports.top_routes(reports.route_stats(clean)), f"{out_dir}/top_routes")
