@@ -32,6 +32,7 @@ def field(v: Column, path: str) -> Column:
 
 
 def is_absent(x: Column) -> Column:
+    """True when the key was not present (SQL null from the path read)."""
     return x.isNull()
 
 
@@ -46,14 +47,17 @@ def kind(x: Column) -> Column:
 
 
 def is_text(x: Column) -> Column:
+    """True for a JSON string."""
     return F.coalesce(kind(x) == F.lit("STRING"), F.lit(False))
 
 
 def is_object(x: Column) -> Column:
+    """True for a JSON object."""
     return F.coalesce(kind(x).startswith("OBJECT"), F.lit(False))
 
 
 def is_number(x: Column) -> Column:
+    """True for a JSON number of any width."""
     k = kind(x)
     return F.coalesce(
         k.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL"),

@@ -25,6 +25,7 @@ def parse_number(text: Column) -> Column:
 
 
 def is_nan_text(text: Column) -> Column:
+    """True for text that spells nan in any case."""
     return F.coalesce(text.rlike(NAN_PATTERN), F.lit(False))
 
 

@@ -72,14 +72,17 @@ def strip_fields(df: DataFrame, columns: tuple[str, ...] = SHIPMENT_CSV_FIELDS)
 
 
 def rule_missing_id(shipment_id: Column) -> Column:
+    """MISSING_SHIPMENT_ID when the id is null or empty."""
     return F.when(shipment_id.isNull() | (shipment_id == ""), F.lit("MISSING_SHIPMENT_ID"))
 
 
 def rule_email(email: Column) -> Column:
+    """INVALID_EMAIL unless the value is an ASCII local@domain.suffix address."""
     return F.when(~F.coalesce(email.rlike(EMAIL_PATTERN), F.lit(False)), F.lit("INVALID_EMAIL"))
 
 
 def rule_cost(cost: Column) -> Column:
+    """INVALID_COST unless the cost is null, nan, or a number in [0, 10000]."""
     value = parse_number(cost)
     ok = (
         cost.isNull()
@@ -90,6 +93,7 @@ def rule_cost(cost: Column) -> Column:
 
 
 def rule_delivery_date(est_delivery: Column, as_of: Column) -> Column:
+    """INVALID_DELIVERY_DATE for a non-date, else FUTURE_DELIVERY_DATE after ``as_of``."""
     day = parse_ymd(est_delivery)
     return F.when(day.isNull(), F.lit("INVALID_DELIVERY_DATE")).when(
         day > as_of, F.lit("FUTURE_DELIVERY_DATE")
@@ -97,6 +101,7 @@ def rule_delivery_date(est_delivery: Column, as_of: Column) -> Column:
 
 
 def rule_delay(delay: Column) -> Column:
+    """INVALID_DELAY for a non-finite value, else NEGATIVE_DELAY below 0 after truncation."""
     value = parse_number(delay)
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
     return F.when(~finite, F.lit("INVALID_DELAY")).when(
@@ -200,6 +205,7 @@ def rejection_code_counts(assessed: DataFrame) -> DataFrame:
 
 
 def rejection_rate_by_file(assessed: DataFrame) -> DataFrame:
+    """Rows, rejected rows and rejected share per source file."""
     rejected = F.col("rejection_reasons") != ""
     return (
         assessed.groupBy("src_file")

@@ -85,6 +85,7 @@ def decide_batch(requests: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def batch_outcomes(decided: DataFrame) -> DataFrame:
+    """Request order, id, shown carrier and outcome of each decided request."""
     return decided.select("request_seq", "shipment_id", F.col("carrier_shown").alias("carrier"), "outcome")
 
 
@@ -134,6 +135,7 @@ def lookup(ids: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def status_counts(registry: DataFrame) -> DataFrame:
+    """Registry rows and exact total cost per carrier and status."""
     return (
         registry.groupBy("carrier", "status")
         .agg(F.count(F.lit(1)).alias("shipments"), exact_sum(F.col("cost_usd")).alias("cost_sum"))

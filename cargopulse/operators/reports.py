@@ -28,6 +28,7 @@ def _status_is(word: str) -> Column:
 
 
 def kpi_partials() -> list[Column]:
+    """Mergeable per-group partials of the KPIs (counts, sums, maximum)."""
     delivered = _status_is("delivered")
     return [
         F.count(F.lit(1)).alias("total_shipments"),
@@ -43,6 +44,7 @@ def kpi_partials() -> list[Column]:
 
 
 def kpi_finals(keys: list[str]) -> list[Column]:
+    """The eight KPI columns, rounded, from the partials."""
     cost_sum = F.col("_cost_sum").cast("double")
     return [
         *[F.col(k) for k in keys],
@@ -239,6 +241,7 @@ def input_gate(clean: DataFrame, required: tuple[str, ...]) -> DataFrame:
 
 
 def delay_histogram_by_carrier(clean: DataFrame) -> DataFrame:
+    """Rows per carrier and delay value, null carriers left out."""
     return (
         clean.where(F.col("carrier").isNotNull())
         .groupBy("carrier", "delay_days")
@@ -247,6 +250,7 @@ def delay_histogram_by_carrier(clean: DataFrame) -> DataFrame:
 
 
 def route_kpis_by_carrier(clean: DataFrame) -> DataFrame:
+    """Count, mean delay and revenue per (origin, destination, carrier)."""
     return (
         clean.where(
             F.col("origin").isNotNull() & F.col("destination").isNotNull() & F.col("carrier").isNotNull()
@@ -288,6 +292,7 @@ def city_throughput(clean: DataFrame) -> DataFrame:
 
 
 def daily_status_counts(clean: DataFrame) -> DataFrame:
+    """Rows per estimated delivery date and lower-cased status."""
     return (
         clean.select(
             parse_ymd(F.col("est_delivery")).alias("est_date"), F.lower("status").alias("status")

@@ -151,6 +151,7 @@ def failure_rates(normalised: DataFrame) -> DataFrame:
 
 
 def failures_by_day(replies: DataFrame, session_tz: str) -> DataFrame:
+    """Calls and failed calls per vendor and UTC day."""
     return (
         replies.withColumn("utc_day", utc_date(F.col("received_at"), session_tz))
         .groupBy("vendor", "utc_day")
@@ -159,6 +160,7 @@ def failures_by_day(replies: DataFrame, session_tz: str) -> DataFrame:
 
 
 def failures_hourly(replies: DataFrame, session_tz: str) -> DataFrame:
+    """Calls and failed calls per vendor and UTC hour."""
     return (
         replies.withColumn("window_start", utc_hour(F.col("received_at"), session_tz))
         .groupBy("vendor", "window_start")
@@ -217,6 +219,7 @@ def registry_mismatches(latest: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def id_mismatches(fanin: DataFrame) -> DataFrame:
+    """Unified replies whose payload id differs from the id asked about."""
     return fanin.where(~F.col("shipment_id").eqNullSafe(F.col("request_id"))).select(
         "reply_id", "query_id", "request_id", "shipment_id", "source_vendor"
     )

@@ -111,6 +111,7 @@ def assess_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
+    """Each payload with its city key, validity, failed checks and ten weather columns."""
     assessed = assess_payloads(payloads)
     return assessed.select(
         "payload_id", F.col("city").alias("city_key"), "fetched_at", "valid", "failed",
@@ -120,6 +121,7 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def rejection_counts(validated: DataFrame) -> DataFrame:
+    """Payloads failing each check, zero counts included."""
     names = F.split(F.col("failed"), ";")
     counts = validated.agg(
         *[F.count_if(F.coalesce(F.array_contains(names, n), F.lit(False))).alias(n) for n in CHECK_NAMES]
@@ -225,6 +227,7 @@ def dashboard_panel(requests: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def panel_coverage(panel: DataFrame) -> DataFrame:
+    """Requested and succeeded requests per panel."""
     return panel.groupBy("panel_id").agg(
         F.count(F.lit(1)).alias("requested"),
         F.count_if(F.col("skip_reason").isNull()).alias("succeeded"),

@@ -14,12 +14,14 @@ DEFAULT_CREATED_AT = "2026-01-01T00:00:00"
 
 
 def carrier_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The carrier dimension: code, name and SLA days."""
     return read_table(spark, data_dir, "carriers").select("code", "name", "sla_days")
 
 
 def filter_shipments(
     spark: SparkSession, data_dir: str, status: str | None = None, carrier: str | None = None
 ) -> DataFrame:
+    """Registry rows matching an optional status (lower-cased) and carrier (upper-cased)."""
     return R.filter_registry(read_table(spark, data_dir, "registry"), status, carrier)
 
 
@@ -35,10 +37,12 @@ def lookup_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry shipments and total cost per carrier and status."""
     return R.status_counts(read_table(spark, data_dir, "registry"))
 
 
 def validate_create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each create request with its folded carrier, validity and failed checks."""
     checked = R.validate_create_requests(read_table(spark, data_dir, "create_requests"))
     return checked.select(
         "request_seq", "shipment_id", F.col("carrier_folded").alias("carrier"), "valid", "reasons"
@@ -51,10 +55,12 @@ def _decided(spark: SparkSession, data_dir: str, registry: DataFrame | None = No
 
 
 def registry_create_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each create request labelled created, conflict or invalid against the registry."""
     return R.batch_outcomes(_decided(spark, data_dir))
 
 
 def create_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create requests per outcome, all three outcomes listed."""
     return R.outcome_summary(_decided(spark, data_dir))
 
 

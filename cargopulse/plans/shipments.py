@@ -131,28 +131,34 @@ def rejected_rows(
 
 
 def quality_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Total, clean and rejected counts of one judging of the landed rows."""
     return quality.quality_summary(_assessed(spark, data_dir, as_of, ()))
 
 
 def rejection_code_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Landed rows carrying each of the seven rejection codes."""
     return quality.rejection_code_counts(_assessed(spark, data_dir, as_of, ()))
 
 
 def rejection_rate_by_file(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Rows, rejected rows and rejected share per landed source file."""
     return quality.rejection_rate_by_file(_assessed(spark, data_dir, as_of, ("src_file",)))
 
 
 def rejection_codes_by_carrier(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Rejection codes per stripped carrier value (null its own group)."""
     return quality.rejection_codes_by_carrier(_assessed(spark, data_dir, as_of, ()))
 
 
 def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows stored more than once with identical content, and how often."""
     return quality.duplicate_raw_rows(read_table(spark, data_dir, "raw_shipments"))
 
 
 def late_landed_files(spark: SparkSession, data_dir: str, max_lag_days: int = 2) -> DataFrame:
+    """Source files whose landing came more than ``max_lag_days`` after the date in their name."""
     raw = read_table(spark, data_dir, "raw_shipments").select("src_file", "landed_at")
     return quality.late_landed_files(raw, session_time_zone(spark), max_lag_days)
 
@@ -191,6 +197,7 @@ def status_regressions(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
 def report_input_gate(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Whether the clean table may feed the report: required columns, then a row."""
     return reports.input_gate(_clean(spark, data_dir, as_of), quality.REQUIRED_REPORT_COLUMNS)
 
 
@@ -229,38 +236,46 @@ def shipment_kpi_report(
 
 
 def carrier_kpis(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The eight delivery KPIs per carrier over clean shipments."""
     return reports.carrier_kpis(_clean(spark, data_dir, as_of))
 
 
 def route_stats(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per directed route: count, mean delay, revenue and the most used carrier."""
     return reports.route_stats(_clean(spark, data_dir, as_of))
 
 
 def top_routes(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, top_n: int = 5
 ) -> DataFrame:
+    """The ``top_n`` busiest routes, ties broken by origin then destination."""
     return reports.top_routes(reports.route_stats(_clean(spark, data_dir, as_of)), top_n)
 
 
 def overall_kpis(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Headline count, revenue, on-time-in-full share and mean delay."""
     return reports.overall_kpis(_clean(spark, data_dir, as_of))
 
 
 def flagged_shipments(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, threshold: int = 3
 ) -> DataFrame:
+    """Clean shipments delayed by more than ``threshold`` days."""
     return reports.flagged_shipments(_clean(spark, data_dir, as_of), threshold)
 
 
 def carrier_kpis_by_month(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Carrier KPIs per calendar month of estimated delivery."""
     return reports.carrier_kpis_by_month(_clean(spark, data_dir, as_of))
 
 
 def route_kpis_by_carrier(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Count, mean delay and revenue per route and carrier."""
     return reports.route_kpis_by_carrier(_clean(spark, data_dir, as_of))
 
 
 def carrier_kpis_with_sla(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Carrier KPIs with the carrier dimension's name and SLA days."""
     kpis = reports.carrier_kpis(_clean(spark, data_dir, as_of))
     return reports.carrier_kpis_with_sla(kpis, read_table(spark, data_dir, "carriers"))
 
@@ -273,26 +288,31 @@ def carrier_sla_breaches(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 def delay_histogram_by_carrier(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Clean shipments per carrier and delay value."""
     return reports.delay_histogram_by_carrier(_clean(spark, data_dir, as_of))
 
 
 def city_throughput(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Outbound and inbound clean shipments per city."""
     return reports.city_throughput(_clean(spark, data_dir, as_of))
 
 
 def daily_status_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Clean shipments per estimated delivery day and lower-cased status."""
     return reports.daily_status_counts(_clean(spark, data_dir, as_of))
 
 
 def approx_distinct_shipments_by_route(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Estimated distinct shipment ids per route (HyperLogLog++)."""
     return reports.approx_distinct_shipments_by_route(_clean(spark, data_dir, as_of))
 
 
 def approx_delay_quantiles_by_carrier(
     spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
+    """Approximate median, 90th and 99th percentile delay per carrier."""
     return reports.approx_delay_quantiles_by_carrier(_clean(spark, data_dir, as_of))
 
 

@@ -22,10 +22,12 @@ def _fanin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_status_fanin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable vendor replies, once per reply id, in the unified status schema."""
     return _fanin(spark, data_dir)
 
 
 def unreachable_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status queries no vendor answered usably, with the shipment asked about."""
     return V.unreachable_queries(V.normalise_replies(_replies(spark, data_dir)))
 
 
@@ -43,14 +45,17 @@ def dedupe_vendor_replies(
 
 
 def vendor_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, failed calls, unusable answers and failure share per vendor."""
     return V.failure_rates(_normalised(spark, data_dir))
 
 
 def vendor_failures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls and failed calls per vendor and UTC day."""
     return V.failures_by_day(V.dedupe_replies(_replies(spark, data_dir)), session_time_zone(spark))
 
 
 def vendor_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status queries whose usable replies disagree, with the distinct statuses."""
     return V.status_conflicts(_normalised(spark, data_dir))
 
 
@@ -70,16 +75,20 @@ def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_vendor_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry shipments whose status differs from a vendor's latest known status."""
     return V.registry_mismatches(_latest(spark, data_dir), read_table(spark, data_dir, "registry"))
 
 
 def vendor_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable replies naming a different shipment than the one asked about."""
     return V.id_mismatches(_fanin(spark, data_dir))
 
 
 def queries_per_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shipment asked about: distinct queries, answered queries and replies."""
     return V.queries_per_shipment(_normalised(spark, data_dir))
 
 
 def approx_distinct_queried_shipments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: estimated distinct shipments asked about and exact queries."""
     return V.approx_distinct_shipments_by_day(_replies(spark, data_dir), session_time_zone(spark))

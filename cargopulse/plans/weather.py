@@ -15,28 +15,34 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather payload flattened and range-checked, with the failing checks."""
     return _validated(spark, data_dir)
 
 
 def weather_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads failing each weather check."""
     return W.rejection_counts(_validated(spark, data_dir))
 
 
 def weather_latest_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest valid weather reading per city key."""
     return W.latest_valid_by_city(_validated(spark, data_dir))
 
 
 def weather_dashboard_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dashboard request with the payload current at request time, or why it was skipped."""
     return W.dashboard_panel(
         read_table(spark, data_dir, "weather_requests"), read_table(spark, data_dir, "weather_payloads")
     )
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested and succeeded cities per dashboard panel."""
     return W.panel_coverage(weather_dashboard_panel(spark, data_dir))
 
 
 def hub_weather_watch(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """In-transit clean shipments per origin hub with the latest valid weather there."""
     raw = read_table(spark, data_dir, "raw_shipments").select(*quality.SHIPMENT_CSV_FIELDS)
     clean = quality.clean_shipments(raw, as_of)
     return W.hub_weather(clean, W.latest_valid_by_city(_validated(spark, data_dir)))

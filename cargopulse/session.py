@@ -30,4 +30,5 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def session_time_zone(spark: SparkSession) -> str:
+    """The session time zone used for calendar expressions."""
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
