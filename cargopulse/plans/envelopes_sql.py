@@ -89,3 +89,15 @@ STREAMED_FLAT_ENVELOPES_SQL = _with("""
 SELECT envelope_id, position, shipment_id, status_code, carrier_code, origin_city, destination_city,
        total_charge, fuel_surcharge, delay_days
 FROM flat""")
+
+SHIPMENT_EVENT_ROWS_SQL = _with("""
+, ev AS (
+  SELECT envelope_id, position, s, s ->> '$.id' AS shipment_id,
+         unnest(range(json_array_length(s, '$.events')::BIGINT))::INT AS event_index
+  FROM el WHERE json_type(s, '$.events') = 'ARRAY'
+)
+SELECT envelope_id, position, event_index, shipment_id,
+       json_extract(s, '$.events[' || event_index || ']') ->> '$.ts' AS ts,
+       json_extract(s, '$.events[' || event_index || ']') ->> '$.location' AS location,
+       json_extract(s, '$.events[' || event_index || ']') ->> '$.type' AS event_type
+FROM ev""")

@@ -97,3 +97,8 @@ SELECT request_id, count(DISTINCT query_id)::BIGINT AS queries,
        count(DISTINCT query_id) FILTER (WHERE usable)::BIGINT AS answered,
        count(DISTINCT reply_id)::BIGINT AS replies
 FROM n GROUP BY request_id""")
+
+VENDOR_FAILURES_HOURLY_SQL = _with("""
+SELECT vendor, date_trunc('hour', received_at) AS window_start, count(*)::BIGINT AS calls,
+       count_if(error IS NOT NULL)::BIGINT AS failed
+FROM r GROUP BY ALL""")
