@@ -185,7 +185,9 @@ def stream_create_requests(
     in a partition of its own, below zero). Batch ``n`` is decided against
     every partition except its own and writes its outcomes and created rows
     into partition ``n``, replacing them, so a replayed batch reaches the
-    same decisions and never creates an id twice.
+    same decisions and never creates an id twice. Conflicts across batches
+    follow arrival order, so requests must land in submission order
+    (``request_seq``); within a batch the lowest ``request_seq`` wins.
     """
     requests = read_landing(spark, "create_requests", landing_dir, files_per_batch)
 
