@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -143,7 +144,7 @@ def _slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 8 << 20) -> Iterat
     """Cut batches so that each part holds a bounded amount of text, one row at least."""
     for batch in batches:
         start = size = 0
-        for row, length in enumerate(pa.compute.binary_length(batch.column("text")).to_pylist()):
+        for row, length in enumerate(pc.binary_length(batch.column("text")).to_pylist()):
             if row > start and size + length > n_bytes:
                 yield batch.slice(start, row - start)
                 start, size = row, 0

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from cargopulse.session import new_work_dir
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens long"
 #: Words a worker remembers the counts of; longer words are not remembered.
-MEMORY_WORDS, MEMORY_LENGTH = 400_000, 64
+MEMORY_WORDS, MEMORY_LENGTH = 200_000, 64
 
 
 class TokenCounter:
@@ -33,6 +34,7 @@ class TokenCounter:
     """
 
     def __init__(self, definition: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
@@ -50,7 +52,11 @@ class TokenCounter:
         self.known: dict[str, int] = {}
 
     def _encoded(self, pieces: list[str]) -> list[int]:
-        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        counts: list[int] = []
+        for start in range(0, len(pieces), 1000):  # encodings are far larger than their texts
+            encodings = self.tokenizer.encode_batch_fast(pieces[start : start + 1000], add_special_tokens=False)
+            counts.extend(map(len, encodings))
+        return counts
 
     def counts(self, batch: list[str]) -> list[int]:
         if not self.by_word:
@@ -73,8 +79,8 @@ def _counting(definition) -> object:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = TokenCounter(definition.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
                 counts = counter.counts(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("digest"), pa.array(counts, pa.int64())], ["digest", "n_tokens"])
 
