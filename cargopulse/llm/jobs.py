@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargopulse.llm import byte_bpe, mixture, quality_ledger, token_counts, url_filter
+from cargopulse.llm import byte_bpe, jaccard_join, mixture, personal_data, quality_ledger, token_counts, url_filter
 from cargopulse.llm.common import table, texts, word_count
 
 #: Allow and block rules for page urls: action, then host and path prefix.
@@ -32,6 +32,20 @@ def _vocabulary(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def _listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds personal data, counted by kind and as a digest."""
+    found = personal_data.find_personal_data(table(spark, data_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    listed = F.concat_ws(",", *(F.when(F.size(c) > 0, _listed(F.col(c))) for c in ("base", "terms")))
+    return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), listed.alias("spans"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by its url."""
     rules = spark.createDataFrame(URL_RULES, "action string, rule string")
@@ -60,6 +74,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by shared 4-word shingles, 85 % of them or more."""
+    return jaccard_join.similar_documents(table(spark, data_dir, "documents"), words=4, percent=85)
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words to take from every document so that the sources meet their weights."""
     docs = texts(table(spark, data_dir, "documents"), "source")
