@@ -18,7 +18,7 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 LONE_SPACE = re.compile(r" (?=\S)(?<=\S )")
 
 
-def texts(docs: DataFrame, *more: str) -> DataFrame:
+def texts(docs: DataFrame, *more: str | Column) -> DataFrame:
     """``doc_id``, ``text`` (null read as empty) and the named columns only."""
     return docs.select("doc_id", F.coalesce(docs["text"], F.lit("")).alias("text"), *more)
 

@@ -201,48 +201,36 @@ def _runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tab
         yield pa.Table.from_batches(open_)
 
 
-def _described(n: int) -> Callable:
+def _described(n: int, plan: Plan) -> Callable:
+    """Size, digest, sketch and index keys of each text's set; a key's two lowest bits hold its role."""
+
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle = Shingler(n)
+        shingle, seen = Shingler(n), set()
         for batch in batches:
-            sets = [shingle(text.as_py()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                sets = [shingle(text.as_py()) for text in part.column("text")]
+                digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+                keys = []
+                for grams, digest in zip(sets, digests, strict=True):
+                    if len(grams) and digest not in seen:  # of equal sets in a task one is enough
+                        seen.add(digest)
+                        key, role = plan.keys(grams)
+                        keys.append((key & ~np.uint64(3) | role.astype(np.uint64)).view(np.int64))
+                    else:
+                        keys.append(None)
+                columns = [
+                    part.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                    pa.array(digests, pa.binary()),
                     pa.array([sketch(s) for s in sets], pa.binary()),
-                ],
-                ["doc_id", "n_shingles", "digest", "sketch"],
-            )
+                    pa.array(keys, pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "sketch", "keys"])
 
     return describe
 
 
-def _indexed(n: int, plan: Plan) -> Callable:
-    def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, seen = Shingler(n), set()
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids, keys, roles = [], [], []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
-                    grams = shingle(text.as_py())
-                    digest = xxhash.xxh3_64_intdigest(grams.tobytes())
-                    if doc_id is None or not len(grams) or digest in seen:
-                        continue  # of equal sets in a task one is enough
-                    seen.add(digest)
-                    key, role = plan.keys(grams)
-                    ids.append(np.full(len(key), doc_id, np.int64))
-                    keys.append(key.view(np.int64))
-                    roles.append(role)
-                if ids:
-                    columns = [pa.array(np.concatenate(x)) for x in (keys, ids, roles)]
-                    yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "role"])
-
-    return index
-
-
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the keys under which a document that looks meets another one."""
     held: list[np.ndarray] = []
@@ -353,18 +341,23 @@ def similar_documents(
     """
     plan = Plan(percent)
     docs = texts(docs.withColumn("doc_id", F.col("doc_id").cast("long")))
-    info = docs.mapInArrow(_described(words), "doc_id long, n_shingles long, digest binary, sketch binary")
-    info = written(info, "document-sets")
+    schema = "doc_id long, n_shingles long, digest binary, sketch binary, keys array<long>"
+    info = written(docs.mapInArrow(_described(words, plan), schema), "document-sets")
     first = info.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     firsts = info.where("n_shingles > 0").join(first, "digest")
 
-    keys = docs.mapInArrow(_indexed(words, plan), "key long, doc_id long, role byte")
+    keys = info.where("doc_id is not null").select(F.explode("keys").alias("key"), "doc_id")
+    keys = keys.select(F.shiftright("key", 2).alias("key"), "doc_id", F.col("key").bitwiseAND(3).cast("byte").alias("role"))
     keys = keys.repartition("key").sortWithinPartitions("key")
     shared = written(keys.mapInArrow(_shared, "key long, doc_id long, role long, n_rows long"), "shared-segments")
     # Equal sets from different tasks are one document from here on.
     known = firsts.dropDuplicates(["doc_id"])
     shared = shared.join(known.select("doc_id", "first_id"), "doc_id").groupBy("key", F.col("first_id").alias("doc_id"))
     shared = shared.agg(F.max("role").alias("role"), F.max(F.ceil(F.col("n_rows") / rows_per_block)).alias("n_blocks"))
+    shared = written(shared, "shared-keys")
+    # Close copies share many keys; of keys with the same documents one is enough.
+    same = shared.groupBy("key").agg(F.bit_xor(F.xxhash64("doc_id", "role")).alias("members"))
+    shared = shared.join(same.groupBy("members").agg(F.min("key").alias("key")), "key", "left_semi")
     shared = shared.join(known.where("doc_id = first_id").select("doc_id", "n_shingles", "sketch"), "doc_id")
     alike = _in_parts(shared, "key", "n_blocks").mapInArrow(_alike(plan), "a long, b long")
 

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargopulse.llm import byte_bpe, jaccard_join, mixture, personal_data, quality_ledger, token_counts, url_filter
+from cargopulse.llm import byte_bpe, credential_grammar, jaccard_join, license_scan, mixture, personal_data, quality_ledger, token_counts, url_filter
 from cargopulse.llm.common import table, texts, word_count
 
 #: Allow and block rules for page urls: action, then host and path prefix.
@@ -57,6 +57,22 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return token_counts.count_tokens(table(spark, data_dir, "documents"), _vocabulary(tokenizer_dir, "byte_bpe_50k.json"), limit=512)
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, counted by kind and as a digest."""
+    found = credential_grammar.find_secrets(table(spark, data_dir, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    base = F.filter("spans", lambda s: s["kind"] != "format")
+    kind_order = F.array(*(F.lit(k) for k in credential_grammar.KINDS))
+    in_order = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], F.array_position(kind_order, s["kind"]).alias("n"), s["end"], s["kind"])))
+    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(in_order).alias("spans"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices and texts in all documents, with their coverage and place."""
+    return license_scan.scan_licenses(table(spark, data_dir, "documents"))
+
+
 def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again; digests of both."""
     ranks = _vocabulary(tokenizer_dir, "byte_bpe_50k.tiktoken")

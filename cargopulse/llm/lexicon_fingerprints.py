@@ -21,8 +21,8 @@ from cargopulse.llm.common import WORD_GAP, texts
 
 #: Subsets at each level; a term falls in level n with a chance of 1 / 2**(n + 1).
 SUBSETS, LEVELS = 8, 12
-#: Characters of a fingerprint for each subset: two for the subset, six of the hash.
-ITEM = 8
+#: Characters of a fingerprint for each subset: two for the subset, four of the hash.
+ITEM = 6
 
 
 def term_hashes(text: Column) -> Column:
@@ -31,7 +31,7 @@ def term_hashes(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def build_lexicon(docs: DataFrame, min_share: float = 0.0005, max_share: float = 0.05) -> DataFrame:
+def build_lexicon(docs: DataFrame, min_share: float = 0.0005, max_share: float = 0.03) -> DataFrame:
     """Terms in at least ``min_share`` and at most ``max_share`` of all documents.
 
     Returns ``term`` (hash), ``subset`` and ``n_docs``. If documents have
@@ -56,15 +56,15 @@ def build_lexicon(docs: DataFrame, min_share: float = 0.0005, max_share: float =
 def fingerprint(docs: DataFrame, lexicon: DataFrame, keys: list[str], carried: tuple[str, ...] = ()) -> DataFrame:
     """``fingerprint`` of each text, beside ``keys`` and the ``carried`` columns.
 
-    The fingerprint lists the subsets that the text has terms in, eight
+    The fingerprint lists the subsets that the text has terms in, six
     characters each, in order. Equal texts have equal fingerprints; a text
     without terms in the lexicon, such as a null or empty one, has an empty
     one. Rows with equal ``keys`` must be copies and give one row.
     """
     # Terms pack the subset into the upper bits, so that sorting brings a subset's terms together.
-    packed = F.shiftleft(F.col("subset").cast("long"), 48) + F.shiftrightunsigned("term", 16)
+    packed = F.shiftleft("subset", 24) + F.shiftrightunsigned("term", 40).cast("int")
     marked = lexicon.select("term", packed.alias("packed"))
-    marker = docs.sparkSession.createDataFrame([(0, -1)], "term long, packed long")  # one row stays of every text
+    marker = docs.sparkSession.createDataFrame([(0, -1)], "term long, packed int")  # one row stays of every text
     terms = F.concat(F.array(F.lit(0).cast("long")), term_hashes(F.coalesce("text", F.lit(""))))
     rows = docs.select(*keys, *carried, F.explode(terms).alias("term"))
     found = rows.join(F.broadcast(marked.unionByName(marker)), "term")  # bounded by build_lexicon
@@ -83,7 +83,7 @@ def _hashed(terms: Column) -> Column:
         return F.when(state["subset"] < 0, "").otherwise(F.lpad(text, ITEM, "0"))
 
     def step(state: Column, term: Column) -> Column:
-        subset = F.shiftright(term, 48)
+        subset = F.shiftright(term, 24)
         same = subset == state["subset"]
         return F.struct(
             subset.alias("subset"),
@@ -91,7 +91,7 @@ def _hashed(terms: Column) -> Column:
             F.when(same, state["done"]).otherwise(F.concat(state["done"], item(state))).alias("done"),
         )
 
-    start = F.struct(F.lit(-1).cast("long").alias("subset"), F.lit(0).cast("long").alias("hash"), F.lit("").alias("done"))
+    start = F.struct(F.lit(-1).alias("subset"), F.lit(0).cast("long").alias("hash"), F.lit("").alias("done"))
     return F.aggregate(terms, start, step, lambda state: F.concat(state["done"], item(state)))
 
 

@@ -17,6 +17,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cargopulse.llm.common import texts
 
@@ -91,24 +92,28 @@ BASE = Policy("base-1", ("too_short", "repeated_words"))
 DEFAULT = Policy("prose-1", ("too_short", "repeated_words", "symbols", "repeated_lines", "word_length", "giant_word"))
 
 
-def quality_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def quality_ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, the measures and ``fail_bits``, one row for each row of ``docs``.
 
-    A null text counts as empty: it has no words and fails ``too_short``.
+    Columns named in ``carry`` come along, so that a filter on the ledger
+    needs no join with the documents. A null text counts as empty: it has no words and fails ``too_short``.
     ``docs`` needs ``doc_id`` and ``text``.
     """
-    source = texts(docs)
+    source = texts(docs, *(docs[name].alias(f"carried_{name}") for name in carry))
 
     def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(zip(*(measure(text.as_py()) for text in batch.column("text")), strict=True)) or [()] * len(MEASURES)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(values, pa.int64()) for values in found)], ["doc_id", *MEASURES]
+                [batch.column("doc_id"), *batch.columns[2:], *(pa.array(values, pa.int64()) for values in found)],
+                ["doc_id", *source_names[2:], *MEASURES],
             )
 
-    schema = f"doc_id {dict(source.dtypes)['doc_id']}, " + ", ".join(f"{name} long" for name in MEASURES)
+    source_names = source.columns
+    schema = T.StructType([source.schema["doc_id"], *source.schema.fields[2:], *(T.StructField(name, T.LongType()) for name in MEASURES)])
     bits = [F.when(rule.fails(), F.lit(1 << rule.bit)).otherwise(F.lit(0)).cast("long") for rule in rules]
-    return source.mapInArrow(measured, schema).withColumn("fail_bits", reduce(Column.bitwiseOR, bits))
+    ledger = source.mapInArrow(measured, schema).withColumn("fail_bits", reduce(Column.bitwiseOR, bits))
+    return ledger.select("doc_id", *MEASURES, "fail_bits", *(F.col(f"carried_{name}").alias(name) for name in carry))
 
 
 def ablation(ledger: DataFrame, policy: Policy, rules: tuple[Rule, ...] = RULES) -> DataFrame:
