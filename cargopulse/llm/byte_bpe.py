@@ -13,6 +13,7 @@ import heapq
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -23,7 +24,7 @@ from cargopulse.llm.common import LONE_SPACE, texts
 #: Cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words a worker remembers the ids of; longer words are not remembered.
-MEMORY_WORDS, MEMORY_LENGTH = 300_000, 64
+MEMORY_WORDS, MEMORY_LENGTH = 100_000, 64
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -39,8 +40,7 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
     a pair of a lower rank, that pair comes next and the rest waits.
     """
     symbols: list[bytes | None] = []
-    left: list[int] = []
-    right: list[int] = []
+    left, right = array("q"), array("q")
     starts = []
     for word in words:
         start, end = len(symbols), len(symbols) + len(word)
@@ -140,7 +140,7 @@ def _pack(ids: list[int]) -> bytes:
     return b"".join(i.to_bytes(4, "little") for i in ids)
 
 
-def _slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds a bounded amount of text, one row at least."""
     for batch in batches:
         start = size = 0
@@ -171,12 +171,13 @@ def encode_texts(docs: DataFrame, ranks_path: str, split_pattern: str = SPLIT_PA
         coder = ByteBpe(read_ranks(content.value), split_pattern)
         for batch in _slices(batches):
             packed = coder.encode(batch.column("text").to_pylist())
-            ids = [array("I", p) if keep_ids else None for p in packed]
+            ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id") if doc_type is None else batch.column("doc_id").cast(doc_type),
                     pa.array([len(p) // 4 for p in packed], pa.int64()),
-                    pa.array(ids, pa.list_(pa.int32())),
+                    ids if keep_ids else pa.nulls(len(packed), ids.type),
                     pa.array([hashlib.sha256(p).hexdigest() for p in packed]),
                     pa.array([hashlib.sha256(coder.decode(p)).hexdigest() for p in packed]),
                 ],
