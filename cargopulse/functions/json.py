@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cargopulse.functions.numbers import parse_number
+
 # Optional JSON white space, then an opening brace.
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
@@ -71,5 +73,6 @@ def as_text(x: Column) -> Column:
 
 
 def as_double(x: Column) -> Column:
-    """A JSON number, or numeric text, as a double; null otherwise."""
-    return F.try_variant_get(x, "$", "double")
+    """A finite JSON number, or decimal text, as a double; null otherwise."""
+    number = F.when(is_number(x), F.try_variant_get(x, "$", "double")).otherwise(parse_number(F.trim(as_text(x))))
+    return F.when(F.abs(number) < float("inf"), number)

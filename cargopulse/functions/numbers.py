@@ -43,14 +43,37 @@ def exact_sum(c: Column) -> Column:
     return F.sum(c.cast(MONEY_DECIMAL))
 
 
+def whole_sum(c: Column) -> Column:
+    """Sum of a long column that cannot overflow, as a wide decimal."""
+    return F.sum(c.cast("decimal(20,0)"))
+
+
+# Amounts below this are summed exactly; a sum of 10 billion of them still fits the decimal.
+EXACT_BELOW = 1e17
+
+
+def amount_sum(c: Column) -> Column:
+    """Sum of a double column of any size, as a double; null without values.
+
+    Ordinary amounts are summed exactly. Amounts too large for the decimal,
+    infinity and NaN are summed as doubles, so they show in the total instead
+    of failing the job or counting as nothing.
+    """
+    fits = F.abs(c) < EXACT_BELOW
+    exact = F.sum(F.when(fits, c).cast(MONEY_DECIMAL)).cast("double")
+    rest = F.sum(F.when(~fits, c))
+    return F.when(rest.isNull(), exact).otherwise(rest + F.coalesce(exact, F.lit(0.0)))
+
+
 def round_half_even(c: Column, places: int) -> Column:
     """Round to ``places`` decimals, on the exact binary value, halves to even.
 
     ``format_number`` rounds the double's exact binary expansion with
     half-even, so 2.675 (stored as 2.67499...) gives 2.67 and 0.125 gives
-    0.12. Adding 0.0 turns a negative zero into zero.
+    0.12. Adding 0.0 turns a negative zero into zero. Infinity and NaN stay.
     """
-    return F.regexp_replace(F.format_number(c, places), ",", "").cast("double") + F.lit(0.0)
+    rounded = F.regexp_replace(F.format_number(c, places), ",", "").try_cast("double") + F.lit(0.0)
+    return F.when(F.abs(c) < float("inf"), rounded).otherwise(c)
 
 
 def round_pct_tenths(c: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargopulse.functions.numbers import exact_sum, round_half_even
+from cargopulse.functions.numbers import amount_sum, round_half_even
 from cargopulse.functions.text import strip_text
 
 # Carrier codes a create request may name, after upper-casing and stripping.
@@ -138,7 +138,7 @@ def status_counts(registry: DataFrame) -> DataFrame:
     """Registry rows and exact total cost per carrier and status."""
     return (
         registry.groupBy("carrier", "status")
-        .agg(F.count(F.lit(1)).alias("shipments"), exact_sum(F.col("cost_usd")).alias("cost_sum"))
+        .agg(F.count(F.lit(1)).alias("shipments"), amount_sum(F.col("cost_usd")).alias("cost_sum"))
         .select(
             "carrier", "status", "shipments",
             round_half_even(F.coalesce(F.col("cost_sum").cast("double"), F.lit(0.0)), 2).alias("total_cost"),

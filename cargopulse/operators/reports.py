@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargopulse.functions.dates import parse_ymd
-from cargopulse.functions.numbers import exact_sum, round_half_even, round_pct_tenths
+from cargopulse.functions.numbers import exact_sum, round_half_even, round_pct_tenths, whole_sum
 
 KPI_COLUMNS = (
     "total_shipments", "delivered", "in_transit", "otif_pct", "avg_delay_days",
@@ -35,7 +35,7 @@ def kpi_partials() -> list[Column]:
         F.count_if(delivered).alias("delivered"),
         F.count_if(_status_is("in_transit")).alias("in_transit"),
         F.count_if(delivered & (F.col("delay_days") == 0)).alias("_on_time"),
-        F.sum("delay_days").alias("_delay_sum"),
+        whole_sum(F.col("delay_days")).alias("_delay_sum"),
         F.count("delay_days").alias("_delay_n"),
         F.max("delay_days").alias("max_delay_days"),
         exact_sum(F.col("cost_usd")).alias("_cost_sum"),
@@ -143,7 +143,7 @@ def route_stats(clean: DataFrame) -> DataFrame:
         .groupBy("origin", "destination", "carrier")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum("delay_days").alias("delay_sum"),
+            whole_sum(F.col("delay_days")).alias("delay_sum"),
             F.count("delay_days").alias("delay_n"),
             exact_sum(F.col("cost_usd")).alias("cost_sum"),
         )
@@ -195,7 +195,7 @@ def overall_kpis(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         exact_sum(F.col("cost_usd")).alias("cost_sum"),
         F.count_if(delivered_on_time).alias("on_time"),
-        F.sum("delay_days").alias("delay_sum"),
+        whole_sum(F.col("delay_days")).alias("delay_sum"),
         F.count("delay_days").alias("delay_n"),
     )
     return agg.select(
@@ -258,7 +258,7 @@ def route_kpis_by_carrier(clean: DataFrame) -> DataFrame:
         .groupBy("origin", "destination", "carrier")
         .agg(
             F.count(F.lit(1)).alias("shipment_count"),
-            F.sum("delay_days").alias("delay_sum"),
+            whole_sum(F.col("delay_days")).alias("delay_sum"),
             F.count("delay_days").alias("delay_n"),
             exact_sum(F.col("cost_usd")).alias("cost_sum"),
         )

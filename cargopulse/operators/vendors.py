@@ -247,11 +247,27 @@ def approx_distinct_shipments_by_day(replies: DataFrame, session_tz: str, rsd: f
     Copies of a reply carry the same day, shipment and query, so distinct
     counts need no de-duplication first.
     """
+    days = replies.select(utc_date(F.col("received_at"), session_tz).alias("utc_day"), "request_id", "query_id")
+    # Apart, so that no sketch is built for every single query.
+    shipments = days.groupBy("utc_day").agg(F.approx_count_distinct("request_id", rsd).alias("shipments"))
+    queries = days.groupBy("utc_day").agg(F.count_distinct("query_id").alias("queries"))
+    return shipments.join(queries, "utc_day")
+
+
+def agreement_by_day(normalised: DataFrame, session_tz: str) -> DataFrame:
+    """Per UTC day: answered queries, those whose usable replies agree, and the share.
+
+    A query counts on the day of its earliest reply. All its replies agree
+    when the smallest and the largest status are the same, so copies of a
+    reply change nothing and no payload crosses the shuffle.
+    """
+    status = F.when(F.col("usable"), F.col("normalised_status"))
+    queries = normalised.groupBy("query_id").agg(
+        F.min("received_at").alias("first_at"), F.min(status).alias("low"), F.max(status).alias("high")
+    )
     return (
-        replies.withColumn("utc_day", utc_date(F.col("received_at"), session_tz))
-        .groupBy("utc_day")
-        .agg(
-            F.approx_count_distinct("request_id", rsd).alias("shipments"),
-            F.count_distinct("query_id").alias("queries"),
-        )
+        queries.where(F.col("low").isNotNull())
+        .groupBy(utc_date(F.col("first_at"), session_tz).alias("utc_day"))
+        .agg(F.count(F.lit(1)).alias("answered"), F.count_if(F.col("low") == F.col("high")).alias("agreed"))
+        .withColumn("agreement_pct", F.col("agreed") / F.col("answered") * F.lit(100.0))
     )

@@ -208,7 +208,8 @@ def latest_payload_asof(requests: DataFrame, payloads: DataFrame, bucket: str =
 def dashboard_panel(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Each request with the flattened latest payload, or a skip reason."""
     picks = latest_payload_asof(requests, payloads)
-    assessed = assess_payloads(payloads.select("payload_id", "body")).select(
+    shown = payloads.select("payload_id", "body").join(picks.select("payload_id").distinct(), "payload_id", "left_semi")
+    assessed = assess_payloads(shown).select(
         "payload_id", "failed", F.col("city_value").alias("city"), *WEATHER_COLUMNS[1:]
     )
     asked = requests.select(

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargopulse.operators import registry as R
 from cargopulse.session import new_work_dir
+from cargopulse.sources.registry import append_to_registry, read_registry
 from cargopulse.sources.tables import read_table
 
-# The created_at text stamped on rows a batch creates, unless given.
-DEFAULT_CREATED_AT = "2026-01-01T00:00:00"
-
 
 def carrier_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier dimension: code, name and SLA days."""
@@ -49,14 +50,8 @@ def validate_create_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _decided(spark: SparkSession, data_dir: str, registry: DataFrame | None = None) -> DataFrame:
-    reg = registry if registry is not None else read_table(spark, data_dir, "registry")
-    return R.decide_batch(read_table(spark, data_dir, "create_requests"), reg)
-
-
-def registry_create_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each create request labelled created, conflict or invalid against the registry."""
-    return R.batch_outcomes(_decided(spark, data_dir))
+def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.decide_batch(read_table(spark, data_dir, "create_requests"), read_table(spark, data_dir, "registry"))
 
 
 def create_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,41 +64,52 @@ def apply_create_batch(
     requests: DataFrame,
     registry_path: str,
     outcomes_path: str,
-    created_at: str = DEFAULT_CREATED_AT,
+    created_at: str | None = None,
+    landed: DataFrame | None = None,
 ) -> DataFrame:
-    """Decide a batch against the registry table and append the created rows.
+    """Decide a batch against the registry and append the created rows.
 
+    ``registry_path`` is a registry table as ``sources.registry`` lays it
+    out, the same one that the create-request stream appends to; ``landed``
+    are further registry rows, read where they are and never copied. The
+    batch gets a partition of its own and no existing file is touched.
     Outcomes are written first, so the append never feeds back into the
-    decision it came from; then only the new rows are appended (existing
-    files are never rewritten). Rerunning the same batch creates nothing,
-    because its ids are then in the registry. Returns the outcomes.
+    decision it came from. Rerunning the same batch creates nothing, because
+    its ids are then in the registry. Returns the outcomes.
     """
-    registry = spark.read.parquet(registry_path)
+    registry = read_registry(spark, registry_path).select(*R.REGISTRY_COLUMNS)
+    if landed is not None:
+        registry = registry.unionByName(landed.select(*R.REGISTRY_COLUMNS))
     decided = R.decide_batch(requests, registry)
     decided.write.mode("overwrite").parquet(outcomes_path)
-    written = spark.read.parquet(outcomes_path)
-    R.created_rows(written, created_at).write.mode("append").parquet(registry_path)
+    written = spark.read.schema(decided.schema).parquet(outcomes_path)
+    created_at = created_at or _dt.datetime.now().isoformat()
+    append_to_registry(R.created_rows(written, created_at), registry_path, f"batch-{uuid.uuid4().hex}")
     return R.batch_outcomes(written)
 
 
-def append_created_shipments(
-    spark: SparkSession,
-    data_dir: str,
-    created_at: str = DEFAULT_CREATED_AT,
-    work_dir: str | None = None,
+def _applied(spark: SparkSession, data_dir: str, created_at: str | None, registry_path: str | None) -> tuple[str, DataFrame]:
+    work_dir = new_work_dir(spark, "registry")
+    path = registry_path or f"{work_dir}/created"
+    requests, landed = read_table(spark, data_dir, "create_requests"), read_table(spark, data_dir, "registry")
+    return path, apply_create_batch(spark, requests, path, f"{work_dir}/outcomes", created_at, landed)
+
+
+def registry_create_batch(
+    spark: SparkSession, data_dir: str, created_at: str | None = None, registry_path: str | None = None
 ) -> DataFrame:
-    """Run one create batch against a registry table and return the table after it.
+    """Run one create batch: append created rows, return every request's outcome.
 
-    The landed registry is first staged as the working registry table below
-    ``work_dir``, since the landed folder is read-only input.
+    The registry is the landed table together with the rows created so far
+    at ``registry_path``, where the new ones are appended.
     """
-    work_dir = work_dir or new_work_dir(spark, "registry")
-    registry_path = f"{work_dir}/registry"
-    read_table(spark, data_dir, "registry").select(*R.REGISTRY_COLUMNS).write.mode("overwrite").parquet(
-        registry_path
-    )
-    apply_create_batch(
-        spark, read_table(spark, data_dir, "create_requests"), registry_path,
-        f"{work_dir}/outcomes", created_at,
-    )
-    return spark.read.parquet(registry_path).select(*R.REGISTRY_COLUMNS)
+    return _applied(spark, data_dir, created_at, registry_path)[1]
+
+
+def append_created_shipments(
+    spark: SparkSession, data_dir: str, created_at: str | None = None, registry_path: str | None = None
+) -> DataFrame:
+    """Run one create batch and return the whole registry after it."""
+    path, _ = _applied(spark, data_dir, created_at, registry_path)
+    landed = read_table(spark, data_dir, "registry").select(*R.REGISTRY_COLUMNS)
+    return landed.unionByName(read_registry(spark, path).select(*R.REGISTRY_COLUMNS))

@@ -1,4 +1,8 @@
-"""Jobs over landed shipment CSV rows: cleaning, reports and exports."""
+"""Jobs over landed shipment CSV rows: cleaning, reports and exports.
+
+``as_of`` is the day that future deliveries are judged against, by default
+today.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,6 @@ from cargopulse.session import new_work_dir, session_time_zone
 from cargopulse.sources.csv import read_text_csv, write_csv
 from cargopulse.sources.tables import read_table
 
-# The day a run judges "future" estimated deliveries against, unless given.
-DEFAULT_AS_OF = "2026-01-01"
-
 
 class ReportInputError(ValueError):
     """The clean table may not feed the report."""
@@ -22,7 +23,7 @@ LANDING_COLUMNS = ("src_file", "line_no", "landed_at")
 
 
 def _assessed(
-    spark: SparkSession, data_dir: str, as_of: str, keep: tuple[str, ...] = LANDING_COLUMNS
+    spark: SparkSession, data_dir: str, as_of: str | None, keep: tuple[str, ...] = LANDING_COLUMNS
 ) -> DataFrame:
     """Judged rows of the nine fields plus the ``keep`` landing columns.
 
@@ -33,7 +34,7 @@ def _assessed(
     return quality.assess_shipments(raw, as_of)
 
 
-def _clean(spark: SparkSession, data_dir: str, as_of: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def _clean(spark: SparkSession, data_dir: str, as_of: str | None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed clean rows; reports need none of the landing columns."""
     return quality.clean_rows(_assessed(spark, data_dir, as_of, keep))
 
@@ -75,41 +76,44 @@ def run_cleaning(assessed: DataFrame, out_dir: str) -> dict[str, str]:
 def read_landed_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
     """Landed shipment CSV files as text rows with the file they came from.
 
-    Every field is read as text under a declared schema (no inference, so
-    leading zeros and odd values reach the rules as they were landed);
-    ``src_file`` is the file name from Spark's file metadata. CSV carries
-    no line numbers, so ``line_no`` is null.
+    Every field is read as text and matched by its header name, so column
+    order does not matter, leading zeros and odd values reach the rules as
+    they were landed, and further columns come along. ``src_file`` is the
+    file name from Spark's file metadata. CSV carries no line numbers, so
+    ``line_no`` is null.
     """
     rows = read_text_csv(spark, csv_dir, list(quality.SHIPMENT_CSV_FIELDS))
+    own = ("src_file", "line_no")
     return rows.select(
-        *quality.SHIPMENT_CSV_FIELDS,
+        *(f"`{c}`" for c in rows.columns if c not in own),
         F.col("_metadata.file_name").alias("src_file"),
         F.lit(None).cast("long").alias("line_no"),
     )
 
 
 def clean_landed_csv(
-    spark: SparkSession, csv_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession, csv_dir: str, out_dir: str, as_of: str | None = None
 ) -> dict[str, str]:
     """The cleaning job over a folder of landed CSV files; returns table paths."""
     return run_cleaning(quality.assess_shipments(read_landed_csv(spark, csv_dir), as_of), out_dir)
 
 
 def clean_shipment_files(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Judge every landed row, write the clean and rejected tables, and
     return every row with its stripped fields and ``rejection_reasons``,
     read back from the run's judged table."""
     out_dir = out_dir or new_work_dir(spark, "cleaning")
     paths = run_cleaning(_assessed(spark, data_dir, as_of), out_dir)
-    return spark.read.parquet(paths["judged"]).select(
+    schema = quality.assess_shipments(read_table(spark, data_dir, "raw_shipments"), as_of).schema
+    return spark.read.schema(schema).parquet(paths["judged"]).select(
         *quality.SHIPMENT_CSV_FIELDS, "src_file", "line_no", "rejection_reasons"
     )
 
 
 def clean_rows(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """The clean table as written by a cleaning run, read back."""
     out_dir = out_dir or new_work_dir(spark, "cleaning")
@@ -120,7 +124,7 @@ def clean_rows(
 
 
 def rejected_rows(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """The rejected table as written by a cleaning run, read back."""
     out_dir = out_dir or new_work_dir(spark, "cleaning")
@@ -130,23 +134,23 @@ def rejected_rows(
     )
 
 
-def quality_summary(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def quality_summary(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Total, clean and rejected counts of one judging of the landed rows."""
     return quality.quality_summary(_assessed(spark, data_dir, as_of, ()))
 
 
-def rejection_code_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def rejection_code_counts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Landed rows carrying each of the seven rejection codes."""
     return quality.rejection_code_counts(_assessed(spark, data_dir, as_of, ()))
 
 
-def rejection_rate_by_file(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def rejection_rate_by_file(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Rows, rejected rows and rejected share per landed source file."""
     return quality.rejection_rate_by_file(_assessed(spark, data_dir, as_of, ("src_file",)))
 
 
 def rejection_codes_by_carrier(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: str | None = None
 ) -> DataFrame:
     """Rejection codes per stripped carrier value (null its own group)."""
     return quality.rejection_codes_by_carrier(_assessed(spark, data_dir, as_of, ()))
@@ -166,7 +170,7 @@ def late_landed_files(spark: SparkSession, data_dir: str, max_lag_days: int = 2)
 def upsert_clean_shipments(
     spark: SparkSession,
     data_dir: str,
-    as_of: str = DEFAULT_AS_OF,
+    as_of: str | None = None,
     current_path: str | None = None,
     out_path: str | None = None,
 ) -> DataFrame:
@@ -189,13 +193,13 @@ def upsert_clean_shipments(
     return spark.read.parquet(out_path)
 
 
-def status_regressions(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def status_regressions(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Clean shipments whose status moved back after they were reported delivered."""
     return quality.status_regressions(_clean(spark, data_dir, as_of, LANDING_COLUMNS))
 
 
 def report_input_gate(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: str | None = None
 ) -> DataFrame:
     """Whether the clean table may feed the report: required columns, then a row."""
     return reports.input_gate(_clean(spark, data_dir, as_of), quality.REQUIRED_REPORT_COLUMNS)
@@ -205,9 +209,8 @@ def run_report(clean: DataFrame, out_dir: str, top_n: int = 5, threshold: int =
     """The report job: gate the input, write the KPI and route tables.
 
     Raises ``ReportInputError`` before writing anything when a required
-    column is missing or the table is empty. Returns the carrier KPIs,
-    top routes (both read back from their written tables), overall KPIs and
-    flagged shipments.
+    column is missing or the table is empty. Returns the carrier KPIs, top
+    routes, overall KPIs and flagged shipments, read back as written.
     """
     gate = reports.input_gate(clean, quality.REQUIRED_REPORT_COLUMNS).first()
     if not gate["passed"]:
@@ -216,101 +219,103 @@ def run_report(clean: DataFrame, out_dir: str, top_n: int = 5, threshold: int =
     reports.carrier_kpis(clean).write.mode("overwrite").parquet(f"{out_dir}/carrier_kpis")
     top = reports.top_routes(reports.route_stats(clean), top_n)
     top.write.mode("overwrite").parquet(f"{out_dir}/top_routes")
-    return {
-        "carrier_kpis": spark.read.parquet(f"{out_dir}/carrier_kpis"),
-        "top_routes": spark.read.parquet(f"{out_dir}/top_routes"),
-        "overall_kpis": reports.overall_kpis(clean),
-        "flagged_shipments": reports.flagged_shipments(clean, threshold),
-    }
+    reports.overall_kpis(clean).write.mode("overwrite").parquet(f"{out_dir}/overall_kpis")
+    reports.flagged_shipments(clean, threshold).write.mode("overwrite").parquet(f"{out_dir}/flagged_shipments")
+    names = ("carrier_kpis", "top_routes", "overall_kpis", "flagged_shipments")
+    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in names}
 
 
 def shipment_kpi_report(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Clean, gate and report; returns the carrier KPI table as written."""
     out_dir = out_dir or new_work_dir(spark, "report")
-    clean_path = f"{out_dir}/clean"
-    _clean(spark, data_dir, as_of).write.mode("overwrite").parquet(clean_path)
+    # Staged apart, so that nothing is in the report's folder unless the input passes the gate.
+    clean_path = new_work_dir(spark, "report_input")
+    _clean(spark, data_dir, as_of).write.parquet(clean_path)
     outputs = run_report(spark.read.parquet(clean_path), out_dir)
     return outputs["carrier_kpis"].orderBy(F.desc("total_shipments"), F.asc("carrier"))
 
 
-def carrier_kpis(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def carrier_kpis(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """The eight delivery KPIs per carrier over clean shipments."""
     return reports.carrier_kpis(_clean(spark, data_dir, as_of))
 
 
-def route_stats(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def route_stats(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Per directed route: count, mean delay, revenue and the most used carrier."""
     return reports.route_stats(_clean(spark, data_dir, as_of))
 
 
 def top_routes(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, top_n: int = 5
+    spark: SparkSession, data_dir: str, as_of: str | None = None, top_n: int = 5, out_path: str | None = None
 ) -> DataFrame:
-    """The ``top_n`` busiest routes, ties broken by origin then destination."""
-    return reports.top_routes(reports.route_stats(_clean(spark, data_dir, as_of)), top_n)
+    """Write the report of the ``top_n`` busiest routes, ties broken by origin then destination."""
+    top = reports.top_routes(reports.route_stats(_clean(spark, data_dir, as_of)), top_n)
+    out_path = out_path or new_work_dir(spark, "top_routes")
+    top.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(top.schema).parquet(out_path)
 
 
-def overall_kpis(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def overall_kpis(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Headline count, revenue, on-time-in-full share and mean delay."""
     return reports.overall_kpis(_clean(spark, data_dir, as_of))
 
 
 def flagged_shipments(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, threshold: int = 3
+    spark: SparkSession, data_dir: str, as_of: str | None = None, threshold: int = 3
 ) -> DataFrame:
     """Clean shipments delayed by more than ``threshold`` days."""
     return reports.flagged_shipments(_clean(spark, data_dir, as_of), threshold)
 
 
-def carrier_kpis_by_month(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def carrier_kpis_by_month(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Carrier KPIs per calendar month of estimated delivery."""
     return reports.carrier_kpis_by_month(_clean(spark, data_dir, as_of))
 
 
-def route_kpis_by_carrier(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def route_kpis_by_carrier(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Count, mean delay and revenue per route and carrier."""
     return reports.route_kpis_by_carrier(_clean(spark, data_dir, as_of))
 
 
-def carrier_kpis_with_sla(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def carrier_kpis_with_sla(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Carrier KPIs with the carrier dimension's name and SLA days."""
     kpis = reports.carrier_kpis(_clean(spark, data_dir, as_of))
     return reports.carrier_kpis_with_sla(kpis, read_table(spark, data_dir, "carriers"))
 
 
-def carrier_sla_breaches(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def carrier_sla_breaches(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Clean shipments delayed beyond their carrier's SLA, per carrier and month."""
     return reports.sla_breaches(_clean(spark, data_dir, as_of), read_table(spark, data_dir, "carriers"))
 
 
 def delay_histogram_by_carrier(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: str | None = None
 ) -> DataFrame:
     """Clean shipments per carrier and delay value."""
     return reports.delay_histogram_by_carrier(_clean(spark, data_dir, as_of))
 
 
-def city_throughput(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def city_throughput(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Outbound and inbound clean shipments per city."""
     return reports.city_throughput(_clean(spark, data_dir, as_of))
 
 
-def daily_status_counts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def daily_status_counts(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """Clean shipments per estimated delivery day and lower-cased status."""
     return reports.daily_status_counts(_clean(spark, data_dir, as_of))
 
 
 def approx_distinct_shipments_by_route(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: str | None = None
 ) -> DataFrame:
     """Estimated distinct shipment ids per route (HyperLogLog++)."""
     return reports.approx_distinct_shipments_by_route(_clean(spark, data_dir, as_of))
 
 
 def approx_delay_quantiles_by_carrier(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: str | None = None
 ) -> DataFrame:
     """Approximate median, 90th and 99th percentile delay per carrier."""
     return reports.approx_delay_quantiles_by_carrier(_clean(spark, data_dir, as_of))
@@ -325,7 +330,7 @@ def carrier_kpis_from_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_report_csv(
-    spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Write the carrier KPI and top-route tables as headed CSV folders.
 
@@ -338,4 +343,4 @@ def export_report_csv(
     kpis = reports.carrier_kpis(clean)
     write_csv(kpis, f"{out_dir}/carrier_kpis")
     write_csv(reports.top_routes(reports.route_stats(clean)), f"{out_dir}/top_routes")
-    return read_text_csv(spark, f"{out_dir}/carrier_kpis", ["carrier", *reports.KPI_COLUMNS])
+    return read_text_csv(spark, f"{out_dir}/carrier_kpis", ["carrier", *reports.KPI_COLUMNS], multi_line=True)

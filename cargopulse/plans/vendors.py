@@ -59,13 +59,27 @@ def vendor_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.status_conflicts(_normalised(spark, data_dir))
 
 
-def latest_vendor_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current status per (shipment asked about, vendor)."""
-    return _latest(spark, data_dir)
+def latest_vendor_status(
+    spark: SparkSession, data_dir: str, current_path: str | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Merge new replies into the current status per (shipment asked about, vendor).
+
+    The table at ``current_path``, if given, and the replies are reduced
+    together to the newest reply, so an older one never replaces a newer one
+    and a rerun changes nothing. The result is written to ``out_path``, a new
+    folder, and read back.
+    """
+    latest = _latest(spark, data_dir)
+    if current_path is not None:
+        latest = V.latest_status(spark.read.schema(latest.schema).parquet(current_path).unionByName(latest))
+    out_path = out_path or new_work_dir(spark, "vendor_status_current")
+    latest.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(latest.schema).parquet(out_path)
 
 
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    normalised = _normalised(spark, data_dir).withColumnRenamed("vendor", "source_vendor")
+    # Copies of a reply do not change a maximum, so they need not be removed first.
+    normalised = V.normalise_replies(_replies(spark, data_dir)).withColumnRenamed("vendor", "source_vendor")
     fanin = V.rows_where(
         normalised,
         normalised["usable"],
@@ -92,3 +106,8 @@ def queries_per_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_queried_shipments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: estimated distinct shipments asked about and exact queries."""
     return V.approx_distinct_shipments_by_day(_replies(spark, data_dir), session_time_zone(spark))
+
+
+def vendor_agreement_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of answered status queries on which all vendors agree, per UTC day."""
+    return V.agreement_by_day(V.normalise_replies(_replies(spark, data_dir)), session_time_zone(spark))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargopulse.operators import quality
 from cargopulse.operators import weather as W
-from cargopulse.plans.shipments import DEFAULT_AS_OF
 from cargopulse.sources.tables import read_table
 
 
@@ -41,7 +40,7 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.panel_coverage(weather_dashboard_panel(spark, data_dir))
 
 
-def hub_weather_watch(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def hub_weather_watch(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """In-transit clean shipments per origin hub with the latest valid weather there."""
     raw = read_table(spark, data_dir, "raw_shipments").select(*quality.SHIPMENT_CSV_FIELDS)
     clean = quality.clean_shipments(raw, as_of)

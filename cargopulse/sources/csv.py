@@ -9,7 +9,7 @@ empty strings as a quoted empty field, so the two stay apart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
 
 _ROUND_TRIP = {
     "header": "true",
@@ -32,18 +32,26 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_ROUND_TRIP).csv(path)
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a headed CSV folder with every column as text.
+def read_text_csv(
+    spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read headed CSV files with every column as text, matched by header name.
 
-    With ``columns`` given the schema is declared up front (no extra pass
-    over the files); otherwise only the header line is read for the names.
+    The header of the first file gives the columns; a file whose header
+    differs fails the read rather than mixing up fields. ``columns`` are put
+    first and are null where the header lacks them; other columns follow.
+    ``multi_line`` reads quoted values that hold line breaks; such files
+    cannot be split, so use it for small ones only.
     """
     # On read, an unquoted empty field is the null marker and a quoted empty
     # field ("") is the empty string; the two markers must differ, or Spark
     # turns both into null.
     reader = spark.read.options(**{k: v for k, v in _ROUND_TRIP.items() if k not in ("emptyValue", "nullValue")})
-    reader = reader.option("nullValue", _READ_NULL).option("emptyValue", "")
-    if columns is not None:
-        schema = StructType([StructField(c, StringType(), True) for c in columns])
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", "false").csv(path)
+    reader = reader.option("nullValue", _READ_NULL).option("emptyValue", "").option("inferSchema", "false")
+    reader = reader.option("multiLine", multi_line)
+    found = reader.csv(path)
+    rows = reader.option("enforceSchema", "false").schema(found.schema).csv(path) if found.columns else found
+    if columns is None:
+        return rows
+    asked = [F.col(f"`{c}`") if c in rows.columns else F.lit(None).cast("string").alias(c) for c in columns]
+    return rows.select(*asked, *(f"`{c}`" for c in rows.columns if c not in columns))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,7 @@ from cargopulse.operators import reports
 from cargopulse.operators import vendors as V
 from cargopulse.operators import weather as W
 from cargopulse.session import session_time_zone
+from cargopulse.sources.registry import LOAD_COLUMN, append_to_registry, read_registry, write_load
 from cargopulse.sources.tables import SCHEMAS
 
 
@@ -34,19 +38,18 @@ def run_available(query: StreamingQuery) -> None:
         raise error
 
 
-def _batch_writer(path: str, partition_col: str = "batch_id"):
-    """Write a micro-batch into its own ``batch_id`` partition, replacing it."""
+def _load_names(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
+    """Names of a query's batches, from the query id that its checkpoint keeps.
 
-    def write(df: DataFrame, batch_id: int) -> None:
-        (
-            df.withColumn(partition_col, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
-            .parquet(path)
-        )
+    A restarted query goes on under its id; a query with a new checkpoint
+    starts again at batch 0 but under a new id.
+    """
+
+    @functools.cache
+    def query_id() -> str:
+        return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
-    return write
+    return lambda batch_id: f"{query_id()}-{batch_id}"
 
 
 def stream_clean_shipments(
@@ -61,21 +64,21 @@ def stream_clean_shipments(
     """Judge landed shipment rows as they arrive; append clean and rejected rows.
 
     Each micro-batch is judged once and written to the clean and the
-    rejected table, each in the partition of its batch id, so a replayed
+    rejected table, each in the partition of its query and batch, so a replayed
     batch overwrites its own output and no row is lost or repeated. The
     clean table keeps the stripped text as landed;
     ``quality.type_clean`` gives it the typed cost and delay on read.
     """
     assessed = quality.assess_shipments(read_landing(spark, "raw_shipments", landing_dir, files_per_batch), as_of)
-    write_clean = _batch_writer(clean_path)
-    write_rejected = _batch_writer(rejected_path)
+    load = _load_names(spark, checkpoint)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
             clean_text = [c for c in df.columns if c != "rejection_reasons"]
-            write_clean(quality.rows_where(df, F.col("rejection_reasons") == "", clean_text), batch_id)
-            write_rejected(quality.rejected_rows(df), batch_id)
+            clean = quality.rows_where(df, F.col("rejection_reasons") == "", clean_text)
+            write_load(clean, clean_path, load(batch_id), "batch_id")
+            write_load(quality.rejected_rows(df), rejected_path, load(batch_id), "batch_id")
         finally:
             df.unpersist()
 
@@ -107,7 +110,7 @@ def stream_carrier_kpis(
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         finals = df.select(*reports.kpi_finals(["carrier"]))
-        finals.coalesce(1).write.mode("overwrite").parquet(kpi_path)
+        finals.write.mode("overwrite").parquet(kpi_path)
 
     return (
         partials.writeStream.outputMode("complete")
@@ -181,22 +184,25 @@ def stream_create_requests(
 ) -> StreamingQuery:
     """Decide create requests batch by batch and append created rows.
 
-    ``registry_path`` is partitioned by ``load_batch`` (the starting registry
-    in a partition of its own, below zero). Batch ``n`` is decided against
-    every partition except its own and writes its outcomes and created rows
-    into partition ``n``, replacing them, so a replayed batch reaches the
-    same decisions and never creates an id twice. Conflicts across batches
-    follow arrival order, so requests must land in submission order
-    (``request_seq``); within a batch the lowest ``request_seq`` wins.
+    ``registry_path`` is a table of ``sources.registry``, which batch jobs
+    append to as well. A batch is decided against every load except its own
+    and writes its outcomes and created rows under its own name, so a
+    replayed batch reaches the same decisions and never creates an id twice.
+    Conflicts across batches follow arrival order, so requests must land in
+    submission order (``request_seq``); within a batch the lowest
+    ``request_seq`` wins.
     """
+    load = _load_names(spark, checkpoint)
     requests = read_landing(spark, "create_requests", landing_dir, files_per_batch)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        registry = spark.read.parquet(registry_path).where(F.col("load_batch") != batch_id)
-        decided = R.decide_batch(df, registry).persist()
+        # Only the ids asked for matter to the decision.
+        asked = df.select("shipment_id").distinct()
+        registry = read_registry(spark, registry_path).where(F.col(LOAD_COLUMN) != load(batch_id))
+        decided = R.decide_batch(df, registry.join(asked, "shipment_id", "left_semi")).persist()
         try:
-            _batch_writer(outcomes_path)(R.batch_outcomes(decided), batch_id)
-            _batch_writer(registry_path, "load_batch")(R.created_rows(decided, created_at), batch_id)
+            write_load(R.batch_outcomes(decided), outcomes_path, load(batch_id), "batch_id")
+            append_to_registry(R.created_rows(decided, created_at), registry_path, load(batch_id))
         finally:
             decided.unpersist()
 

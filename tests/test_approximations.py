@@ -17,7 +17,7 @@ def _close(estimate: int, exact: int) -> bool:
 
 @pytest.mark.parametrize("data_dir", DIRS)
 def test_distinct_shipments_by_route(spark, data_dir):
-    got = {(r[0], r[1]): r[2] for r in shipments.approx_distinct_shipments_by_route(spark, data_dir).collect()}
+    got = {(r[0], r[1]): r[2] for r in shipments.approx_distinct_shipments_by_route(spark, data_dir, "2026-01-01").collect()}
     exact_sql = shipments_sql._with(
         "SELECT origin, destination, count(DISTINCT shipment_id) FROM clean "
         "WHERE origin IS NOT NULL AND destination IS NOT NULL GROUP BY origin, destination"
@@ -42,8 +42,8 @@ def test_distinct_queried_shipments_by_day(spark, data_dir):
 
 @pytest.mark.parametrize("data_dir", DIRS)
 def test_delay_quantiles_by_carrier(spark, data_dir):
-    rows = shipments.approx_delay_quantiles_by_carrier(spark, data_dir).collect()
-    clean = shipments.carrier_kpis(spark, data_dir)  # same input rows, exact counts
+    rows = shipments.approx_delay_quantiles_by_carrier(spark, data_dir, "2026-01-01").collect()
+    clean = shipments.carrier_kpis(spark, data_dir, "2026-01-01")  # same input rows, exact counts
     totals = {r["carrier"]: r["total_shipments"] for r in clean.collect()}
     delays_sql = shipments_sql._with("SELECT carrier, delay_days FROM clean WHERE carrier IS NOT NULL")
     by_carrier: dict[str, list[int]] = {}

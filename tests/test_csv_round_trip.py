@@ -45,10 +45,10 @@ def test_cleaning_landed_csv_matches_the_table_job(spark, data_dir):
     raw = read_table(spark, data_dir, "raw_shipments").select(*SHIPMENT_CSV_FIELDS)
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_csv(raw, f"{base}/landing")
-    paths = shipments.clean_landed_csv(spark, f"{base}/landing", f"{base}/out")
+    paths = shipments.clean_landed_csv(spark, f"{base}/landing", f"{base}/out", "2026-01-01")
     columns = [*SHIPMENT_CSV_FIELDS]
     got = spark.read.parquet(paths["rejected"]).select(*columns, "rejection_reasons")
-    want = quality.rejected_rows(quality.assess_shipments(raw, shipments.DEFAULT_AS_OF))
+    want = quality.rejected_rows(quality.assess_shipments(raw, "2026-01-01"))
     assert rows_of_spark(got, got.columns) == rows_of_spark(want, got.columns)
     summary = spark.read.parquet(paths["summary"]).first()
     assert summary["total_count"] == raw.count()

@@ -7,6 +7,7 @@ import inspect
 
 import pytest
 
+from cargopulse.operators import reports
 from cargopulse.plans import enrichment, envelopes, registry, shipments, vendors, weather
 from tests.conftest import data_dirs
 
@@ -16,7 +17,7 @@ WRITING = {
     "clean_shipment_files", "clean_rows", "rejected_rows", "upsert_clean_shipments",
     "shipment_kpi_report", "export_report_csv", "flatten_envelope_feed",
     "dedupe_vendor_replies", "append_created_shipments", "clean_landed_csv", "apply_create_batch",
-    "read_landed_csv",
+    "read_landed_csv", "top_routes", "latest_vendor_status", "dedupe_envelope_shipments", "registry_create_batch",
 }
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
 
@@ -47,7 +48,7 @@ def test_no_python_in_plan(spark, data_dir, name, job):
 
 @pytest.mark.parametrize("data_dir", DIRS)
 def test_top_routes_is_take_ordered(spark, data_dir):
-    plan = _plan(shipments.top_routes(spark, data_dir))
+    plan = _plan(reports.top_routes(shipments.route_stats(spark, data_dir)))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan.lower()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from cargopulse.plans import shipments
@@ -38,11 +40,15 @@ CASES = [
     ("report_input_gate", Q.REPORT_INPUT_GATE_SQL),
 ]
 
+# The day that the reference SQL takes as today.
+AS_OF = "2026-01-01"
 DIRS = data_dirs("sf0.001", "sf0.01", "odd")
 
 
 @pytest.mark.parametrize("data_dir", DIRS)
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, data_dir, name, sql):
-    df = getattr(shipments, name)(spark, data_dir)
+    job = getattr(shipments, name)
+    dated = {"as_of": AS_OF} if "as_of" in inspect.signature(job).parameters else {}
+    df = job(spark, data_dir, **dated)
     assert_same_rows(df, duck(data_dir), sql)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from cargopulse.plans import weather
@@ -22,4 +24,7 @@ CASES = [
 @pytest.mark.parametrize("data_dir", data_dirs("sf0.001", "sf0.01", "odd"))
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, data_dir, name, sql):
-    assert_same_rows(getattr(weather, name)(spark, data_dir), duck(data_dir), sql)
+    job = getattr(weather, name)
+    # The reference SQL takes the first day of 2026 as today.
+    dated = {"as_of": "2026-01-01"} if "as_of" in inspect.signature(job).parameters else {}
+    assert_same_rows(job(spark, data_dir, **dated), duck(data_dir), sql)
