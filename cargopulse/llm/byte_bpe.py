@@ -19,12 +19,10 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from cargopulse.llm.common import LONE_SPACE, texts
+from cargopulse.llm.common import LONE_SPACE, forget, texts
 
 #: Cuts a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words a worker remembers the ids of; longer words are not remembered.
-MEMORY_WORDS, MEMORY_LENGTH = 100_000, 64
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -97,8 +95,6 @@ class ByteBpe:
 
     def _packed(self, texts_: Iterable[str]) -> list[bytes]:
         split = [self.pieces_of(text) for text in texts_]
-        if len(self.pieces) > MEMORY_WORDS:
-            self.pieces.clear()
         new = list(set().union(*(set(pieces).difference(self.pieces) for pieces in split)))
         raw = [piece.encode() for piece in new]
         unknown = [i for i, piece in enumerate(raw) if piece not in self.ranks]
@@ -108,26 +104,20 @@ class ByteBpe:
         self.pieces.update(zip(new, (_pack(x) for x in ids), strict=True))
         known = self.pieces.__getitem__
         packed = [b"".join(map(known, pieces)) for pieces in split]
-        for piece in new:
-            if len(piece) > MEMORY_LENGTH:
-                del self.pieces[piece]
+        forget(self.pieces, new)
         return packed
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Packed ids of each text."""
         if not self.by_word:
             return self._packed(batch)
-        if len(self.words) > MEMORY_WORDS:
-            self.words.clear()
         split = [LONE_SPACE.split(text) for text in batch]
         heads = self._packed(words[0] for words in split)
         new = list(set().union(*(set(words[1:]).difference(self.words) for words in split)))
         self.words.update(zip(new, self._packed(f" {word}" for word in new), strict=True))
         known = self.words.__getitem__
         packed = [head + b"".join(map(known, words[1:])) for head, words in zip(heads, split, strict=True)]
-        for word in new:
-            if len(word) > MEMORY_LENGTH:
-                del self.words[word]
+        forget(self.words, new)
         return packed
 
     def decode(self, packed: bytes) -> bytes:

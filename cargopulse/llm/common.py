@@ -17,6 +17,20 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 #: word after it.
 LONE_SPACE = re.compile(r" (?=\S)(?<=\S )")
 
+#: What a worker remembers of single words: so many, and none longer than that.
+MEMORY_WORDS, MEMORY_LENGTH = 200_000, 64
+
+
+def forget(known: dict, new: list) -> None:
+    """Drop new words that are long, or all of them once the memory is full.
+
+    Frequent words come early in a text and so stay known.
+    """
+    full = len(known) > MEMORY_WORDS
+    for word in new:
+        if full or len(word) > MEMORY_LENGTH:
+            del known[word]
+
 
 def texts(docs: DataFrame, *more: str | Column) -> DataFrame:
     """``doc_id``, ``text`` (null read as empty) and the named columns only."""

@@ -16,12 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargopulse.llm.common import LONE_SPACE, texts, written
+from cargopulse.llm.common import LONE_SPACE, forget, texts, written
 from cargopulse.session import new_work_dir
 
 CACHE_SCHEMA = "tokenizer string, digest string, n_tokens long"
-#: Words a worker remembers the counts of; longer words are not remembered.
-MEMORY_WORDS, MEMORY_LENGTH = 200_000, 64
 
 
 class TokenCounter:
@@ -61,17 +59,13 @@ class TokenCounter:
     def counts(self, batch: list[str]) -> list[int]:
         if not self.by_word:
             return self._encoded(batch)
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
         split = [LONE_SPACE.split(text) for text in batch]
         heads = self._encoded([words[0] for words in split])
         new = list(set().union(*(set(words[1:]).difference(self.known) for words in split)))
         self.known.update(zip(new, self._encoded([f" {word}" for word in new]), strict=True))
         known = self.known.__getitem__
         counts = [head + sum(map(known, words[1:])) for head, words in zip(heads, split, strict=True)]
-        for word in new:
-            if len(word) > MEMORY_LENGTH:
-                del self.known[word]
+        forget(self.known, new)
         return counts
 
 
