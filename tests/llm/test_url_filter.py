@@ -14,7 +14,7 @@ URLS = [
     None, "", "no scheme", "http://", "https://Example.COM", "https://example.com/", "https://example.com/en/1?x=/en/", "ftp://www.example.com/en/",
     "http://a.www.example.com/en/2#top", "http://notexample.com/en/", "http://x.net/fr/3", "http://x.net/fr", "http://x.net/FR/", "http://net/es/",
     "http://net?/es/", "https://example.com:80/en/", "x://y.com/a://b.net/fr/", "http://example.com/en/\nnext", "http://..com/",
-]
+]
 
 
 def _verdict(url, rules):
