@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargopulse.functions.dates import parse_ymd, utc_date
@@ -301,3 +301,55 @@ def status_regressions(clean: DataFrame) -> DataFrame:
         F.col("later.status").alias("regressed_status"),
         F.col("later.src_file").alias("src_file"),
     )
+
+
+def outstanding_rejections(assessed: DataFrame) -> DataFrame:
+    """Per shipment id, the rejected rows that no later clean landing corrects.
+
+    Rows are first reduced to one per id and landing, so an id that was landed
+    very often, or the many rows without an id, reach the window as few rows.
+    Rows with a null or empty id cannot be corrected and share a null id.
+    """
+    rejected = F.col("rejection_reasons") != ""
+    row = F.struct("src_file", "line_no", "rejection_reasons")
+    per_landing = (
+        assessed.groupBy(F.when(F.col("shipment_id") != "", F.col("shipment_id")).alias("shipment_id"), "landed_at")
+        .agg(
+            F.count_if(rejected).alias("rejected_rows"),
+            F.max(F.when(rejected, row)).alias("row"),
+            F.max(F.when(~rejected, F.col("landed_at"))).alias("clean_at"),
+        )
+        .withColumn("clean_at", F.max("clean_at").over(Window.partitionBy("shipment_id")))
+    )
+    corrected = F.coalesce(F.col("clean_at") > F.col("landed_at"), F.lit(False))
+    return (
+        per_landing.where((F.col("rejected_rows") > 0) & ~corrected)
+        .groupBy("shipment_id")
+        .agg(
+            F.sum("rejected_rows").alias("rejected_rows"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.max(F.struct("landed_at", "row"))["row"]["rejection_reasons"].alias("rejection_reasons"),
+        )
+    )
+
+
+def status_history(clean: DataFrame) -> DataFrame:
+    """Periods in which a shipment's lower-cased status and delay stayed the same.
+
+    One version counts per id and landing: the larger ``src_file``, then the
+    larger ``line_no``. A period ends where the next one starts; the last one
+    is open.
+    """
+    version = F.struct("src_file", "line_no", F.lower("status").alias("status"), "delay_days")
+    versions = clean.groupBy("shipment_id", "landed_at").agg(F.max(version).alias("v"))
+    versions = versions.select("shipment_id", "landed_at", F.struct("v.status", "v.delay_days").alias("state"))
+    in_order = Window.partitionBy("shipment_id").orderBy("landed_at")
+    changed = versions.withColumn("before", F.lag("state").over(in_order)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.select(
+        "shipment_id",
+        "state.status",
+        "state.delay_days",
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(in_order).alias("valid_to"),
+    )

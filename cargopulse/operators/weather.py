@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargopulse.functions import json as J
+from cargopulse.functions.dates import parse_ymd, utc_date
 
 WEATHER_COLUMNS = (
     "city", "region", "temp_c", "condition", "humidity_pct", "wind_kph", "pm2_5",
@@ -246,3 +247,29 @@ def hub_weather(clean: DataFrame, latest: DataFrame) -> DataFrame:
     return hubs.join(weather, "origin", "left").select(
         "origin", "in_transit", "temp_c", "condition", "fetched_at"
     )
+
+
+def delay_by_condition(shipments: DataFrame, validated: DataFrame, session_tz: str) -> DataFrame:
+    """Shipments, late ones and mean delay per weather condition at the destination on the delivery day.
+
+    The weather is the latest valid payload of that city and UTC day. Both
+    sides are reduced to one row a city and day before they are joined, so a
+    busy destination does not burden one task. Shipments without a payload
+    form the row with a null condition.
+    """
+    day = utc_date(F.col("fetched_at"), session_tz).alias("day")
+    reading = F.max(F.when(F.col("valid"), F.struct("fetched_at", "payload_id", "condition"))).alias("reading")
+    daily = validated.groupBy(F.col("city_key").alias("destination"), day).agg(reading)
+    delay = F.col("delay_days").cast("decimal(38,0)")
+    arrivals = shipments.groupBy("destination", parse_ymd(F.col("est_delivery")).alias("day")).agg(
+        F.count("*").alias("shipments"), F.count_if(F.col("delay_days") > 0).alias("late"), F.sum(delay).alias("days"), F.count("delay_days").alias("n")
+    )
+    return (
+        arrivals.join(daily, ["destination", "day"], "left")
+        .groupBy("reading.condition")
+        .agg(
+            F.sum("shipments").alias("shipments"),
+            F.sum("late").alias("late"),
+            F.try_divide(F.sum("days").cast("double"), F.sum("n")).alias("avg_delay_days"),
+        )
+    )

@@ -101,3 +101,11 @@ SELECT envelope_id, position, event_index, shipment_id,
        json_extract(s, '$.events[' || event_index || ']') ->> '$.location' AS location,
        json_extract(s, '$.events[' || event_index || ']') ->> '$.type' AS event_type
 FROM ev""")
+
+CHARGE_DISCREPANCIES_SQL = _with("""
+SELECT * FROM (
+  SELECT shipment_id, carrier_code, base_charge, fuel_surcharge, gst_charge, total_charge,
+         coalesce(base_charge, 0) + coalesce(fuel_surcharge, 0) + coalesce(gst_charge, 0) AS expected_total,
+         total_charge - expected_total AS difference
+  FROM latest
+) WHERE abs(difference) > 0.005""")

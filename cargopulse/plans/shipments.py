@@ -198,6 +198,16 @@ def status_regressions(spark: SparkSession, data_dir: str, as_of: str | None = N
     return quality.status_regressions(_clean(spark, data_dir, as_of, LANDING_COLUMNS))
 
 
+def outstanding_rejections(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Work list for data stewards: rejected rows that no later clean landing has corrected."""
+    return quality.outstanding_rejections(_assessed(spark, data_dir, as_of))
+
+
+def shipment_status_history(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """Each clean shipment's status and delay as periods of validity."""
+    return quality.status_history(_clean(spark, data_dir, as_of, LANDING_COLUMNS))
+
+
 def report_input_gate(
     spark: SparkSession, data_dir: str, as_of: str | None = None
 ) -> DataFrame:

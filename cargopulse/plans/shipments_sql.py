@@ -233,3 +233,27 @@ FROM (
   GROUP BY shipment_id
 )
 WHERE later.landed_at > delivered_at""")
+
+OUTSTANDING_REJECTIONS_SQL = _with("""
+SELECT nullif(shipment_id, '') AS shipment_id, count(*)::BIGINT AS rejected_rows,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       max({'landed_at': landed_at, 'src_file': src_file, 'line_no': line_no, 'reasons': rejection_reasons}).reasons
+         AS rejection_reasons
+FROM judged r
+WHERE rejection_reasons <> ''
+  AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.shipment_id = r.shipment_id AND c.landed_at > r.landed_at)
+GROUP BY nullif(shipment_id, '')""")
+
+SHIPMENT_STATUS_HISTORY_SQL = _with(""",
+versions AS (
+  SELECT shipment_id, landed_at, lower(status) AS status, delay_days FROM clean
+  QUALIFY row_number() OVER (PARTITION BY shipment_id, landed_at ORDER BY src_file DESC, line_no DESC) = 1
+),
+compared AS (
+  SELECT *, lag(status) OVER w AS old_status, lag(delay_days) OVER w AS old_delay, row_number() OVER w AS n
+  FROM versions WINDOW w AS (PARTITION BY shipment_id ORDER BY landed_at)
+)
+SELECT shipment_id, status, delay_days, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY shipment_id ORDER BY landed_at) AS valid_to
+FROM compared
+WHERE n = 1 OR status IS DISTINCT FROM old_status OR delay_days IS DISTINCT FROM old_delay""")

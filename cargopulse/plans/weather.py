@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargopulse.operators import quality
 from cargopulse.operators import weather as W
+from cargopulse.session import session_time_zone
 from cargopulse.sources.tables import read_table
 
 
@@ -45,3 +46,10 @@ def hub_weather_watch(spark: SparkSession, data_dir: str, as_of: str | None = No
     raw = read_table(spark, data_dir, "raw_shipments").select(*quality.SHIPMENT_CSV_FIELDS)
     clean = quality.clean_shipments(raw, as_of)
     return W.hub_weather(clean, W.latest_valid_by_city(_validated(spark, data_dir)))
+
+
+def delay_by_weather(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    """How delivery delay goes with the weather at the destination on the estimated delivery day."""
+    raw = read_table(spark, data_dir, "raw_shipments").select(*quality.SHIPMENT_CSV_FIELDS, "src_file", "line_no", "landed_at")
+    current = quality.latest_clean_by_id(quality.clean_shipments(raw, as_of))
+    return W.delay_by_condition(current, _validated(spark, data_dir), session_time_zone(spark))

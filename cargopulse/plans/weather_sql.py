@@ -122,3 +122,25 @@ LEFT JOIN latest l ON l.city_key = h.origin"""
 
 # In-transit clean shipments per origin with the latest valid weather there.
 HUB_WEATHER_WATCH_SQL = _hub_sql()
+
+
+def _delay_sql() -> str:
+    from cargopulse.plans.shipments_sql import JUDGED_SHIPMENTS_CTE
+
+    return f"""WITH {JUDGED_SHIPMENTS_CTE},
+{VALIDATED_PAYLOADS_CTE},
+arrivals AS (
+  SELECT * FROM clean
+  QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, src_file DESC, line_no DESC) = 1
+),
+daily AS (
+  SELECT city_key, CAST(fetched_at AS DATE) AS day, condition FROM validated WHERE failed IS NULL
+  QUALIFY row_number() OVER (PARTITION BY city_key, CAST(fetched_at AS DATE) ORDER BY fetched_at DESC, payload_id DESC) = 1
+)
+SELECT d.condition, count(*)::BIGINT AS shipments, count_if(a.delay_days > 0)::BIGINT AS late, avg(a.delay_days) AS avg_delay_days
+FROM arrivals a LEFT JOIN daily d ON d.city_key = a.destination AND d.day = a.est_date
+GROUP BY d.condition"""
+
+
+# Delay by the latest valid weather at the destination on the delivery day.
+DELAY_BY_WEATHER_SQL = _delay_sql()

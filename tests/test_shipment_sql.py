@@ -37,6 +37,8 @@ CASES = [
     ("daily_status_counts", Q.DAILY_STATUS_COUNTS_SQL),
     ("upsert_clean_shipments", Q.UPSERT_CLEAN_SHIPMENTS_SQL),
     ("status_regressions", Q.STATUS_REGRESSIONS_SQL),
+    ("outstanding_rejections", Q.OUTSTANDING_REJECTIONS_SQL),
+    ("shipment_status_history", Q.SHIPMENT_STATUS_HISTORY_SQL),
     ("report_input_gate", Q.REPORT_INPUT_GATE_SQL),
 ]
 

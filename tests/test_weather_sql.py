@@ -18,6 +18,7 @@ CASES = [
     ("weather_dashboard_panel", Q.WEATHER_DASHBOARD_PANEL_SQL),
     ("panel_coverage", Q.PANEL_COVERAGE_SQL),
     ("hub_weather_watch", Q.HUB_WEATHER_WATCH_SQL),
+    ("delay_by_weather", Q.DELAY_BY_WEATHER_SQL),
 ]
 
 
