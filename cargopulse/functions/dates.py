@@ -31,4 +31,5 @@ def utc_hour(ts: Column, session_tz: str) -> Column:
     """The timestamp truncated to the start of its UTC hour."""
     if session_tz in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
         return F.date_trunc("hour", ts)
-    return F.from_utc_timestamp(F.date_trunc("hour", F.to_utc_timestamp(ts, session_tz)), session_tz)
+    # Counted from the epoch: local clock times repeat or are missing where the clock is changed.
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

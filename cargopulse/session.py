@@ -32,3 +32,11 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def session_time_zone(spark: SparkSession) -> str:
     """The session time zone used for calendar expressions."""
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a name; the last value counts.
+
+    By default Spark takes such a body for invalid JSON, and all its rows would be lost.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -18,6 +18,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from cargopulse.session import accept_repeated_names
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -69,8 +71,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``{data_dir}/{name}.parquet`` under its declared schema.
 
     For the shared order tables only the columns the jobs use are declared,
-    so the scan reads nothing else.
+    so the scan reads nothing else. The session is set to accept JSON bodies
+    that repeat a name.
     """
+    accept_repeated_names(spark)
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = SCHEMAS.get(name)
     if schema is None:

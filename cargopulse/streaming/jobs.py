@@ -17,13 +17,14 @@ from cargopulse.operators import registry as R
 from cargopulse.operators import reports
 from cargopulse.operators import vendors as V
 from cargopulse.operators import weather as W
-from cargopulse.session import session_time_zone
+from cargopulse.session import accept_repeated_names, session_time_zone
 from cargopulse.sources.registry import LOAD_COLUMN, append_to_registry, read_registry, write_load
 from cargopulse.sources.tables import SCHEMAS
 
 
 def read_landing(spark: SparkSession, table: str, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
     """A stream over the Parquet files of ``landing_dir``, oldest first."""
+    accept_repeated_names(spark)
     reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargopulse.functions import json as J
+from cargopulse.functions.dates import utc_hour
 from cargopulse.operators import enrichment, reports, vendors
 from cargopulse.operators import registry as registry_ops
-from cargopulse.plans import registry, shipments
+from cargopulse.plans import envelopes, registry, shipments
 from cargopulse.sources.csv import read_text_csv
 from cargopulse.sources.registry import append_to_registry, read_registry
 from cargopulse.sources.tables import SCHEMAS
@@ -87,3 +88,23 @@ def test_vendor_agreement(spark):
     )
     found = sorted(map(tuple, vendors.agreement_by_day(replies, "UTC").collect()))
     assert found == [(dt.date(2025, 3, 1), 2, 1, 50.0), (dt.date(2025, 3, 2), 1, 1, 100.0)]
+
+
+def test_pages_that_repeat_a_name_keep_their_shipments(spark):
+    page = (1, dt.datetime(2025, 1, 1), '{"meta": {}, "meta": {"page": 2}, "shipments": [{"id": "A", "id": "B"}]}')
+    folder = _folder()
+    spark.createDataFrame([page], SCHEMAS["shipment_envelopes"]).write.parquet(f"{folder}/shipment_envelopes.parquet")
+    assert [r["shipment_id"] for r in envelopes.shipment_preview(spark, folder).collect()] == ["B"]
+    assert envelopes.envelope_quarantine(spark, folder).count() == 0
+
+
+def test_utc_hours_when_clocks_change(spark):
+    seconds = [1710037800 + 900 * i for i in range(12)]  # around the change of 10 March 2024 in New York
+    times = spark.createDataFrame([(s,) for s in seconds], "s long").select("s", F.timestamp_seconds("s").alias("at"))
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            hours = times.select("s", F.unix_seconds(utc_hour(F.col("at"), zone)).alias("hour")).collect()
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert {r["s"]: r["hour"] for r in hours} == {s: s - s % 3600 for s in seconds}
