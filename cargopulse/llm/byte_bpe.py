@@ -12,6 +12,7 @@ import hashlib
 import heapq
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +79,7 @@ def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]
                 places[rank] = waiting[done:]
                 heapq.heappush(queue, rank)
                 break
-    ends = [*starts[1:], len(symbols)]
-    return [[ranks[s] for s in symbols[a:b] if s is not None] for a, b in zip(starts, ends, strict=True)]
+    return [[ranks[s] for s in symbols[a:b] if s is not None] for a, b in pairwise([*starts, len(symbols)])]
 
 
 class ByteBpe:

@@ -80,3 +80,9 @@ def test_merge_replay_on_made_up_ranks():
         ranks = {token: rank for rank, token in enumerate(order)}
         words = [bytes(random.choices(b"abc", k=random.randint(0, 14))) for _ in range(20)]
         assert byte_bpe.replay_merges(words, ranks) == [one_by_one(word, ranks) for word in words]
+
+
+def test_texts_of_known_words_only():
+    coder = byte_bpe.ByteBpe({bytes([i]): i for i in range(256)} | {b"ab": 256})
+    for batch in (["ab c ab"], ["ab c ab"], ["ab"], [""], []):
+        assert [coder.decode(ids) for ids in coder.encode(batch)] == [text.encode() for text in batch]
