@@ -23,6 +23,8 @@ from cargopulse.llm.common import WORD_GAP, texts
 SUBSETS, LEVELS = 8, 12
 #: Characters of a fingerprint for each subset: two for the subset, four of the hash.
 ITEM = 6
+#: Stands for the subset in the fingerprint of a text without terms in the lexicon.
+NO_SUBSET = "FF"
 
 
 def term_hashes(text: Column) -> Column:
@@ -32,16 +34,17 @@ def term_hashes(text: Column) -> Column:
 
 
 def build_lexicon(docs: DataFrame, min_share: float = 0.0005, max_share: float = 0.03) -> DataFrame:
-    """Terms in at least ``min_share`` and at most ``max_share`` of all documents.
+    """Terms in at least ``min_share`` and at most ``max_share`` of all distinct texts.
 
-    Returns ``term`` (hash), ``subset`` and ``n_docs``. If documents have
+    Copies of a text count once, so a much copied text keeps its terms.
+    Returns ``term`` (hash), ``subset`` and ``n_docs``. If texts have
     ``d`` distinct terms on average, at most ``d / min_share`` terms can be
-    frequent enough, however many documents there are; that bounds the table.
-    A term needs two documents at least.
+    frequent enough, however many texts there are; that bounds the table.
+    A term needs two texts at least.
     """
     docs = texts(docs)
-    n_docs = docs.count()
-    counted = docs.select(F.explode(term_hashes(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
+    n_docs = docs.select(F.countDistinct(F.sha2("text", 256))).first()[0]
+    counted = docs.select("text").distinct().select(F.explode(term_hashes(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_docs"))
     dealt = F.xxhash64(F.lit("subset"), F.col("term"))
     # The count of trailing ones in random bits halves the chance with each level.
     level = F.lit(LEVELS - 1)
@@ -57,22 +60,27 @@ def fingerprint(docs: DataFrame, lexicon: DataFrame, keys: list[str], carried: t
     """``fingerprint`` of each text, beside ``keys`` and the ``carried`` columns.
 
     The fingerprint lists the subsets that the text has terms in, six
-    characters each, in order. Equal texts have equal fingerprints; a text
-    without terms in the lexicon, such as a null or empty one, has an empty
-    one. Rows with equal ``keys`` must be copies and give one row.
+    characters each, in order. Equal texts have equal fingerprints. A text
+    without terms in the lexicon gets a hash of all its terms instead, which
+    is like no other fingerprint; one without any terms, such as a null or
+    empty text, has an empty fingerprint. Rows with equal ``keys`` must be copies and give one row.
     """
     # Terms pack the subset into the upper bits, so that sorting brings a subset's terms together.
     packed = F.shiftleft("subset", 24) + F.shiftrightunsigned("term", 40).cast("int")
     marked = lexicon.select("term", packed.alias("packed"))
     marker = docs.sparkSession.createDataFrame([(0, -1)], "term long, packed int")  # one row stays of every text
-    terms = F.concat(F.array(F.lit(0).cast("long")), term_hashes(F.coalesce("text", F.lit(""))))
-    rows = docs.select(*keys, *carried, F.explode(terms).alias("term"))
+    rows = docs.select(*keys, *carried, term_hashes(F.coalesce("text", F.lit(""))).alias("terms"))
+    whole = F.when(F.size("terms") > 0, F.xxhash64(F.sort_array("terms"))).alias("whole")
+    rows = rows.select(*keys, *carried, whole, F.explode(F.concat(F.array(F.lit(0).cast("long")), "terms")).alias("term"))
+    carried = (*carried, "whole")
     found = rows.join(F.broadcast(marked.unionByName(marker)), "term")  # bounded by build_lexicon
     found = found.select(*keys, "packed", *(F.when(F.col("packed") < 0, F.col(c)).alias(c) for c in carried))
     grouped = found.groupBy(*keys).agg(
         F.array_sort(F.array_distinct(F.collect_list("packed"))).alias("terms"), *(F.max(c).alias(c) for c in carried)
     )
-    return grouped.select(*keys, *carried, _hashed(F.col("terms")).alias("fingerprint"))
+    instead = F.regexp_replace(F.lpad(F.hex("whole"), 16, "0"), f"(.{{{ITEM - 2}}})", f"{NO_SUBSET}$1")
+    marks = F.when(F.size("terms") > 1, _hashed(F.col("terms"))).otherwise(F.coalesce(instead, F.lit("")))
+    return grouped.select(*keys, *carried, marks.alias("fingerprint")).drop("whole")
 
 
 def _hashed(terms: Column) -> Column:

@@ -41,6 +41,31 @@ def test_lexicon_keeps_to_the_band(spark):
     assert all(0 <= r["subset"] < f.SUBSETS * f.LEVELS for r in lexicon)
 
 
+def test_copies_leave_their_terms_in_the_lexicon(spark):
+    # Made-up texts: two of them are a third of all rows each.
+    random.seed(5)
+    words = [a + b + c for a in "bklmnprstv" for b in "aeiou" for c in "dfgklmnpr"]
+    single = [" ".join(random.choices(words, k=12)) for _ in range(200)]
+    copied = [" ".join(random.sample(words, k=60)) for _ in range(2)]
+    rows = list(enumerate(single + copied * 200))
+    lexicon = f.build_lexicon(spark.createDataFrame(rows, "doc_id long, text string"), 0.0005, 0.2)
+    edited = " ".join(copied[0].split()[:54] + single[0].split()[:6])
+    versions = spark.createDataFrame(list(enumerate([*copied, edited])), "doc_id long, text string")
+    one, other, near = (r["fingerprint"] for r in f.fingerprint(versions, lexicon, ["doc_id"]).orderBy("doc_id").collect())
+    pairs = spark.createDataFrame([(one, other), (one, near)], "a string, b string")
+    unlike, alike = (r[0] for r in pairs.coalesce(1).select(f.likeness(F.col("a"), F.col("b"))).collect())
+    assert unlike < 0.3 < alike < 1
+
+
+def test_texts_without_terms_in_the_lexicon(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "c b a a"), (3, "a b d"), (4, " ")], "doc_id long, text string")
+    marks = f.fingerprint(docs, f.build_lexicon(docs.where("false")), ["doc_id"]).orderBy("doc_id").collect()
+    one, same, other, empty = (r["fingerprint"] for r in marks)
+    assert one == same != other and empty == "" != other
+    pair = spark.createDataFrame([(one, other)], "a string, b string")
+    assert pair.select(f.likeness(F.col("a"), F.col("b"))).first()[0] == 0
+
+
 def test_odd_documents(odd_docs, no_docs):
     marks = f.fingerprint(odd_docs, f.build_lexicon(odd_docs, 0.0, 1.0), ["doc_id"]).collect()
     by_id = {r["doc_id"]: r["fingerprint"] for r in marks}
