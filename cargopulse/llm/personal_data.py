@@ -79,21 +79,20 @@ def _contexts(spanned: DataFrame, width: int) -> DataFrame:
     return rows.select("doc_id", F.concat_ws(":", "s.kind", "s.value").alias("entity"), words.alias("words"))
 
 
-def revealing_words(docs: DataFrame, contexts: DataFrame, generalise_at: float, min_docs: int, max_overlap: float) -> DataFrame:
+def revealing_words(docs: DataFrame, contexts: DataFrame, generalise_at: float, min_docs: int) -> DataFrame:
     """Pairs of ``entity`` and ``word`` with ``disclosure`` of at least ``generalise_at``.
 
     A pair needs ``min_docs`` documents. Copies of one passage would make all
-    of its words look tied to the entity, so entities whose contexts share
-    more than ``max_overlap`` of their words, on average, are left out.
+    of its words look tied to the entity, so contexts of the same words count
+    once.
     """
     n_docs = docs.count()
-    words = contexts.select("doc_id", "entity", F.explode("words.word").alias("word"))
+    contexts = contexts.groupBy("entity", F.col("words.word").alias("near")).agg(F.min("doc_id").alias("doc_id"))
+    words = contexts.select("doc_id", "entity", F.explode("near").alias("word"))
     entities = contexts.groupBy("entity").agg(F.countDistinct("doc_id").alias("n_entity")).where(F.col("n_entity") >= min_docs)
     pairs = words.distinct().groupBy("entity", "word").agg(F.count("*").alias("n_both"))
     pairs = pairs.join(entities, "entity")
-    overlap = F.sum(F.col("n_both") * F.col("n_both")) / F.sum(F.col("n_both") * F.col("n_entity"))
-    varied = pairs.groupBy("entity").agg(overlap.alias("overlap")).where(F.col("overlap") <= max_overlap)
-    pairs = written(pairs.where(F.col("n_both") >= min_docs).join(varied, "entity", "left_semi"), "word-pairs")
+    pairs = written(pairs.where(F.col("n_both") >= min_docs), "word-pairs")
 
     # Only words that stand beside some entity often enough are counted over the whole corpus.
     wanted = written(pairs.select("word").distinct(), "candidate-words")
@@ -110,7 +109,6 @@ def find_personal_data(
     generalise_at: float = 0.7,
     remove_at: float = 0.9,
     min_docs: int = 4,
-    max_overlap: float = 0.4,
 ) -> DataFrame:
     """``doc_id``, ``base`` and ``terms`` for every row: two arrays of spans.
 
@@ -125,7 +123,7 @@ def find_personal_data(
     kept = F.when(F.size("spans") > 0, F.col("text")).otherwise("")
     spanned = written(spanned.select("doc_id", kept.alias("text"), "spans"), "personal-data")
     contexts = written(_contexts(spanned, width), "entity-contexts")
-    told = revealing_words(docs, contexts, generalise_at, min_docs, max_overlap)
+    told = revealing_words(docs, contexts, generalise_at, min_docs)
 
     places = contexts.select("doc_id", "entity", F.explode("words").alias("w")).select("doc_id", "entity", "w.*")
     action = F.when(F.max("disclosure") >= remove_at, "remove").otherwise("generalise")

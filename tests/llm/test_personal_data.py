@@ -76,6 +76,17 @@ def test_words_that_reveal_an_entity(spark):
         assert after == re.sub(r"\S+@mail.example", "<EMAIL>", row["text"].replace("Zebulon", ""))
 
 
+def test_an_address_that_always_stands_in_one_signature(spark):
+    # Made-up letters that end in the same signature.
+    random.seed(11)
+    words = [a + b for a in "ba ko li mu ne po ri su ta vo".split() for b in "dal fen gor hin jup kal".split()]
+    bodies = [" ".join(random.choices(words, k=40)) for _ in range(300)]
+    texts = [f"{t} Yours Quentin Oxblood q@mail.example" if i < 6 else t for i, t in enumerate(bodies)]
+    found = p.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in found:
+        assert [t["value"] for t in row["terms"]] == (["Yours", "Quentin", "Oxblood"] if row["doc_id"] < 6 else [])
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = p.find_personal_data(odd_docs).collect()
     assert sorted(r["doc_id"] for r in found) == sorted(r["doc_id"] for r in odd_docs.collect())
