@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,8 @@ def word_count(text: Column) -> Column:
     return F.size(F.filter(F.split(text, WORD_GAP), lambda w: w != "")).cast("long")
 
 
-def found_spans(text: Column, pattern: str) -> Column:
-    """All leftmost, non-overlapping matches of ``pattern``, in order.
+def found_spans(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
+    """All leftmost, non-overlapping matches of ``pattern``, in order; with ``keep`` only those it holds for.
 
     An array of structs ``start``, ``end`` (code points, end exclusive) and
     ``value``. The text between matches and the matches themselves alternate,
@@ -75,9 +76,10 @@ def found_spans(text: Column, pattern: str) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.when(pair["value"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
-        )
+        found = F.concat(state["found"], F.array(span))
+        if keep:
+            found = F.when(keep(pair["value"]), found).otherwise(state["found"])
+        return F.when(pair["value"].isNull(), state).otherwise(F.struct(end.alias("at"), found.alias("found")))
 
     zero = F.struct(F.lit(0).alias("at"), empty.alias("found"))
     return F.aggregate(pairs, zero, step, lambda state: state["found"])

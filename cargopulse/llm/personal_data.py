@@ -1,12 +1,12 @@
 """Find personal data, and the words beside it that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by their
-form. Each distinct value is a protected entity. A word that stands beside
-an entity again and again, and hardly anywhere else, tells a reader which
-entity was there even after that is gone. How much it tells is the pointwise
-mutual information of word and entity, as a share of the entity's own
-information content; words over a threshold are generalised, and over a
-second one removed.
+form. Each distinct value is a protected entity. A word that shares its
+documents with an entity again and again, and hardly stands anywhere else,
+tells a reader which entity was there even after that is gone. How much it
+tells is the pointwise mutual information of word and entity, as a share of
+the entity's own information content; words over a threshold are generalised,
+and over a second one removed, wherever they stand in the corpus.
 
 Everything runs on Spark's own functions.
 """
@@ -57,81 +57,113 @@ def base_spans(text: Column) -> Column:
     return F.concat(of("email", EMAIL), of("ip", IP), of("card", CARD), of("phone", PHONE))
 
 
-def _contexts(spanned: DataFrame, width: int) -> DataFrame:
-    """Words within ``width`` characters of each value: one row a value in a text."""
-    rows = spanned.where(F.size("spans") > 0).select("doc_id", "text", "spans", F.explode("spans").alias("s"))
-    low = F.greatest(F.col("s.start") - width, F.lit(0))
-    rows = rows.withColumn("low", low).withColumn("window", F.expr(f"substring(text, low + 1, s.end - low + {width})"))
-    cut_off = F.col("low") + F.length("window") < F.length("text")
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with blanks in the place of ``spans``, so that all positions stay."""
 
-    def whole(word: Column) -> Column:
-        inside = (word["start"] > 0) | (F.col("low") == 0)
-        return inside & ((word["end"] < F.length("window")) | ~cut_off)
+    def step(state: Column, s: Column) -> Column:
+        low, high = F.greatest(s["start"], state["at"]), F.greatest(s["end"], state["at"])
+        gap = F.substring(text, state["at"] + 1, low - state["at"])
+        return F.struct(high.alias("at"), F.concat(state["done"], gap, F.repeat(F.lit(" "), high - low)).alias("done"))
 
-    def placed(word: Column) -> Column:
-        start, end = word["start"] + F.col("low"), word["end"] + F.col("low")
-        return F.struct(F.lower(word["value"]).alias("word"), start.alias("start"), end.alias("end"), word["value"].alias("value"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"])))
+    blank = F.aggregate(in_order, start, step, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, blank).otherwise(text)
 
-    def free(word: Column) -> Column:
-        return ~F.exists("spans", lambda s: (s["start"] < word["end"]) & (word["start"] < s["end"]))
 
-    words = F.filter(F.transform(F.filter(found_spans(F.col("window"), WORD), whole), placed), free)
-    return rows.select("doc_id", F.concat_ws(":", "s.kind", "s.value").alias("entity"), words.alias("words"))
+def _words(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower)
 
 
-def revealing_words(docs: DataFrame, contexts: DataFrame, generalise_at: float, min_docs: int) -> DataFrame:
-    """Pairs of ``entity`` and ``word`` with ``disclosure`` of at least ``generalise_at``.
+def _entities(spanned: DataFrame, width: int) -> DataFrame:
+    """``row``, ``entity`` and ``is_first``: whether the row is the first with one of its contexts.
 
-    A pair needs ``min_docs`` documents. Copies of one passage would make all
-    of its words look tied to the entity, so contexts of the same words count
-    once.
+    The context of a value are the words within ``width`` characters of it.
+    """
+    values = spanned.where(F.size("spans") > 0).select("row", _without(F.col("text"), F.col("spans")).alias("plain"), F.explode("spans").alias("s"))
+    low = F.greatest(F.col("s.start") - width, F.lit(0))
+    window = F.substring("plain", low + 1, F.col("s.end") - low + width)
+    # Words that the window may have cut do not count.
+    cut = F.regexp_replace(window, r"\A[\p{L}\p{N}'’-]+", "")
+    begun = F.when(low > 0, cut).otherwise(window)
+    whole = F.when(low + F.length(window) < F.length("plain"), F.regexp_replace(begun, r"[\p{L}\p{N}'’-]++\z", "")).otherwise(begun)
+    contexts = values.select("row", F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.xxhash64(_words(whole)).alias("context"))
+    contexts = written(contexts, "entity-contexts")
+    firsts = contexts.groupBy("entity", "context").agg(F.min("row").alias("row")).select("row", "entity", F.lit(1).alias("is_first"))
+    return contexts.select("row", "entity", F.lit(0).alias("is_first")).unionByName(firsts).groupBy("row", "entity").agg(F.max("is_first").alias("is_first"))
+
+
+def revealing_words(spanned: DataFrame, width: int, generalise_at: float, min_docs: int) -> DataFrame:
+    """``word`` and the highest ``disclosure`` of an entity by it, if at least ``generalise_at``.
+
+    Word and entity need ``min_docs`` documents in common, however far apart
+    they stand there. Copies of one passage would make all of its words look
+    tied to the entity, so of the documents where an entity stands among the
+    same words only one counts.
     """
-    n_docs = docs.count()
-    contexts = contexts.groupBy("entity", F.col("words.word").alias("near")).agg(F.min("doc_id").alias("doc_id"))
-    words = contexts.select("doc_id", "entity", F.explode("near").alias("word"))
-    entities = contexts.groupBy("entity").agg(F.countDistinct("doc_id").alias("n_entity")).where(F.col("n_entity") >= min_docs)
-    pairs = words.distinct().groupBy("entity", "word").agg(F.count("*").alias("n_both"))
-    pairs = pairs.join(entities, "entity")
-    pairs = written(pairs.where(F.col("n_both") >= min_docs), "word-pairs")
-
-    # Only words that stand beside some entity often enough are counted over the whole corpus.
-    wanted = written(pairs.select("word").distinct(), "candidate-words")
-    spoken = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    counts = docs.select(F.explode(spoken).alias("word")).join(wanted, "word", "left_semi").groupBy("word").agg(F.count("*").alias("n_word"))
-    tied = F.log(F.col("n_both") * n_docs / (F.col("n_entity") * F.greatest("n_word", "n_both")))
-    disclosure = tied / F.log(F.greatest(F.lit(n_docs) / F.col("n_entity"), F.lit(1.000001)))
-    return pairs.join(counts, "word").select("entity", "word", disclosure.alias("disclosure")).where(F.col("disclosure") >= generalise_at)
-
-
-def find_personal_data(
-    docs: DataFrame,
-    width: int = 60,
-    generalise_at: float = 0.7,
-    remove_at: float = 0.9,
-    min_docs: int = 4,
-) -> DataFrame:
+    n_docs = spanned.count()
+    placed = written(_entities(spanned, width), "entity-rows")
+    entities = placed.groupBy("entity").agg(F.sum("is_first").alias("n_entity"), F.count("*").alias("n_rows")).where(F.col("n_entity") >= min_docs)
+    total = n_docs - F.col("n_rows") + F.col("n_entity")
+    # No word in more documents than this can reach the threshold.
+    most = total * F.pow(F.col("n_entity") / total, F.lit(generalise_at)) + F.col("n_rows") - F.col("n_entity") + 1
+    entities = written(entities.select("*", total.alias("total"), most.alias("most")), "entities")
+    most = entities.agg(F.max("most")).first()[0] or 0
+
+    plain = _without(F.col("text"), F.col("spans"))
+    spoken = spanned.select("row", F.size("spans").alias("n_spans"), F.explode(F.array_distinct(_words(plain))).alias("word"))
+    counts = spoken.groupBy("word").agg(F.count("*").alias("n_word")).where(F.col("n_word").between(min_docs, most))
+    counts = written(counts, "word-counts")
+    beside = spoken.where("n_spans > 0").join(counts, "word").select("row", "word", "n_word")
+    pairs = beside.join(placed.join(entities, "entity"), "row").where("n_word <= most")
+    same = [F.first(c).alias(c) for c in ("n_word", "n_entity", "total")]
+    pairs = pairs.groupBy("entity", "word").agg(F.sum("is_first").alias("n_both"), F.count("*").alias("n_copies"), *same)
+    pairs = pairs.where(F.col("n_both") >= min_docs)
+    n_word = F.col("n_word") - F.col("n_copies") + F.col("n_both")
+    tied = F.log(F.col("n_both") * F.col("total") / (F.col("n_entity") * n_word))
+    disclosure = tied / F.log(F.greatest(F.col("total") / F.col("n_entity"), F.lit(1.000001)))
+    return pairs.groupBy("word").agg(F.max(disclosure).alias("disclosure")).where(F.col("disclosure") >= generalise_at)
+
+
+def _judged(docs: DataFrame, width: int = 60, generalise_at: float = 0.7, remove_at: float = 0.9, min_docs: int = 4) -> DataFrame:
+    """``doc`` (a struct of all columns), ``text``, ``base`` and ``terms`` for every row."""
+    text = F.coalesce("doc.text", F.lit(""))
+    spanned = docs.select(F.struct(*docs.columns).alias("doc")).select("doc", text.alias("text"))
+    # Written once, so that every row keeps its number.
+    spanned = written(spanned.select("doc", base_spans(F.col("text")).alias("spans"), F.monotonically_increasing_id().alias("row")), "personal-data")
+    spanned = spanned.select("row", "doc", text.alias("text"), "spans")
+    told = written(revealing_words(spanned, width, generalise_at, min_docs), "revealing-words")
+
+    plain = _without(F.col("text"), F.col("spans"))
+    action = F.when(F.col("disclosure") >= remove_at, "remove").otherwise("generalise")
+    spoken = spanned.select("row", F.explode(F.array_distinct(_words(plain))).alias("word")).join(told, "word")
+    marks = written(spoken.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", action))).alias("actions")), "marks")
+    joined = spanned.join(marks, "row", "left")
+    places = found_spans(plain, WORD, lambda word: F.map_contains_key("actions", F.lower(word)))
+
+    def term(s: Column) -> Column:
+        return F.struct(s["start"], s["end"], F.lit("term").alias("kind"), s["value"], F.col("actions")[F.lower(s["value"])].alias("action"))
+
+    none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string,action:string>>")
+    terms = F.when(F.col("actions").isNotNull(), F.transform(places, term)).otherwise(none)
+    return joined.select("doc", "text", F.col("spans").alias("base"), terms.alias("terms"))
+
+
+def find_personal_data(docs: DataFrame, **options: float) -> DataFrame:
     """``doc_id``, ``base`` and ``terms`` for every row: two arrays of spans.
 
     Spans have ``kind``, ``start``, ``end`` (code points, end exclusive) and
     ``value``; those of ``terms`` also ``action``, ``generalise`` or
-    ``remove``. Words are judged beside the values they reveal. A null text
-    counts as empty and has no spans. ``doc_id`` must be unique but for
-    repeated rows; a null id keeps its base spans and gets no terms.
+    ``remove``. Words that reveal a value are marked in all documents, also
+    in those without the value. A null text counts as empty and has no spans.
+    Null and repeated ids are fine: every row is judged by itself.
+
+    Options are ``generalise_at`` (0.7) and ``remove_at`` (0.9), the shares of
+    disclosure from which words are marked, ``min_docs`` (4), the documents
+    that word and value must share, and ``width`` (60), the characters on each
+    side of a value by which copies of a passage are known.
     """
-    docs = texts(docs)
-    spanned = docs.withColumn("spans", base_spans(F.col("text")))
-    kept = F.when(F.size("spans") > 0, F.col("text")).otherwise("")
-    spanned = written(spanned.select("doc_id", kept.alias("text"), "spans"), "personal-data")
-    contexts = written(_contexts(spanned, width), "entity-contexts")
-    told = revealing_words(docs, contexts, generalise_at, min_docs)
-
-    places = contexts.select("doc_id", "entity", F.explode("words").alias("w")).select("doc_id", "entity", "w.*")
-    action = F.when(F.max("disclosure") >= remove_at, "remove").otherwise("generalise")
-    terms = places.join(told, ["entity", "word"]).groupBy("doc_id", "start", "end", "value").agg(action.alias("action"))
-    span = F.struct("start", "end", F.lit("term").alias("kind"), "value", "action")
-    terms = terms.groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("terms"))
-    none = F.array().cast("array<struct<start:int,end:int,kind:string,value:string,action:string>>")
-    return spanned.join(terms, "doc_id", "left").select("doc_id", F.col("spans").alias("base"), F.coalesce("terms", none).alias("terms"))
+    return _judged(texts(docs), **options).select("doc.doc_id", "base", "terms")
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -162,16 +194,12 @@ def sanitise(docs: DataFrame, **options: float) -> DataFrame:
     Generalised words become ``<NAME>`` if capitalised, else ``<WORD>``;
     removed words leave nothing. Null texts stay null.
     """
-    found = find_personal_data(docs, **options)
+    found = _judged(docs, **options)
     base = F.transform("base", lambda s: F.struct(s["start"], s["end"], F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">")).alias("label")))
 
     def labelled(term: Column) -> Column:
         kind = F.when(term["value"].rlike(r"^\p{Lu}"), "<NAME>").otherwise("<WORD>")
         return F.struct(term["start"], term["end"], F.when(term["action"] == "remove", "").otherwise(kind).alias("label"))
 
-    terms = F.transform("terms", labelled)
-    found = found.where((F.size("base") > 0) | (F.size("terms") > 0)).dropDuplicates(["doc_id"])
-    labels = found.select(F.col("doc_id").alias("_id"), F.concat(base, terms).alias("_spans"))
-    joined = docs.join(labels, docs["doc_id"] == labels["_id"], "left")
-    cleaned = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(redact(docs["text"], F.col("_spans")))
-    return joined.select(*(cleaned.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    cleaned = F.when(F.col("doc.text").isNotNull(), redact(F.col("text"), F.concat(base, F.transform("terms", labelled))))
+    return found.select(*(cleaned.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -87,6 +87,21 @@ def test_an_address_that_always_stands_in_one_signature(spark):
         assert [t["value"] for t in row["terms"]] == (["Yours", "Quentin", "Oxblood"] if row["doc_id"] < 6 else [])
 
 
+def test_revealing_words_are_marked_wherever_they_stand(spark):
+    # Made-up letters: the name stands far from the address, or without it.
+    random.seed(12)
+    words = [a + b for a in "ba ko li mu ne po ri su ta vo".split() for b in "dal fen gor hin jup kal".split()]
+    talk = [" ".join(random.choices(words, k=40)) for _ in range(600)]
+    texts = [f"Zebulon {talk[i]} zeb@mail.example {talk[-i - 1]}" for i in range(8)] + [f"{talk[8]} zebulon, Zebulon"] + talk[9:300]
+    rows = [(None if i == 8 else i, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: [(t["start"], t["value"]) for t in r["terms"]] for r in p.find_personal_data(docs).collect()}
+    at = len(talk[8]) + 1
+    assert found.pop(None) == [(at, "zebulon"), (at + 9, "Zebulon")]
+    assert all(terms == ([(0, "Zebulon")] if i < 8 else []) for i, terms in found.items())
+    assert p.sanitise(docs).where("lower(text) like '%zebulon%' or text like '%@%'").count() == 0
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = p.find_personal_data(odd_docs).collect()
     assert sorted(r["doc_id"] for r in found) == sorted(r["doc_id"] for r in odd_docs.collect())
