@@ -3,37 +3,107 @@
 Each template is winnowed: of the hashes of its word n-grams, the smallest
 of every window is kept. A stretch shared with a document keeps the same
 ones there, so an inverted index from hash to template positions picks the
-candidates. Aligning template and document within a band around the shared
-hash then tells how much of the template is there, and where.
+candidates. The longest common subsequence of template and document around
+the shared hash then tells how much of the template is there, and where.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cargopulse.llm.common import texts
 
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+    rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+    persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+    this permission notice shall be included in all copies or substantial portions of the Software."""
+_MIT_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+    THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+    COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission."""
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+    EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+    USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+    LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED
+    OF THE POSSIBILITY OF SUCH DAMAGE."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies."""
+_ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
+    ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+    INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+    ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+    THIS SOFTWARE."""
+
+
+def _gnu_notice(name: str, version: str) -> str:
+    return f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published
+        by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+
+
 #: Notices and short licenses by name.
-TEMPLATES = {
+NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    "Apache-2.0-header": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+        required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+        BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+        governing permissions and limitations under the License.""",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-3.0-header": _gnu_notice("General Public License", "3"),
+    "GPL-2.0-header": _gnu_notice("General Public License", "2"),
+    "AGPL-3.0-header": _gnu_notice("Affero General Public License", "3"),
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-3.0-header": _gnu_notice("Lesser General Public License", "3"),
+    "LGPL-2.1-header": _gnu_notice("Lesser General Public License", "2.1"),
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
+    "MPL-2.0-header": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
+    **{f"CC-{kind}-4.0": f"Licensed under CC {kind} 4.0." for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
+    **{
+        f"CC-{kind}-4.0-notice": f"This work is licensed under a Creative Commons {name} 4.0 International License."
+        for kind, name in {
+            "BY": "Attribution",
+            "BY-SA": "Attribution-ShareAlike",
+            "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial",
+            "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+        }.items()
+    },
     "MIT-notice": "Released under the MIT License.",
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-        persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
-        this permission notice shall be included in all copies or substantial portions of the Software.""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "MIT": _MIT_GRANT,
+    "MIT-text": f"{_MIT_GRANT} {_MIT_WARRANTY}",
+    "BSD-notice": "Released under the BSD License.",
+    "BSD-2-Clause": f"{_BSD_GRANT} {_BSD_WARRANTY}",
+    "BSD-3-Clause": f"{_BSD_GRANT} {_BSD_NAMES} {_BSD_WARRANTY}",
+    "ISC": _ISC_GRANT,
+    "ISC-text": f"{_ISC_GRANT} {_ISC_WARRANTY}",
     "all-rights-reserved": "All rights reserved.",
 }
+#: Whole texts of the longer licenses, from the files beside this module.
+LICENSES = {
+    f"{file.name.removesuffix('.txt')}-text": file.read_text("utf-8")
+    for file in sorted(resources.files("cargopulse.llm").joinpath("licenses").iterdir(), key=lambda f: f.name)
+    if file.name.endswith(".txt")
+}
+TEMPLATES = NOTICES | LICENSES
 #: Bytes that part words; letters are lower-cased. Length and positions stay.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 WORD = re.compile(rb"[^ ]+")
@@ -45,6 +115,7 @@ class LicenseIndex:
     def __init__(self, templates: Mapping[str, str], n: int = 3, window: int = 3):
         self.n, self.window = n, window
         self.words = {name: text.encode().translate(PLAIN).split() for name, text in templates.items()}
+        self.counts = {name: Counter(words) for name, words in self.words.items()}
         self.vocabulary = {word: i for i, word in enumerate(sorted({w for words in self.words.values() for w in words}))}
         self.index: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
@@ -78,15 +149,28 @@ class LicenseIndex:
             at = end
         if not candidates:
             return []
-        spans = [m.span() for m in WORD.finditer(plain)]
-        found: list[tuple[str, float, int, int]] = []
-        for name, offset in sorted(candidates):
+        regions = set()
+        spoken = Counter(words)
+        enough = {name for name in {c[0] for c in candidates} if (spoken & self.counts[name]).total() >= least * len(self.words[name])}
+        for name, offset in candidates:
+            if name in enough:
+                size = len(self.words[name])
+                # Neighbouring places share a region, so a long template is compared a few times only.
+                band = 4 + size // 10
+                low = offset // band * band
+                regions.add((name, max(0, low - band), low + size + 2 * band))
+        spans = [m.span() for m in WORD.finditer(plain)] if regions else []
+        found = set()
+        while regions:
+            name, low, high = regions.pop()
             template = self.words[name]
-            hits = align(template, words, offset, band=4 + len(template) // 10)
-            if len(hits) < least * len(template):
+            hits = align(template, words[low:high], least * len(template))
+            if not hits:
                 continue
-            start, end = _code_points(text, spans[hits[0]][0]), _code_points(text, spans[hits[-1]][1])
-            found.append((name, len(hits) / len(template), start, end))
+            first, last = low + hits[0], low + hits[-1]
+            start, end = _code_points(text, spans[first][0]), _code_points(text, spans[last][1])
+            found.add((name, len(hits), len(template), start, end))
+            regions |= {(name, low, first), (name, last + 1, min(high, len(words)))}  # more copies beside this one
         return _best(found)
 
 
@@ -94,40 +178,54 @@ def _code_points(text: str, n_bytes: int) -> int:
     return n_bytes if text.isascii() else len(text.encode()[:n_bytes].decode())
 
 
-def align(template: list[bytes], words: list[bytes], offset: int, band: int) -> list[int]:
-    """Document positions of the longest common subsequence near a diagonal.
+def align(template: list[bytes], words: list[bytes], least: float) -> list[int]:
+    """Positions in ``words`` of a longest common subsequence with ``template``.
 
-    Template word ``i`` may stand up to ``band`` words from ``offset + i``.
+    It ends as early as it can, and then starts as late as it can. One of
+    fewer than ``least`` words counts as none.
     """
-    width = 2 * band + 1
-    best = [[0] * (width + 1) for _ in range(len(template) + 1)]
-    for i in reversed(range(len(template))):
-        for k in reversed(range(width)):
-            at = offset + i + k - band
-            skip = max(best[i][k + 1], best[i + 1][k - 1] if k else 0)
-            match = 0 <= at < len(words) and words[at] == template[i]
-            best[i][k] = max(skip, best[i + 1][k] + 1) if match else skip
-    hits, i, k = [], 0, 0
-    while i < len(template) and k < width:
-        at = offset + i + k - band
-        if 0 <= at < len(words) and words[at] == template[i] and best[i][k] == best[i + 1][k] + 1:
-            hits.append(at)
-            i += 1
-        elif best[i][k] == best[i][k + 1]:
-            k += 1
+    rows = _common(template, words)
+    most = len(template) - rows[-1].bit_count()
+    if most < least:
+        return []
+    end = next(i for i, row in enumerate(rows) if len(template) - row.bit_count() == most)
+    rows = _common(template[::-1], words[:end][::-1])
+    hits, i, k = [], end, len(template)
+    while i and k:
+        if rows[i] >> (k - 1) & 1:
+            k -= 1
         else:
-            i, k = i + 1, k - 1
-            if k < 0:
-                break
+            i -= 1
+            if rows[i] >> (k - 1) & 1:
+                hits.append(end - 1 - i)
+                k -= 1
     return hits
 
 
-def _best(found: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
-    """Of overlapping finds keep the best covered, then the longest."""
+def _common(template: list[bytes], words: list[bytes]) -> list[int]:
+    """For each number of first words, a bit for each template word.
+
+    The zeros among the lowest ``k`` bits count the longest common subsequence
+    with the first ``k`` template words.
+    """
+    places: dict[bytes, int] = defaultdict(int)
+    for k, word in enumerate(template):
+        places[word] |= 1 << k
+    full = (1 << len(template)) - 1
+    rows = [full]
+    for word in words:
+        row = rows[-1]
+        match = row & places.get(word, 0)
+        rows.append((row + match | row - match) & full if match else row)
+    return rows
+
+
+def _best(found: Iterable[tuple[str, int, int, int, int]]) -> list[tuple[str, float, int, int]]:
+    """Of overlapping finds keep the one with the most words found less words missing."""
     kept: list[tuple[str, float, int, int]] = []
-    for one in sorted(found, key=lambda f: (-f[1], f[2] - f[3], f[0], f[2])):
-        if all(one[3] <= other[2] or other[3] <= one[2] for other in kept):
-            kept.append(one)
+    for name, hits, size, start, end in sorted(found, key=lambda f: (f[2] - 2 * f[1], f[4] - f[3], f[0], f[3])):
+        if all(end <= other[2] or other[3] <= start for other in kept):
+            kept.append((name, hits / size, start, end))
     return sorted(kept, key=lambda f: f[2])
 
 
@@ -137,7 +235,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
     ``coverage`` is the share of the template's words that stand in the text
     in order, at least ``least``; the span goes from the first to the last of
     them, in code points, end exclusive. Case and punctuation do not matter.
-    Where finds overlap, the best covered one counts. Null and empty texts
+    Where finds overlap, the one with the most words found less
+    words missing counts, so a whole license hides the notices in it. Null and empty texts
     have none. Repeated rows repeat their finds. A text shares at least three
     words in a row with each template found in it.
     """
