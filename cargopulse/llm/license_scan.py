@@ -1,9 +1,9 @@
 """Find license texts and notices in documents, also altered ones.
 
-Each template is winnowed: of the hashes of its word n-grams, the smallest
-of every window is kept. A stretch shared with a document keeps the same
-ones there, so an inverted index from hash to template positions picks the
-candidates. The longest common subsequence of template and document around
+An inverted index from the hashes of word n-grams to template positions picks
+the candidates. Short templates are indexed whole, so one n-gram shared with a
+document is enough. Long ones are winnowed: of their hashes, the smallest of
+every window is kept. The longest common subsequence of template and document around
 the shared hash then tells how much of the template is there, and where.
 """
 
@@ -107,10 +107,12 @@ TEMPLATES = NOTICES | LICENSES
 #: Bytes that part words; letters are lower-cased. Length and positions stay.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 WORD = re.compile(rb"[^ ]+")
+#: Templates of up to so many words have all their n-grams indexed.
+SHORT = 200
 
 
 class LicenseIndex:
-    """Templates by winnowed hashes of ``n`` words, the smallest of each ``window``."""
+    """Templates by hashes of ``n`` words; of long ones the smallest of each ``window``."""
 
     def __init__(self, templates: Mapping[str, str], n: int = 3, window: int = 3):
         self.n, self.window = n, window
@@ -119,13 +121,17 @@ class LicenseIndex:
         self.vocabulary = {word: i for i, word in enumerate(sorted({w for words in self.words.values() for w in words}))}
         self.index: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
-            for at, value in self.winnow([self.vocabulary[w] for w in words]):
+            grams = self.grams([self.vocabulary[w] for w in words])
+            for at, value in enumerate(grams) if len(words) <= SHORT else self.winnow(grams):
                 self.index[value].append((name, at))
 
-    def winnow(self, numbers: list[int]) -> list[tuple[int, int]]:
-        """Positions and hashes kept of a run of word numbers; a short run keeps all."""
+    def grams(self, numbers: list[int]) -> list[int]:
+        """Hashes of all n-grams of a run of word numbers; a short run has one."""
         n = min(self.n, len(numbers))
-        grams = [hash(tuple(numbers[i : i + n])) for i in range(len(numbers) - n + 1)]
+        return [hash(tuple(numbers[i : i + n])) for i in range(len(numbers) - n + 1)]
+
+    def winnow(self, grams: list[int]) -> list[tuple[int, int]]:
+        """Positions and values of the hashes kept."""
         starts = range(max(1, len(grams) - self.window + 1))
         return sorted({min((grams[i], i) for i in range(s, min(s + self.window, len(grams))))[::-1] for s in starts if grams})
 
@@ -144,7 +150,7 @@ class LicenseIndex:
             while end < len(numbers) and numbers[end] is not None:
                 end += 1
             if end - at >= self.n:  # only words of templates make up their n-grams
-                for place, value in self.winnow(numbers[at:end]):
+                for place, value in enumerate(self.grams(numbers[at:end])):
                     candidates.update((name, at + place - offset) for name, offset in self.index.get(value, ()))
             at = end
         if not candidates:
