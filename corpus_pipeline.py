@@ -3,6 +3,7 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it
 keeps, with the columns of ``documents``; the last one returns their tokens.
 ``run`` writes every stage's result as Parquet and reads it for the next one.
+Every row counts as a document of its own, also with a null or repeated id.
 """
 
 from __future__ import annotations
@@ -17,6 +18,11 @@ from cargopulse.llm.common import table, word_count, written
 from cargopulse.llm.jobs import SOURCE_WEIGHTS
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, written so that every row keeps its number."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality policy rejects."""
     ledger = quality_ledger.quality_ledger(docs, carry=tuple(c for c in docs.columns if c != "doc_id"))
@@ -24,10 +30,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents linked by 80 % of their 5-word shingles keep the one with the smallest id."""
-    groups = jaccard_join.similar_documents(docs, words=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Of documents linked by 80 % of their 5-word shingles keep the one with the smallest id.
+
+    Null ids come last; of rows with the smallest id one stays.
+    """
+    numbered = _numbered(docs)
+    groups = jaccard_join.similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,10 +50,11 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents so that the sources meet their weights: left out, once or twice."""
-    sizes = docs.select("doc_id", F.array("source").alias("sources"), word_count(F.coalesce("text", F.lit(""))).alias("size"))
+    numbered = _numbered(docs)
+    sizes = numbered.select(F.col("_row").alias("doc_id"), F.array("source").alias("sources"), word_count(F.coalesce("text", F.lit(""))).alias("size"))
     mixed = mixture.mix_sources(sizes, SOURCE_WEIGHTS, share=1.5, max_repeats=2)
-    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
+    repeated = numbered.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(docs.columns)
 
 

@@ -36,3 +36,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_docs, tokenizer_
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert tokens.count() == kept[3].count()
     assert tokens.where("n_tokens = size(ids) and n_tokens > 100").count() == tokens.count()
+
+
+def test_null_and_repeated_ids(spark, tmp_path):
+    random.seed(4)
+    words = [a + b for a in "ba ko li mu ne po ri su ta vo".split() for b in "dal fen gor hin jup kal".split()]
+    one, two, three = (" ".join(random.choices(words, k=60)) for _ in range(3))
+    rows = [(None, one), (None, two), (7, two), (5, three), (5, three), (5, one + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path))
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(5, one + " end"), (7, two), (5, three)])
+    no_ids = docs.withColumn("doc_id", docs["doc_id"] * None)
+    assert corpus_pipeline.keep_one_of_near_copies(spark, no_ids, str(tmp_path)).count() == 3
+    assert corpus_pipeline.mix_sources(spark, no_ids, str(tmp_path)).count() > 0
