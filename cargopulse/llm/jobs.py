@@ -1,7 +1,7 @@
 """Corpus jobs over a data folder: each applies one operator to a whole table.
 
-Every job takes ``(spark, data_dir)`` and reads ``documents.parquet`` or
-``pages.parquet`` below ``data_dir``. Jobs that tokenize find the vocabulary
+Every job takes ``(spark, data_dir)`` and reads ``documents.parquet``,
+``pages.parquet`` or ``embeddings.parquet`` below ``data_dir``. Jobs that tokenize find the vocabulary
 files in the folder ``tokenizer_dir``, by default the one named by the
 environment variable ``TOKENIZER_DIR``.
 """
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargopulse.llm import byte_bpe, credential_grammar, jaccard_join, license_scan, mixture, personal_data, quality_ledger, token_counts, url_filter
+from cargopulse.llm import byte_bpe, credential_grammar, embedding_whitening, jaccard_join, license_scan, mixture, personal_data, quality_ledger, token_counts, url_filter
 from cargopulse.llm.common import table, texts, word_count
 
 #: Allow and block rules for page urls: action, then host and path prefix.
@@ -104,3 +104,23 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", F.col("source_sizes")[name].cast("long").alias("source_size"), F.col("targets")[name].alias("target"), "taken"
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 strongest components, each scaled to variance 1.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    vectors = table(spark, data_dir, "embeddings")
+    model = embedding_whitening.fit_whitening(vectors)
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    rows = embedding_whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get(shares, F.col("at")).cast("double").alias("explained"),
+        F.lit(embedding_whitening.identity_error(vectors, model)).alias("identity_error"),
+    )
