@@ -1,7 +1,7 @@
 """Corpus jobs over a data folder: each applies one operator to a whole table.
 
-Every job takes ``(spark, data_dir)`` and reads ``documents.parquet``,
-``pages.parquet`` or ``embeddings.parquet`` below ``data_dir``. Jobs that tokenize find the vocabulary
+Every job takes ``(spark, data_dir)`` and reads ``documents.parquet`` or
+another corpus table below ``data_dir``. Jobs that tokenize find the vocabulary
 files in the folder ``tokenizer_dir``, by default the one named by the
 environment variable ``TOKENIZER_DIR``.
 """
@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargopulse.llm import byte_bpe, credential_grammar, embedding_whitening, jaccard_join, license_scan, mixture, personal_data, quality_ledger, token_counts, url_filter
+from cargopulse.llm import byte_bpe, credential_grammar, embedding_whitening, jaccard_join, license_scan, mixture, personal_data, quality_ledger, token_counts, toxicity, url_filter
 from cargopulse.llm.common import table, texts, word_count
 
 #: Allow and block rules for page urls: action, then host and path prefix.
@@ -124,3 +124,12 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(shares, F.col("at")).cast("double").alias("explained"),
         F.lit(embedding_whitening.identity_error(vectors, model)).alias("identity_error"),
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels is held out from learning, to measure it."""
+    docs = table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels").where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
