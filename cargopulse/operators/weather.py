@@ -12,6 +12,9 @@ whole number in [0, 100], ``wind_kph`` at least 0, ``city`` and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,82 +36,61 @@ def _object_or_absent(x: Column) -> Column:
     return J.is_absent(x) | J.is_object(x)
 
 
+#: Values read from a payload: column, JSON path, reader, and what counts if the key is absent.
+_DAY = "$.forecast.forecastday[0].day"
+READINGS = (
+    ("_city", "$.location.name", J.as_text, "Unknown"),
+    ("region", "$.location.region", J.as_text, None),
+    ("temp_c", "$.current.temp_c", J.as_double, 0.0),
+    ("condition", "$.current.condition.text", J.as_text, "Unknown"),
+    ("humidity_pct", "$.current.humidity", J.as_double, 0.0),
+    ("wind_kph", "$.current.wind_kph", J.as_double, 0.0),
+    ("pm2_5", "$.current.air_quality.pm2_5", J.as_double, None),
+    ("tomorrow_max_c", f"{_DAY}.maxtemp_c", J.as_double, None),
+    ("tomorrow_min_c", f"{_DAY}.mintemp_c", J.as_double, None),
+    ("tomorrow_outlook", f"{_DAY}.condition.text", J.as_text, None),
+)
+
+#: Parts of a payload that must be objects where they are present.
+OBJECTS = ("$.location", "$.current", "$.current.condition", "$.forecast", "$.forecast.forecastday[0]", _DAY, f"{_DAY}.condition")
+
+
 def assess_payloads(payloads: DataFrame) -> DataFrame:
     """Add the ten weather columns, ``failed`` and ``valid`` to each payload.
 
     ``failed`` is null when valid, ``payload`` when the body is unusable, or
     the failing checks joined with ';'. A column whose check fails is null.
-    """
-    v = F.col("_v")
-    loc = J.field(v, "$.location")
-    cur = J.field(v, "$.current")
-    fc = J.field(v, "$.forecast")
-    first = J.field(v, "$.forecast.forecastday[0]")
-    day = J.field(v, "$.forecast.forecastday[0].day")
-    cond = J.field(v, "$.current.condition")
-    day_cond = J.field(v, "$.forecast.forecastday[0].day.condition")
-    payload_ok = (
-        v.isNotNull()
-        & _object_or_absent(loc)
-        & _object_or_absent(cur)
-        & _object_or_absent(fc)
-        & _object_or_absent(first)
-        & _object_or_absent(day)
-        & _object_or_absent(cond)
-        & _object_or_absent(day_cond)
-    )
-
-    def with_default(path: str, reader, default) -> Column:
-        x = J.field(v, path)
-        return F.when(J.is_absent(x), F.lit(default)).otherwise(reader(x))
-
-    city = with_default("$.location.name", J.as_text, "Unknown")
-    temp = with_default("$.current.temp_c", J.as_double, 0.0)
-    condition = with_default("$.current.condition.text", J.as_text, "Unknown")
-    humidity = with_default("$.current.humidity", J.as_double, 0.0)
-    wind = with_default("$.current.wind_kph", J.as_double, 0.0)
 
+    Every value is read once, in a projection of its own, and only then
+    checked: Spark keeps projections apart whose results are used repeatedly.
+    """
+    body = F.col("_body")
+    usable = reduce(lambda a, b: a & b, (_object_or_absent(J.field(body, path)) for path in OBJECTS), body.isNotNull())
+    fields = [J.field(body, path).alias(name) for name, path, _, _ in READINGS]
+    parsed = payloads.select(F.struct(*payloads.columns).alias("_payload"), J.parse_object(F.col("body")).alias("_body"))
+    found = parsed.select("_payload", usable.alias("_usable"), *fields)
+
+    def value(name: str, read: Callable[[Column], Column], default: object) -> Column:
+        x = read(F.col(name))
+        return x if default is None else F.when(J.is_absent(F.col(name)), F.lit(default)).otherwise(x)
+
+    read = found.select("_payload", "_usable", *(value(name, read, default).alias(name) for name, _, read, default in READINGS))
+    temp, humidity, wind = F.col("temp_c"), F.col("humidity_pct"), F.col("wind_kph")
     checks = {
-        "temp_c": temp.isNotNull() & (temp >= TEMP_MIN) & (temp <= TEMP_MAX),
-        "humidity_pct": humidity.isNotNull()
-        & (humidity == F.floor(humidity))
-        & (humidity >= HUMIDITY_MIN)
-        & (humidity <= HUMIDITY_MAX),
-        "wind_kph": wind.isNotNull() & (wind >= 0),
-        "city": city.isNotNull(),
-        "condition": condition.isNotNull(),
+        "temp_c": temp.between(TEMP_MIN, TEMP_MAX),
+        "humidity_pct": (humidity == F.floor(humidity)) & humidity.between(HUMIDITY_MIN, HUMIDITY_MAX),
+        "wind_kph": wind >= 0,
+        "city": F.col("_city").isNotNull(),
+        "condition": F.col("condition").isNotNull(),
     }
-    failed_list = F.concat_ws(
-        ";", *[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in checks.items()]
-    )
-    failed = F.when(~F.col("_payload_ok"), F.lit("payload")).when(failed_list != "", failed_list)
-
-    def kept(col: Column, check: str | None) -> Column:
-        keep = F.col("_payload_ok")
-        if check is not None:
-            keep = keep & F.coalesce(checks[check], F.lit(False))
-        return F.when(keep, col)
-
-    day_path = "$.forecast.forecastday[0].day"
-    return (
-        payloads.withColumn("_v", J.parse_object(F.col("body")))
-        .withColumn("_payload_ok", payload_ok)
-        .select(
-            *[c for c in payloads.columns],
-            failed.alias("failed"),
-            kept(city, "city").alias("city_value"),
-            kept(J.as_text(J.field(v, "$.location.region")), None).alias("region"),
-            kept(temp, "temp_c").alias("temp_c"),
-            kept(condition, "condition").alias("condition"),
-            kept(humidity.cast("long"), "humidity_pct").alias("humidity_pct"),
-            kept(wind, "wind_kph").alias("wind_kph"),
-            kept(J.as_double(J.field(v, "$.current.air_quality.pm2_5")), None).alias("pm2_5"),
-            kept(J.as_double(J.field(v, f"{day_path}.maxtemp_c")), None).alias("tomorrow_max_c"),
-            kept(J.as_double(J.field(v, f"{day_path}.mintemp_c")), None).alias("tomorrow_min_c"),
-            kept(J.as_text(J.field(v, f"{day_path}.condition.text")), None).alias("tomorrow_outlook"),
-        )
-        .withColumn("valid", F.col("failed").isNull())
-    )
+    failed = F.concat_ws(";", *(F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for name, ok in checks.items()))
+    kept = {name: F.when(F.col("_usable") & checks.get(name.removeprefix("_"), F.lit(True)), F.col(name)) for name, _, _, _ in READINGS}
+    kept["humidity_pct"] = kept["humidity_pct"].cast("long")
+    return read.select(
+        "_payload.*",
+        F.when(~F.col("_usable"), F.lit("payload")).otherwise(F.nullif(failed, F.lit(""))).alias("failed"),
+        *(column.alias("city_value" if name == "_city" else name) for name, column in kept.items()),
+    ).withColumn("valid", F.col("failed").isNull())
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
