@@ -6,12 +6,12 @@ today.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cargopulse.operators import quality, reports
 from cargopulse.session import new_work_dir, session_time_zone
-from cargopulse.sources.csv import read_text_csv, write_csv
+from cargopulse.sources.csv import read_mixed_csv, read_text_csv, write_csv
 from cargopulse.sources.tables import read_table
 
 
@@ -20,6 +20,7 @@ class ReportInputError(ValueError):
 
 
 LANDING_COLUMNS = ("src_file", "line_no", "landed_at")
+SUMMARY_COLUMNS = ("total_count", "clean_count", "rejected_count")
 
 
 def _assessed(
@@ -49,53 +50,58 @@ def run_cleaning(assessed: DataFrame, out_dir: str) -> dict[str, str]:
     files. All tables are overwritten on a rerun. Returns the table paths.
     """
     paths = {name: f"{out_dir}/{name}" for name in ("judged", "clean", "rejected", "summary")}
-    outcome = F.when(F.col("rejection_reasons") == "", F.lit("clean")).otherwise(F.lit("rejected"))
-    (
-        assessed.withColumn("outcome", outcome)
-        .write.mode("overwrite")
-        .partitionBy("outcome")
-        .parquet(paths["judged"])
-    )
-    spark = assessed.sparkSession
-    # Read under the known schema, so a run over no rows still has columns.
-    judged_schema = assessed.schema.add("outcome", "string")
-    judged = spark.read.schema(judged_schema).parquet(paths["judged"])
-    clean_text = judged.where(F.col("outcome") == "clean").drop("outcome", "rejection_reasons")
+    clean_text, rejected = _write_judged(assessed, paths)
     quality.type_clean(clean_text).write.mode("overwrite").parquet(paths["clean"])
-    rejected = judged.where(F.col("outcome") == "rejected").drop("outcome")
     rejected.write.mode("overwrite").parquet(paths["rejected"])
-    counts = judged.groupBy().agg(
+    return paths
+
+
+def _write_judged(assessed: DataFrame, paths: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Write the judged rows and their counts; return the clean and the rejected ones as stored text.
+
+    The rows are counted while they are written, so the table is not read again for it.
+    """
+    spark = assessed.sparkSession
+    counts = Observation("cleaning run")
+    outcome = F.when(F.col("rejection_reasons") == "", F.lit("clean")).otherwise(F.lit("rejected"))
+    observed = assessed.withColumn("outcome", outcome).observe(
+        counts,
         F.count(F.lit(1)).alias("total_count"),
         F.count_if(F.col("outcome") == "clean").alias("clean_count"),
         F.count_if(F.col("outcome") == "rejected").alias("rejected_count"),
     )
-    counts.coalesce(1).write.mode("overwrite").parquet(paths["summary"])
-    return paths
+    observed.write.mode("overwrite").partitionBy("outcome").parquet(paths["judged"])
+    summary = spark.createDataFrame([tuple(counts.get[name] for name in SUMMARY_COLUMNS)], ", ".join(f"{name} long" for name in SUMMARY_COLUMNS))
+    summary.coalesce(1).write.mode("overwrite").parquet(paths["summary"])
+    # Read under the known schema, so a run over no rows still has columns.
+    judged = spark.read.schema(observed.schema).parquet(paths["judged"])
+    clean = judged.where(F.col("outcome") == "clean").drop("outcome", "rejection_reasons")
+    return clean, judged.where(F.col("outcome") == "rejected").drop("outcome")
 
 
 def read_landed_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Landed shipment CSV files as text rows with the file they came from.
+    """Landed shipment CSV files as text rows, whatever the order of their columns.
 
-    Every field is read as text and matched by its header name, so column
-    order does not matter, leading zeros and odd values reach the rules as
-    they were landed, and further columns come along. ``src_file`` is the
-    file name from Spark's file metadata. CSV carries no line numbers, so
-    ``line_no`` is null.
+    The nine shipment fields come first, matched by the files' headers;
+    further columns come along. Leading zeros, odd values and line breaks
+    reach the rules as they were landed.
     """
-    rows = read_text_csv(spark, csv_dir, list(quality.SHIPMENT_CSV_FIELDS))
-    own = ("src_file", "line_no")
-    return rows.select(
-        *(f"`{c}`" for c in rows.columns if c not in own),
-        F.col("_metadata.file_name").alias("src_file"),
-        F.lit(None).cast("long").alias("line_no"),
-    )
+    return read_mixed_csv(spark, csv_dir, list(quality.SHIPMENT_CSV_FIELDS))
 
 
-def clean_landed_csv(
-    spark: SparkSession, csv_dir: str, out_dir: str, as_of: str | None = None
-) -> dict[str, str]:
-    """The cleaning job over a folder of landed CSV files; returns table paths."""
-    return run_cleaning(quality.assess_shipments(read_landed_csv(spark, csv_dir), as_of), out_dir)
+def clean_landed_csv(spark: SparkSession, csv_dir: str, out_dir: str, as_of: str | None = None) -> dict[str, str]:
+    """The cleaning job from CSV to CSV; returns the paths of its outputs.
+
+    ``clean`` and ``rejected`` are headed CSV folders of text, the latter
+    with ``rejection_reasons``. ``judged`` (all rows) and ``summary`` (their
+    counts) are Parquet tables. A rerun overwrites them all.
+    """
+    landed = quality.assess_shipments(read_landed_csv(spark, csv_dir), as_of)
+    paths = {name: f"{out_dir}/{name}" for name in ("judged", "clean", "rejected", "summary")}
+    clean, rejected = _write_judged(landed, paths)
+    write_csv(clean, paths["clean"])
+    write_csv(rejected, paths["rejected"])
+    return paths
 
 
 def clean_shipment_files(

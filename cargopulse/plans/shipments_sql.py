@@ -67,6 +67,9 @@ CLEAN_SHIPMENT_FILES_SQL = _with(
     "SELECT " + ", ".join(_FIELDS) + ", src_file, line_no, rejection_reasons FROM judged"
 )
 
+# CSV files hold text only.
+CLEAN_LANDED_CSV_SQL = f"SELECT * REPLACE (line_no::VARCHAR AS line_no) FROM ({CLEAN_SHIPMENT_FILES_SQL})"
+
 CLEAN_ROWS_SQL = _with(
     "SELECT shipment_id, carrier, status, carrier_email, origin, destination, est_delivery, "
     "delay_days, cost_usd, src_file, line_no FROM clean"

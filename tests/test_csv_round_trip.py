@@ -5,8 +5,11 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from cargopulse.sources.csv import read_text_csv, write_csv
+from cargopulse.operators import quality
+from cargopulse.plans import shipments
+from cargopulse.sources.csv import read_mixed_csv, read_text_csv, write_csv
 from cargopulse.sources.tables import SHIPMENT_CSV_FIELDS, read_table
 from tests.compare import rows_of_spark
 from tests.conftest import data_dirs
@@ -39,19 +42,28 @@ def test_awkward_values_round_trip(spark):
 
 @pytest.mark.parametrize("data_dir", data_dirs("odd"))
 def test_cleaning_landed_csv_matches_the_table_job(spark, data_dir):
-    from cargopulse.operators import quality
-    from cargopulse.plans import shipments
-
-    raw = read_table(spark, data_dir, "raw_shipments").select(*SHIPMENT_CSV_FIELDS)
+    """Files with reversed columns and line breaks in values give the rows of the table."""
+    raw = read_table(spark, data_dir, "raw_shipments").select(*SHIPMENT_CSV_FIELDS, F.col("line_no").cast("string").alias("line_no"))
+    raw = raw.withColumn("status", F.when(F.col("line_no").endswith("7"), F.concat("status", F.lit('\r\n"late", \n'), "status")).otherwise(F.col("status")))
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    write_csv(raw, f"{base}/landing")
-    paths = shipments.clean_landed_csv(spark, f"{base}/landing", f"{base}/out", "2026-01-01")
-    columns = [*SHIPMENT_CSV_FIELDS]
-    got = spark.read.parquet(paths["rejected"]).select(*columns, "rejection_reasons")
-    want = quality.rejected_rows(quality.assess_shipments(raw, "2026-01-01"))
-    assert rows_of_spark(got, got.columns) == rows_of_spark(want, got.columns)
-    summary = spark.read.parquet(paths["summary"]).first()
-    assert summary["total_count"] == raw.count()
-    assert set(r["src_file"] for r in spark.read.parquet(paths["clean"]).select("src_file").distinct().collect()) <= {
-        f for f in __import__("os").listdir(f"{base}/landing") if f.endswith(".csv")
-    }
+    write_csv(raw.where("line_no % 2 = 0").repartition(3), f"{base}/landing/a")
+    write_csv(raw.where("line_no % 2 = 1").select(*reversed(raw.columns)), f"{base}/landing/b")
+    for _ in range(2):  # a rerun overwrites
+        paths = shipments.clean_landed_csv(spark, f"{base}/landing/*", f"{base}/out", "2026-01-01")
+    want = quality.assess_shipments(raw, "2026-01-01")
+    rejected = read_text_csv(spark, paths["rejected"], want.columns, multi_line=True)
+    assert rows_of_spark(rejected, want.columns) == rows_of_spark(want.where("rejection_reasons != ''"), want.columns)
+    clean = read_text_csv(spark, paths["clean"], multi_line=True)
+    assert clean.columns == raw.columns
+    assert rows_of_spark(clean, raw.columns) == rows_of_spark(want.where("rejection_reasons = ''"), raw.columns)
+    assert tuple(spark.read.parquet(paths["summary"]).first()) == (raw.count(), clean.count(), rejected.count())
+
+
+def test_files_with_different_headers(spark, tmp_path):
+    # Made-up files: other names, order and case, a repeated name, a header only, and nothing at all.
+    files = {"a": "id,Note\r\n1,x\r\n", "b": '\ufeff"more, or less",ID\n7,2\n,3\n', "c": "id,id\n4,5\n", "d": "note,id\n", "e": ""}
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+    rows = read_mixed_csv(spark, str(tmp_path), ["id", "status"])
+    assert rows.columns == ["id", "status", "Note", "more, or less"]
+    assert sorted(tuple(r) for r in rows.na.fill("-").collect()) == [("1", "-", "x", "-"), ("2", "-", "-", "7"), ("3", "-", "-", "-"), ("4", "-", "-", "-")]
