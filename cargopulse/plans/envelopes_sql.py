@@ -28,7 +28,7 @@ flat AS (
     TRY_CAST(s ->> '$.route.distance_km' AS BIGINT) AS distance_km,
     s ->> '$.route.estimated_delivery' AS estimated_delivery,
     TRY_CAST(s ->> '$.charges.base' AS DOUBLE) AS base_charge,
-    CASE WHEN json_type(s, '$.charges') = 'OBJECT' AND json_type(s, '$.charges.fuel_surcharge') IS NULL
+    CASE WHEN json_type(s, '$.charges.fuel_surcharge') IS NULL
          THEN 0.0 ELSE TRY_CAST(s ->> '$.charges.fuel_surcharge' AS DOUBLE) END AS fuel_surcharge,
     TRY_CAST(s ->> '$.charges.gst' AS DOUBLE) AS gst_charge,
     TRY_CAST(s ->> '$.charges.total' AS DOUBLE) AS total_charge,
@@ -90,17 +90,36 @@ SELECT envelope_id, position, shipment_id, status_code, carrier_code, origin_cit
        total_charge, fuel_surcharge, delay_days
 FROM flat""")
 
-SHIPMENT_EVENT_ROWS_SQL = _with("""
+_EVENTS = """
 , ev AS (
   SELECT envelope_id, position, s, s ->> '$.id' AS shipment_id,
          unnest(range(json_array_length(s, '$.events')::BIGINT))::INT AS event_index
   FROM el WHERE json_type(s, '$.events') = 'ARRAY'
 )
-SELECT envelope_id, position, event_index, shipment_id,
-       json_extract(s, '$.events[' || event_index || ']') ->> '$.ts' AS ts,
-       json_extract(s, '$.events[' || event_index || ']') ->> '$.location' AS location,
-       json_extract(s, '$.events[' || event_index || ']') ->> '$.type' AS event_type
-FROM ev""")
+, events AS (
+  SELECT envelope_id, position, event_index, shipment_id,
+         json_extract(s, '$.events[' || event_index || ']') ->> '$.ts' AS ts,
+         json_extract(s, '$.events[' || event_index || ']') ->> '$.location' AS location,
+         json_extract(s, '$.events[' || event_index || ']') ->> '$.type' AS event_type
+  FROM ev
+)"""
+
+SHIPMENT_EVENT_ROWS_SQL = _with(_EVENTS + "SELECT * FROM events")
+
+TRACKING_ORDER_ERRORS_SQL = _with(_EVENTS + r"""
+, timed AS (
+  SELECT *, CASE WHEN regexp_full_match(ts, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z') THEN TRY_CAST(ts AS TIMESTAMP) END AS event_time FROM events
+),
+paired AS (
+  SELECT *, lag(event_type) OVER w AS previous_type, lag(event_time) OVER w AS previous_time
+  FROM timed WINDOW w AS (PARTITION BY envelope_id, position ORDER BY event_index)
+)
+SELECT envelope_id, position, shipment_id, event_index, event_type, ts, previous_type,
+       CASE WHEN upper(previous_type) = 'DELIVERED' THEN 'after_delivered'
+            WHEN upper(event_type) = 'PICKUP' AND event_index > 0 THEN 'late_pickup'
+            WHEN event_time < previous_time THEN 'back_in_time' END AS reason
+FROM paired WHERE reason IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY envelope_id, position ORDER BY event_index) = 1""")
 
 CHARGE_DISCREPANCIES_SQL = _with("""
 SELECT * FROM (

@@ -97,8 +97,7 @@ def flatten_py(rows):
             values = []
             for name, path, conv in FLAT:
                 v = _get(ship, path)
-                parent = _get(ship, path.rsplit(".", 1)[0]) if "." in path else ship
-                if v is ABSENT and name in DEFAULTS and isinstance(parent, dict):
+                if v is ABSENT and name in DEFAULTS:
                     values.append(DEFAULTS[name])
                 else:
                     values.append(conv(v))
