@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from cargopulse.functions import json as J
 from cargopulse.functions.dates import parse_ymd, utc_date
@@ -135,57 +136,40 @@ def latest_valid_by_city(validated: DataFrame) -> DataFrame:
     )
 
 
-def latest_payload_asof(requests: DataFrame, payloads: DataFrame, bucket: str = "hour") -> DataFrame:
+def latest_payload_asof(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """For each request, the payload of its city fetched at or before it.
 
-    An as-of join without pairing rows. Payloads and requests are unioned
-    and, per (city, time bucket), ordered by time with payloads first on
-    ties; a running maximum of (fetched_at, payload_id) over that order
-    gives each request the latest payload inside its bucket. The latest
-    payload of earlier buckets comes from a running maximum over the small
-    table of per-bucket maxima. The better of the two is the pick. Work is
-    linear in the rows, however many payloads a city gets in one bucket.
-    Returns ``request_id, payload_id`` (null when no payload qualifies).
+    An as-of join without pairing rows. Payloads and requests of a city and
+    minute are ordered by time, payloads first on ties, and a running maximum
+    of (fetched_at, payload_id) gives each request the latest payload of its
+    minute. Running maxima over the city's minutes of an hour, and over its
+    hours, add the latest payload before that minute. Work is linear in the
+    rows, and a busy hour of one city spreads over as many tasks as it has
+    minutes. Returns ``request_id, payload_id`` (null when no payload
+    qualifies).
     """
     key_type = "struct<fetched_at:timestamp,payload_id:bigint>"
+    minute = lambda time: F.floor(F.unix_seconds(time) / 60).alias("minute")
     p = payloads.where(F.col("city").isNotNull()).select(
-        "city",
-        F.date_trunc(bucket, "fetched_at").alias("bucket"),
-        F.col("fetched_at").alias("ts"),
-        F.lit(0).alias("kind"),
-        F.struct("fetched_at", "payload_id").alias("key"),
-        F.lit(None).cast("bigint").alias("request_id"),
-    )
-    r = requests.select(
-        "city",
-        F.date_trunc(bucket, "requested_at").alias("bucket"),
-        F.col("requested_at").alias("ts"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast(key_type).alias("key"),
-        "request_id",
-    )
-    so_far = Window.partitionBy("city", "bucket").orderBy("ts", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    within = (
-        p.unionByName(r)
-        .withColumn("same", F.max("key").over(so_far))
-        .where(F.col("kind") == 1)
-        .select("request_id", "city", "bucket", "same")
+        "city", minute("fetched_at"), F.col("fetched_at").alias("ts"), F.struct("fetched_at", "payload_id").alias("key"), F.lit(None).cast("bigint").alias("request_id")
     )
+    r = requests.select("city", minute("requested_at"), F.col("requested_at").alias("ts"), F.lit(None).cast(key_type).alias("key"), "request_id")
+    both = p.unionByName(r)
 
-    per_bucket = p.groupBy("city", "bucket").agg(F.max("key").alias("best"))
-    request_buckets = r.where(F.col("city").isNotNull()).select("city", "bucket").distinct()
-    all_buckets = per_bucket.unionByName(
-        request_buckets.withColumn("best", F.lit(None).cast(key_type))
-    ).groupBy("city", "bucket").agg(F.max("best").alias("best"))
-    earlier = Window.partitionBy("city").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    prior = all_buckets.select("city", "bucket", F.max("best").over(earlier).alias("prior"))
+    def before(*group: str) -> WindowSpec:
+        return Window.partitionBy("city", *group).rowsBetween(Window.unboundedPreceding, -1)
 
-    chosen = within.join(prior, ["city", "bucket"], "left").select(
-        "request_id", F.greatest("same", "prior").alias("pick")
-    )
-    return chosen.select("request_id", F.col("pick.payload_id").alias("payload_id"))
+    # Payloads have no request_id, and nulls come first.
+    so_far = Window.partitionBy("city", "minute").orderBy("ts", "request_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = both.withColumn("same", F.max("key").over(so_far)).where(F.col("request_id").isNotNull()).select("request_id", "city", "minute", "same")
+
+    minutes = both.groupBy("city", "minute").agg(F.max("key").alias("latest")).withColumn("hour", F.floor(F.col("minute") / 60))
+    hours = minutes.groupBy("city", "hour").agg(F.max("latest").alias("latest"))
+    hours = hours.select("city", "hour", F.max("latest").over(before().orderBy("hour")).alias("earlier_hours"))
+    earlier = minutes.withColumn("earlier_minutes", F.max("latest").over(before("hour").orderBy("minute"))).join(hours, ["city", "hour"])
+    earlier = earlier.select("city", "minute", F.greatest("earlier_minutes", "earlier_hours").alias("earlier"))
+    chosen = within.join(earlier, ["city", "minute"], "left")
+    return chosen.select("request_id", F.greatest("same", "earlier")["payload_id"].alias("payload_id"))
 
 
 def dashboard_panel(requests: DataFrame, payloads: DataFrame) -> DataFrame:

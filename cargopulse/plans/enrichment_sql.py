@@ -18,7 +18,7 @@ decoded AS (
          CASE WHEN outcome = 'success' THEN body END AS payload
   FROM (
     SELECT *,
-      CASE WHEN json_type(obj, '$.error') = 'VARCHAR' THEN obj ->> '$.error' END AS err,
+      nullif(obj ->> '$.error', 'null') AS err,
       CASE WHEN reads_body AND obj IS NULL THEN 'bad_body'
            WHEN status = 200 THEN 'success'
            WHEN status = 429 THEN 'rate_limited'
@@ -31,7 +31,7 @@ tries AS (
   SELECT *, row_number() OVER (PARTITION BY shipment_id ORDER BY attempt) AS rn,
          coalesce(count_if(NOT retriable) OVER (PARTITION BY shipment_id ORDER BY attempt
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS finals_before,
-         CASE outcome WHEN 'rate_limited' THEN retry_after
+         CASE outcome WHEN 'rate_limited' THEN greatest(retry_after, 0)
                       WHEN 'server_error' THEN CAST(pow(2, attempt) AS BIGINT) ELSE 0 END AS wait
   FROM decoded WHERE attempt BETWEEN 1 AND 4
   QUALIFY row_number() OVER (PARTITION BY shipment_id, attempt ORDER BY response_id) = 1
@@ -67,3 +67,10 @@ FROM replayed GROUP BY last.outcome""")
 FETCH_KEYS_PENDING_SQL = """
 SELECT shipment_id FROM registry
 WHERE shipment_id NOT IN (SELECT shipment_id FROM api_responses WHERE shipment_id IS NOT NULL)"""
+
+# A retry is called for by each attempt in use that was retriable, but for the last one allowed.
+FETCH_RETRIES_SQL = _with("""
+SELECT u.shipment_id, (u.attempt + 1)::INT AS attempt, r.received_at + to_seconds(u.wait) AS due_at, n.attempt IS NOT NULL AS retried
+FROM used u JOIN api_responses r USING (response_id)
+LEFT JOIN tries n ON n.shipment_id = u.shipment_id AND n.attempt = u.attempt + 1
+WHERE u.retriable AND u.attempt < 4""")

@@ -74,7 +74,8 @@ def apply_create_batch(
     are further registry rows, read where they are and never copied. The
     batch gets a partition of its own and no existing file is touched.
     Outcomes are written first, so the append never feeds back into the
-    decision it came from. Rerunning the same batch creates nothing, because
+    decision it came from. ``created_at`` is ISO text, by default the time now
+    in UTC. Rerunning the same batch creates nothing, because
     its ids are then in the registry. Returns the outcomes.
     """
     registry = read_registry(spark, registry_path).select(*R.REGISTRY_COLUMNS)
@@ -83,7 +84,7 @@ def apply_create_batch(
     decided = R.decide_batch(requests, registry)
     decided.write.mode("overwrite").parquet(outcomes_path)
     written = spark.read.schema(decided.schema).parquet(outcomes_path)
-    created_at = created_at or _dt.datetime.now().isoformat()
+    created_at = created_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None).isoformat()
     append_to_registry(R.created_rows(written, created_at), registry_path, f"batch-{uuid.uuid4().hex}")
     return R.batch_outcomes(written)
 

@@ -213,6 +213,8 @@ SELECT shipment_id, carrier, status, carrier_email, origin, destination, est_del
 FROM clean WHERE shipment_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY landed_at DESC, src_file DESC, line_no DESC) = 1""")
 
+CURRENT_CARRIER_KPIS_SQL = f"SELECT carrier, {_KPIS}\nFROM ({UPSERT_CLEAN_SHIPMENTS_SQL}) WHERE carrier IS NOT NULL GROUP BY carrier"
+
 REPORT_INPUT_GATE_SQL = _with(
     "SELECT count(*) > 0 AS passed, CASE WHEN count(*) = 0 THEN 'empty' END AS reason FROM clean"
 )

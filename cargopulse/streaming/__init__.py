@@ -7,6 +7,8 @@ either Spark's file sink (a commit log of written files) or a
 batch replayed after a failure replaces, never duplicates, its output.
 """
 
+from cargopulse.streaming.current_kpis import stream_current_carrier_kpis
+from cargopulse.streaming.fetch_retries import retry_queue, stream_fetch_retries
 from cargopulse.streaming.jobs import (
     run_available,
     stream_carrier_kpis,
@@ -19,6 +21,9 @@ from cargopulse.streaming.jobs import (
 )
 
 __all__ = [
+    "retry_queue",
+    "stream_current_carrier_kpis",
+    "stream_fetch_retries",
     "run_available",
     "stream_carrier_kpis",
     "stream_clean_shipments",

@@ -39,7 +39,7 @@ def run_available(query: StreamingQuery) -> None:
         raise error
 
 
-def _load_names(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
+def load_names(spark: SparkSession, checkpoint: str) -> Callable[[int], str]:
     """Names of a query's batches, from the query id that its checkpoint keeps.
 
     A restarted query goes on under its id; a query with a new checkpoint
@@ -71,7 +71,7 @@ def stream_clean_shipments(
     ``quality.type_clean`` gives it the typed cost and delay on read.
     """
     assessed = quality.assess_shipments(read_landing(spark, "raw_shipments", landing_dir, files_per_batch), as_of)
-    load = _load_names(spark, checkpoint)
+    load = load_names(spark, checkpoint)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -193,7 +193,7 @@ def stream_create_requests(
     submission order (``request_seq``); within a batch the lowest
     ``request_seq`` wins.
     """
-    load = _load_names(spark, checkpoint)
+    load = load_names(spark, checkpoint)
     requests = read_landing(spark, "create_requests", landing_dir, files_per_batch)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
