@@ -271,3 +271,32 @@ def agreement_by_day(normalised: DataFrame, session_tz: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("answered"), F.count_if(F.col("low") == F.col("high")).alias("agreed"))
         .withColumn("agreement_pct", F.col("agreed") / F.col("answered") * F.lit(100.0))
     )
+
+
+#: Entries of a monthly sketch, as a power of two: estimates are off by 0.3 % of the shipments of either month.
+SKETCH_BITS = 17
+
+
+def enquiries_by_month(replies: DataFrame, session_tz: str) -> DataFrame:
+    """Per UTC month, a theta sketch of the shipments asked about: ``month`` and ``shipments``.
+
+    A sketch has a bounded size and takes copies of a reply for one. A new
+    month's summary can be stored beside the old ones.
+    """
+    month = F.date_format(utc_date(F.col("received_at"), session_tz), "yyyy-MM")
+    # A sketch leaves out empty text, hence the prefix.
+    shipments = F.theta_sketch_agg(F.concat(F.lit("="), F.col("request_id")), SKETCH_BITS)
+    return replies.groupBy(month.alias("month")).agg(shipments.alias("shipments"))
+
+
+def repeat_enquiries(summaries: DataFrame) -> DataFrame:
+    """For every two months, estimated shipments asked about in both and in either, from their summaries."""
+    first = summaries.select(F.col("month").alias("first_month"), F.col("shipments").alias("first"))
+    second = summaries.select(F.col("month").alias("second_month"), F.col("shipments").alias("second"))
+    pairs = first.join(second, F.col("first_month") < F.col("second_month"))  # a row a month on either side
+    return pairs.select(
+        "first_month",
+        "second_month",
+        F.theta_sketch_estimate(F.theta_intersection("first", "second")).alias("in_both"),
+        F.theta_sketch_estimate(F.theta_union("first", "second", SKETCH_BITS)).alias("in_either"),
+    )

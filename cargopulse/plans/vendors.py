@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargopulse.operators import consensus
 from cargopulse.operators import vendors as V
 from cargopulse.session import new_work_dir, session_time_zone
 from cargopulse.sources.tables import read_table
@@ -111,3 +112,22 @@ def approx_distinct_queried_shipments_by_day(spark: SparkSession, data_dir: str)
 def vendor_agreement_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of answered status queries on which all vendors agree, per UTC day."""
     return V.agreement_by_day(V.normalise_replies(_replies(spark, data_dir)), session_time_zone(spark))
+
+
+def vendor_consensus(spark: SparkSession, data_dir: str, reliability_path: str | None = None) -> DataFrame:
+    """The most probable status of each answered query, weighing vendors by their estimated reliability.
+
+    The reliabilities are written to ``reliability_path``, a row for each vendor.
+    """
+    replies = V.normalise_replies(V.dedupe_replies(_replies(spark, data_dir)))
+    estimate = consensus.vendor_consensus(replies)
+    reliability = spark.createDataFrame(list(estimate.reliability.items()), "vendor string, reliability double")
+    reliability.coalesce(1).write.mode("overwrite").parquet(reliability_path or new_work_dir(spark, "vendor_reliability"))
+    return estimate.statuses
+
+
+def repeat_enquiries_by_month(spark: SparkSession, data_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """For any two months, how many shipments were asked about in both, from stored monthly summaries."""
+    summaries_path = summaries_path or new_work_dir(spark, "monthly_enquiries")
+    V.enquiries_by_month(_replies(spark, data_dir), session_time_zone(spark)).write.mode("overwrite").parquet(summaries_path)
+    return V.repeat_enquiries(spark.read.parquet(summaries_path))

@@ -102,3 +102,17 @@ VENDOR_FAILURES_HOURLY_SQL = _with("""
 SELECT vendor, date_trunc('hour', received_at) AS window_start, count(*)::BIGINT AS calls,
        count_if(error IS NOT NULL)::BIGINT AS failed
 FROM r GROUP BY ALL""")
+
+# Exact counts, which the sketches give as well while a month has fewer shipments than a sketch has entries.
+REPEAT_ENQUIRIES_BY_MONTH_SQL = """
+WITH asked AS (
+  SELECT DISTINCT strftime(timezone('UTC', received_at), '%Y-%m') AS month, request_id FROM vendor_replies
+),
+sizes AS (SELECT month, count(*) AS n FROM asked GROUP BY month),
+common AS (
+  SELECT a.month AS first_month, b.month AS second_month, count(*) AS n
+  FROM asked a JOIN asked b ON a.request_id = b.request_id AND a.month < b.month GROUP BY ALL
+)
+SELECT a.month AS first_month, b.month AS second_month, coalesce(c.n, 0)::BIGINT AS in_both,
+       (a.n + b.n - coalesce(c.n, 0))::BIGINT AS in_either
+FROM sizes a JOIN sizes b ON a.month < b.month LEFT JOIN common c ON c.first_month = a.month AND c.second_month = b.month"""
