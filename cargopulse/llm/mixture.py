@@ -96,55 +96,54 @@ def route(patterns: Mapping[Pattern, int], quotas: Mapping[str | None, int], max
             room[e ^ 1] += amount
 
 
-def seeded_prefix(docs: DataFrame, quota: Column, seed: int, docs_per_bucket: int = 50_000) -> Column | DataFrame:
-    """Mark (``chosen``) the documents that fill a pattern's quota in a seeded order.
-
-    ``docs`` has ``pattern_id``, ``doc_id`` and ``size``. The order runs over
-    buckets of a hash: sizes are added up by bucket first and only inside a
-    bucket one by one, so a pattern of any size spreads over many tasks. The
-    last document is chosen if that comes nearer to the quota.
+def cut_offs(docs: DataFrame, docs_per_bucket: int = 50_000) -> DataFrame:
+    """``pattern_id`` and the last ``place`` in a seeded order that fills the pattern's ``quota``.
+
+    ``docs`` has ``pattern_id``, ``quota``, ``place`` (a random long) and
+    ``size``. Sizes are added up by range of places first and only inside a
+    range one by one, so a pattern of any size spreads over many tasks. The
+    last document is taken if that comes nearer to the quota. It is
+    null for a pattern without any document to take.
     """
     largest = docs.groupBy("pattern_id").count().agg(F.max("count")).first()[0] or 1
-    n_buckets = max(16, -(-largest // docs_per_bucket))
-    place = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))
-    placed = docs.withColumn("place", place).withColumn("bucket", F.pmod("place", F.lit(n_buckets)))
+    n_bits = max(4, (largest // docs_per_bucket).bit_length() + 1)
+    placed = docs.withColumn("bucket", F.shiftright("place", 64 - n_bits))
     before = Window.partitionBy("pattern_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = placed.groupBy("pattern_id", "bucket").agg(F.sum("size").alias("words"))
     offsets = offsets.select("pattern_id", "bucket", F.coalesce(F.sum("words").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("pattern_id", "bucket").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("pattern_id", "bucket").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.col("offset") + F.coalesce(F.sum("size").over(inside), F.lit(0))
-    chosen = (reached + F.col("size") / 2 <= quota) & (quota > 0)
-    return placed.join(offsets, ["pattern_id", "bucket"]).withColumn("chosen", chosen).drop("place", "bucket", "offset")
+    fits = (reached + F.col("size") / 2 <= F.col("quota")) & (F.col("quota") > 0)
+    taken = placed.join(offsets, ["pattern_id", "bucket"]).select("pattern_id", F.when(fits, F.col("place")).alias("place"))
+    return taken.groupBy("pattern_id").agg(F.max("place").alias("last"))
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Sequence[float],
-    share: float = 1.5,
-    max_repeats: int = 2,
-    seed: int = 0,
-    max_patterns: int = 10_000,
-) -> DataFrame:
-    """How often each document goes into the mixture.
+def _route(patterns: Mapping[Pattern, int], quotas: Mapping[str | None, int], max_repeats: int) -> dict[tuple[Pattern, str | None], int]:
+    """``route``, with a shortcut for sources that share no document with another one."""
+    shared = {source for pattern in patterns if len(pattern) > 1 for source in pattern}
+    alone = {p: size for p, size in patterns.items() if p[0] not in shared}
+    flow = {(p, p[0]): min(quotas[p[0]], max_repeats * size) for p, size in alone.items()}
+    return flow | route({p: n for p, n in patterns.items() if p not in alone}, {s: quotas[s] for s in quotas if s in shared}, max_repeats)
 
-    ``docs`` has ``doc_id``, ``sources`` (array of names; a null array or an
-    empty one counts as one null source) and ``size`` in words (null: 0).
-    ``weights`` are dealt to the sources in code-point order, null last,
-    repeating. Returns ``doc_id``, ``sources``, ``size``, ``copies`` and
-    ``taken`` (words, copies counted) for every row, and ``source_sizes`` and
-    ``targets``, both maps by source name (a null name reads as ``""``)
-    limited to the document's own sources. The same rows and seed give the
-    same mixture.
 
-    Sources and patterns are what an operator of the mixture lists by hand,
-    so more than ``max_patterns`` patterns raise ``ValueError``.
-    """
-    names = F.array_sort(F.array_distinct("sources"))
-    names = F.when(F.coalesce(F.size("sources"), F.lit(0)) > 0, names).otherwise(F.array(F.lit(None).cast("string")))
-    sized = docs.select("doc_id", names.alias("sources"), F.greatest(F.coalesce("size", F.lit(0)), F.lit(0)).cast("long").alias("size"))
-    sized = written(sized, "mixture-sizes")
+def _names(sources: Column) -> Column:
+    """A document's distinct sources in order; none count as one null source."""
+    return F.when(F.coalesce(F.size(sources), F.lit(0)) > 0, F.array_sort(F.array_distinct(sources))).otherwise(F.array(F.lit(None).cast("string")))
+
 
-    rows = sized.groupBy("sources").agg(F.sum("size").alias("size")).limit(max_patterns + 1).collect()
+def _size(size: Column) -> Column:
+    return F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("long")
+
+
+def plan_mixture(
+    docs: DataFrame, weights: Sequence[float], share: float = 1.5, max_repeats: int = 2, max_patterns: int = 10_000
+) -> DataFrame:
+    """What ``take`` needs to know: one row for each set of sources.
+
+    ``docs`` has ``sources``, ``size`` and ``place`` as for ``take``; it is read several times.
+    """
+    docs = docs.select(_names(F.col("sources")).alias("sources"), _size(F.col("size")).alias("size"), "place")
+    rows = docs.groupBy("sources").agg(F.sum("size").alias("size")).limit(max_patterns + 1).collect()
     if len(rows) > max_patterns:
         raise ValueError(f"more than max_patterns={max_patterns} different sets of sources")
     patterns = {tuple(r["sources"]): r["size"] for r in sorted(rows, key=lambda r: [source_order(s) for s in r["sources"]])}
@@ -154,35 +153,74 @@ def mix_sources(
             sizes[source] = sizes.get(source, 0) + size
     order = sorted(sizes, key=source_order)
     targets = target_words(sizes, {s: weights[i % len(weights)] for i, s in enumerate(order)}, share, max_repeats)
-    flow = route(patterns, {s: round(targets[s]) for s in order}, max_repeats)
+    flow = _route(patterns, {s: round(targets[s]) for s in order}, max_repeats)
 
     plan = []
     for i, (pattern, size) in enumerate(patterns.items()):
         words = sum(flow.get((pattern, source), 0) for source in pattern)
         whole = min(words // size, max_repeats) if size else 0
         own = [{s or "": float(values[s]) for s in pattern} for values in (sizes, targets)]
-        plan.append((i, list(pattern), whole, words - whole * size, size, *own))
-    if not plan:
-        plan = [(0, ["no documents"], 0, 0, 0, {}, {})]
+        plan.append((i, list(pattern), whole, words - whole * size if whole < max_repeats else 0, size, *own))
     plan = docs.sparkSession.createDataFrame(
         plan,
         "pattern_id int, sources array<string>, whole long, rest long, pattern_size long, source_sizes map<string,double>, targets map<string,double>",
     )
     # Arrays with a null element are equal to each other in joins. The plan has a row a pattern: at most max_patterns.
-    planned = sized.join(F.broadcast(plan), "sources")
+    planned = docs.join(F.broadcast(plan.select("pattern_id", "sources", "rest", "pattern_size")), "sources")
 
     # Documents that make up over a hundredth of what is still wanted are decided first; small ones then fill the gap.
-    large = F.col("size") * 100 > F.col("rest")
-    share_of_large = F.col("rest") * F.col("large_size") / F.greatest("pattern_size", F.lit(1))
+    large = _is_large(F.col("size"), F.col("rest"))
     large_sizes = planned.where(large).groupBy("pattern_id").agg(F.sum("size").alias("large_size"))
-    columns = ["pattern_id", "doc_id", "sources", "size", "whole", "rest", "pattern_size", "source_sizes", "targets"]
     first = planned.where(large).join(F.broadcast(large_sizes), "pattern_id")
-    first = seeded_prefix(first, share_of_large, seed).select(*columns, "chosen")
-    first = written(first, "mixture-large")
-    filled = first.where("chosen").groupBy("pattern_id").agg(F.sum("size").alias("filled"))
+    quota = F.col("rest") * F.col("large_size") / F.greatest("pattern_size", F.lit(1))
+    last_large = written(cut_offs(first.withColumn("quota", quota)).withColumnRenamed("last", "last_large"), "mixture-large")
+    filled = planned.where(large).join(F.broadcast(last_large), "pattern_id").where("place <= last_large").groupBy("pattern_id").agg(F.sum("size").alias("filled"))
     second = planned.where(~large).join(F.broadcast(filled), "pattern_id", "left")
-    second = seeded_prefix(second, F.col("rest") - F.coalesce("filled", F.lit(0)), seed).select(*columns, "chosen")
-    copies = F.col("whole") + F.when(F.col("chosen") & (F.col("whole") < max_repeats), 1).otherwise(0)
-    return first.unionByName(second).select(
-        "doc_id", "sources", "size", copies.alias("copies"), (copies * F.col("size")).alias("taken"), "source_sizes", "targets"
-    )
+    last_small = cut_offs(second.withColumn("quota", F.col("rest") - F.coalesce("filled", F.lit(0)))).withColumnRenamed("last", "last_small")
+    return written(plan.join(last_large, "pattern_id", "left").join(last_small, "pattern_id", "left").drop("pattern_id", "pattern_size"), "mixture-plan")
+
+
+def _is_large(size: Column, rest: Column) -> Column:
+    return size * 100 > rest
+
+
+def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``docs`` with ``copies``, ``source_sizes`` and ``targets`` by the plan; rows stay where they are.
+
+    ``docs`` has ``sources``, ``size`` and ``place``, a random long of the
+    document's own that decides which documents are taken once more.
+    """
+    rule = F.broadcast(plan.withColumnRenamed("sources", "names"))  # a row for each set of sources
+    last = F.when(_is_large(_size(docs["size"]), F.col("rest")), F.col("last_large")).otherwise(F.col("last_small"))
+    once_more = F.coalesce(docs["place"] <= last, F.lit(False)).cast("long")
+    taken = docs.join(rule, _names(docs["sources"]) == F.col("names"))
+    return taken.select(*docs.columns, (F.col("whole") + once_more).alias("copies"), "source_sizes", "targets")
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: Sequence[float],
+    share: float = 1.5,
+    max_repeats: int = 2,
+    seed: int = 0,
+    max_patterns: int = 10_000,
+) -> DataFrame:
+    """How often each document goes into the mixture.
+
+    ``docs`` has ``doc_id``, ``sources`` (array of names; a null array or an
+    empty one counts as one null source) and ``size`` in words (null: 0).
+    ``weights`` are dealt to the sources in code-point order, null last,
+    repeating. Returns ``doc_id``, ``sources``, ``size``, ``copies`` and
+    ``taken`` (words, copies counted) for every row, and ``source_sizes`` and
+    ``targets``, both maps by source name (a null name reads as ``""``)
+    limited to the document's own sources. The same rows and seed give the
+    same mixture; rows with equal ids are taken alike.
+
+    Sources and patterns are what an operator of the mixture lists by hand,
+    so more than ``max_patterns`` patterns raise ``ValueError``.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"))
+    sized = docs.select("doc_id", _names(F.col("sources")).alias("sources"), _size(F.col("size")).alias("size"), place.alias("place"))
+    sized = written(sized, "mixture-sizes")
+    mixed = take(sized, plan_mixture(sized, weights, share, max_repeats, max_patterns))
+    return mixed.select("doc_id", "sources", "size", "copies", (F.col("copies") * F.col("size")).alias("taken"), "source_sizes", "targets")

@@ -73,3 +73,9 @@ def test_too_many_patterns_are_refused(spark):
     docs = spark.range(20).select(F.col("id").alias("doc_id"), F.array(F.col("id").cast("string")).alias("sources"), F.lit(1).alias("size"))
     with pytest.raises(ValueError, match="max_patterns"):
         mixture.mix_sources(docs, (1,), max_patterns=10)
+
+
+def test_many_sources_without_overlap(spark):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.array((F.col("id") % 4000).cast("string")).alias("sources"), F.lit(10).alias("size"))
+    rows = mixture.mix_sources(docs, (1,), share=2.0).collect()
+    assert len(rows) == 12_000 and all(r["copies"] == 2 for r in rows)

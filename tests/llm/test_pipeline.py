@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pathlib
 import random
 
 import pytest
 
+from cargopulse.session import shared_dir
+
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 
@@ -33,7 +36,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_docs, tokenizer_
     assert kept[2].where("text like '%@%'").count() == 0
     assert {r["doc_id"] for r in kept[3].collect()} <= good
 
+    def folders():
+        return len(list(pathlib.Path(shared_dir(spark).removeprefix("file:"), "cargopulse").iterdir()))
+
+    before = folders()
     tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert folders() == before + 1  # only the result stays
     assert tokens.count() == kept[3].count()
     assert tokens.where("n_tokens = size(ids) and n_tokens > 100").count() == tokens.count()
 
@@ -46,6 +54,9 @@ def test_null_and_repeated_ids(spark, tmp_path):
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, str(tmp_path))
     assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(5, one + " end"), (7, two), (5, three)])
+    other_order = docs.orderBy("text").coalesce(1)
+    mixed = [sorted(map(str, corpus_pipeline.mix_sources(spark, d, str(tmp_path)).collect())) for d in (docs, other_order)]
+    assert mixed[0] == mixed[1]
     no_ids = docs.withColumn("doc_id", docs["doc_id"] * None)
     assert corpus_pipeline.keep_one_of_near_copies(spark, no_ids, str(tmp_path)).count() == 3
     assert corpus_pipeline.mix_sources(spark, no_ids, str(tmp_path)).count() > 0
