@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it
 keeps, with the columns of ``documents``; the last one returns their tokens.
 ``run`` writes every stage's result as Parquet and reads it for the next one.
-Every row counts as a document of its own, also with a null or repeated id.
+``docs`` must be such a stored table, as rows are told apart by their place in
+it. Every row counts as a document of its own, also with a null or repeated id.
 """
 
 from __future__ import annotations
@@ -14,13 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargopulse.llm import byte_bpe, jaccard_join, mixture, personal_data, quality_ledger
-from cargopulse.llm.common import table, word_count, written
+from cargopulse.llm.common import delete_table, passing_tables, table, word_count, written
 from cargopulse.llm.jobs import SOURCE_WEIGHTS
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``_row``, written so that every row keeps its number."""
-    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+from cargopulse.session import new_work_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +31,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Null ids come last; of rows with the smallest id one stays.
     """
-    numbered = _numbered(docs)
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())  # a stored row keeps its number
     groups = jaccard_join.similar_documents(numbered.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
     members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
@@ -50,12 +47,11 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents so that the sources meet their weights: left out, once or twice."""
-    numbered = _numbered(docs)
-    sizes = numbered.select(F.col("_row").alias("doc_id"), F.array("source").alias("sources"), word_count(F.coalesce("text", F.lit(""))).alias("size"))
-    mixed = mixture.mix_sources(sizes, SOURCE_WEIGHTS, share=1.5, max_repeats=2)
-    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("_row"), "copies")
-    repeated = numbered.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(docs.columns)
+    place = F.xxhash64(F.lit(0), "doc_id", "text")  # of the document's own, however it is stored
+    size = word_count(F.coalesce("text", F.lit("")))
+    sized = docs.select(F.struct("*").alias("doc"), F.array("source").alias("sources"), size.alias("size"), place.alias("place"))
+    plan = mixture.plan_mixture(written(sized.drop("doc"), "mixture-sizes"), SOURCE_WEIGHTS, share=1.5, max_repeats=2)
+    return mixture.take(sized, plan).select(F.explode(F.array_repeat("doc", F.col("copies").cast("int")))).select("col.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -74,7 +70,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = table(spark, data_dir, "documents")
+    """Apply all stages to ``documents``; what only led to the result is deleted on the way."""
+    docs, path = table(spark, data_dir, "documents"), None
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, data_dir), f"corpus-{name.replace(' ', '-')}")
+        before, path = path, new_work_dir(spark, f"corpus-{name.replace(' ', '-')}")
+        with passing_tables(spark):
+            result = stage(spark, docs, data_dir)
+            result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
+        if before:
+            delete_table(spark, before)
     return docs
