@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,8 +54,31 @@ def test_live_and_logged_replies_wait_alike(spark):
     bodies = ['{"retry_after": "3"}', '{"retry_after": -5}', '{"retry_after": null}', "{}", '{"retry_after": 7}', '{"retry_after": "soon"}']
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     logged = [r["d"]["retry_after"] for r in rows.select(enrichment.decode(F.lit(429), F.col("body")).alias("d")).collect()]
-    assert logged == [3, 0, 60, 60, 7, 60]
-    assert [enrichment._classify(429, b) for b in bodies] == [(True, wait) for wait in logged]
+    assert logged == [3, -5, 60, 60, 7, 60]  # as the service gave it
+    assert [enrichment._classify(429, b) for b in bodies] == [(True, max(0, wait)) for wait in logged]
+    log = rows.selectExpr("1L response_id", "body shipment_id", "1 attempt", "429 status", "body")
+    log = log.unionByName(log.selectExpr("2L response_id", "shipment_id", "2 attempt", "200 status", "'{}' body"))
+    waited = {r["shipment_id"]: r["waited_s"] for r in enrichment.replay_outcomes(enrichment.decode_responses(log)).collect()}
+    assert [waited[b] for b in bodies] == [max(0, wait) for wait in logged]
+
+
+def test_errors_of_any_json_type_become_the_message(spark):
+    bodies = {'{"error": "down"}': "down", '{"error": 42}': "42", '{"error": {"code": 7}}': '{"code":7}', '{"error": null}': "Server error", "{}": "Server error"}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select("body", enrichment.decode(F.lit(503), F.col("body"))["message"].alias("m"))
+    assert {r["body"]: r["m"] for r in rows.collect()} == bodies
+
+
+def test_created_at_is_utc_by_default(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TZ", "Asia/Tokyo")
+    time.tzset()
+    try:
+        request = spark.createDataFrame([(1, "SH1", "DHL", "Rome", "Oslo", 5.0, None)], SCHEMAS["create_requests"])
+        registry.apply_create_batch(spark, request, f"{tmp_path}/registry", f"{tmp_path}/outcomes")
+        created_at = dt.datetime.fromisoformat(spark.read.parquet(f"{tmp_path}/registry").first()["created_at"])
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert abs(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None) - created_at) < dt.timedelta(minutes=5)
 
 
 def test_batches_append_to_the_registry_and_reruns_create_nothing(spark):
