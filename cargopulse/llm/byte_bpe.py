@@ -1,8 +1,8 @@
 """Byte-level BPE: encode texts by merge ranks and decode ids to bytes.
 
 The words of many texts are encoded together. An index from each token pair
-to the places where it stands lets every merge be replayed once, in rank
-order, over all those places; a merge changes only the pairs beside it.
+to the places where it stands lets every merge be replayed in rank order, at
+all those places together; a merge changes only the pairs beside it.
 """
 
 from __future__ import annotations
@@ -32,61 +32,88 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def replay_merges(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
-    """Token ids of each word; every word is encoded for itself.
+class Merges:
+    """Which pairs of tokens merge, and into what; a token's number is also the rank of its merge."""
 
-    Merges are applied from the lowest rank up, leftmost first. If one makes
-    a pair of a lower rank, that pair comes next and the rest waits.
+    NONE = np.iinfo(np.int32).max
+
+    def __init__(self, ranks: dict[bytes, int]):
+        splits = ((ranks.get(t[:i]), ranks.get(t[i:]), rank) for t, rank in ranks.items() for i in range(1, len(t)))
+        table = np.array([s for s in splits if s[0] is not None and s[1] is not None], np.int64).reshape(-1, 3)
+        keys = table[:, 0] << 32 | table[:, 1]
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.ranks = np.append(table[order, 2], self.NONE).astype(np.int32)
+        self.bytes = np.array([ranks.get(bytes([i]), -1) for i in range(256)], np.int32)
+        #: Whether a merged token only takes part in merges of higher rank.
+        self.rising = bool((table[:, 2] > table[:, :2].max(axis=1)).all())
+
+    def of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Rank of each pair of tokens, ``NONE`` where they do not merge."""
+        key = first.astype(np.int64) << 32 | second
+        at = self.keys.searchsorted(key)
+        return np.where(self.keys[at] == key, self.ranks[at], self.NONE)
+
+
+def replay_merges(words: list[bytes], merges: Merges) -> list[bytes]:
+    """Token ids of each word, packed; every word is encoded for itself.
+
+    An index holds the places of each pair that merges. From the lowest rank
+    up, a merge is applied at all of its places together, and only the pairs
+    beside them are looked up anew.
     """
-    symbols: list[bytes | None] = []
-    left, right = array("q"), array("q")
-    starts = []
-    for word in words:
-        start, end = len(symbols), len(symbols) + len(word)
-        starts.append(start)
-        symbols.extend(word[i : i + 1] for i in range(len(word)))
-        left.extend(range(start - 1, end - 1))
-        right.extend(range(start + 1, end + 1))
-        if word:
-            left[start] = right[end - 1] = -1
-    places: dict[int, list[int]] = {}
-    for at, after in enumerate(right):
-        if after >= 0 and (rank := ranks.get(symbols[at] + symbols[after])) is not None:
-            places.setdefault(rank, []).append(at)
+    ends = np.cumsum([0, *map(len, words)])
+    n = int(ends[-1])  # also the place that stands for no neighbour
+    token = np.append(merges.bytes[np.frombuffer(b"".join(words), np.uint8)], np.int32(-1))
+    left, right = np.arange(-1, n), np.arange(1, n + 2)
+    left[ends], right[ends - 1], right[n] = n, n, n
+    rank_at = merges.of(token, token[right])
+    order = np.argsort(rank_at, kind="stable")
+    found, starts = np.unique(rank_at[order], return_index=True)
+    places = {int(rank): [order[a:b]] for rank, a, b in zip(found, starts, [*starts[1:], n + 1], strict=True) if rank != merges.NONE}
+    added: dict[int, list[int]] = {}
     queue = list(places)
     heapq.heapify(queue)
     while queue:
         rank = heapq.heappop(queue)
-        waiting = sorted(places.pop(rank))
-        for done, at in enumerate(waiting, 1):
-            if symbols[at] is None or (after := right[at]) < 0 or ranks.get(symbols[at] + symbols[after]) != rank:
-                continue  # an earlier merge has taken one of the two
-            symbols[at] += symbols[after]
-            symbols[after] = None
-            beyond = right[at] = right[after]
-            if beyond >= 0:
-                left[beyond] = at
-            lower = False
-            for first, second in ((left[at], at), (at, beyond)):
-                if first < 0 or second < 0 or (new := ranks.get(symbols[first] + symbols[second])) is None:
-                    continue
-                if new not in places:
-                    places[new] = []
-                    heapq.heappush(queue, new)
-                places[new].append(first)
-                lower |= new < rank
-            if lower and done < len(waiting):
-                places[rank] = waiting[done:]
+        at = np.concatenate([*places.pop(rank, ()), np.array(added.pop(rank, ()), np.int64)])
+        at = at[rank_at[at] == rank]  # earlier merges have taken the others
+        at.sort()
+        at = at[np.append(True, at[1:] != at[:-1])[: len(at)]]
+        if not merges.rising:  # a merge may have to wait for another one in its word
+            first = np.unique(ends.searchsorted(at, "right"), return_index=True)[1]
+            if len(first) < len(at):
+                places[rank] = [np.delete(at, first)]
                 heapq.heappush(queue, rank)
-                break
-    return [[ranks[s] for s in symbols[a:b] if s is not None] for a, b in pairwise([*starts, len(symbols)])]
+            at = at[first]
+        elif (shared := right[at[:-1]] == at[1:]).any():  # of pairs in a row every other one merges
+            place = np.arange(len(at))
+            at = at[(place - np.maximum.accumulate(np.where(np.append(False, shared), 0, place))) % 2 == 0]
+        gone = right[at]
+        beyond = right[gone]
+        token[at], token[gone], rank_at[gone] = rank, -1, merges.NONE
+        right[at], left[beyond] = beyond, at
+        beside = np.concatenate([left[at], at])
+        rank_at[beside] = new = merges.of(token[beside], token[right[beside]])
+        merging = new != merges.NONE
+        for higher, place in zip(new[merging].tolist(), beside[merging].tolist(), strict=True):
+            if higher in added:
+                added[higher].append(place)
+            else:
+                added[higher] = [place]
+                if higher not in places:
+                    heapq.heappush(queue, higher)
+    kept = token[:n] >= 0
+    packed = token[:n][kept].astype("<u4").tobytes()
+    return [packed[a:b] for a, b in pairwise((4 * np.append(0, np.cumsum(kept))[ends]).tolist())]
 
 
 class ByteBpe:
     """Encoder and decoder for one set of ranks; ids are packed as unsigned 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN, merges: Merges | None = None):
         self.ranks = ranks
+        self.merges = merges or Merges(ranks)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces_of = regex.compile(split_pattern).findall
         self.by_word = split_pattern == SPLIT_PATTERN  # which always cuts at a lone space
@@ -98,10 +125,10 @@ class ByteBpe:
         new = list(set().union(*(set(pieces).difference(self.pieces) for pieces in split)))
         raw = [piece.encode() for piece in new]
         unknown = [i for i, piece in enumerate(raw) if piece not in self.ranks]
-        ids = [[self.ranks.get(piece, 0)] for piece in raw]
-        for i, found in zip(unknown, replay_merges([raw[i] for i in unknown], self.ranks), strict=True):
+        ids = [self.ranks.get(piece, 0).to_bytes(4, "little") for piece in raw]
+        for i, found in zip(unknown, replay_merges([raw[i] for i in unknown], self.merges), strict=True):
             ids[i] = found
-        self.pieces.update(zip(new, (_pack(x) for x in ids), strict=True))
+        self.pieces.update(zip(new, ids, strict=True))
         known = self.pieces.__getitem__
         packed = [b"".join(map(known, pieces)) for pieces in split]
         forget(self.pieces, new)
@@ -126,11 +153,7 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _pack(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
-
-
-def _slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], n_bytes: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds a bounded amount of text, one row at least."""
     for batch in batches:
         start = size = 0
@@ -153,12 +176,14 @@ def encode_texts(docs: DataFrame, ranks_path: str, split_pattern: str = SPLIT_PA
     ``docs`` needs ``doc_id`` and ``text``.
     """
     with open(ranks_path, "rb") as file:
-        content = docs.sparkSession.sparkContext.broadcast(file.read())
+        ranks = read_ranks(file.read())
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, Merges(ranks)))
     source = texts(docs)
     doc_type = pa.int64() if dict(source.dtypes)["doc_id"] == "bigint" else None
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteBpe(read_ranks(content.value), split_pattern)
+        ranks, merges = shared.value
+        coder = ByteBpe(ranks, split_pattern, merges)
         for batch in _slices(batches):
             packed = coder.encode(batch.column("text").to_pylist())
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)

@@ -61,25 +61,42 @@ def test_ids_equal_the_library_and_decode_to_the_text(odd_docs, tokenizer_dir):
         assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def _one_by_one(word, ranks):
+    parts = [word[i : i + 1] for i in range(len(word))]
+    while True:
+        pairs = [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in ranks]
+        if not pairs:
+            return [ranks[p] for p in parts]
+        at = min(pairs)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+
 def test_merge_replay_on_made_up_ranks():
     """Random ranks, also such where a merge makes a pair of a lower rank."""
 
-    def one_by_one(word, ranks):
-        parts = [word[i : i + 1] for i in range(len(word))]
-        while True:
-            pairs = [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in ranks]
-            if not pairs:
-                return [ranks[p] for p in parts]
-            at = min(pairs)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
     random.seed(5)
     for _ in range(300):
         tokens = {bytes([c]) for c in b"abc"} | {bytes(random.choices(b"abc", k=random.randint(2, 5))) for _ in range(25)}
         order = random.sample(sorted(tokens), len(tokens))
         ranks = {token: rank for rank, token in enumerate(order)}
         words = [bytes(random.choices(b"abc", k=random.randint(0, 14))) for _ in range(20)]
-        assert byte_bpe.replay_merges(words, ranks) == [one_by_one(word, ranks) for word in words]
+        packed = byte_bpe.replay_merges(words, byte_bpe.Merges(ranks))
+        assert [[*struct.unpack(f"<{len(p) // 4}I", p)] for p in packed] == [_one_by_one(word, ranks) for word in words]
+
+
+def test_merge_replay_where_merges_only_build_on_lower_ranks():
+    """Made-up ranks as training gives them, and words of few letters with many pairs in a row."""
+    random.seed(6)
+    for _ in range(200):
+        tokens = [b"a", b"b", b"c"]
+        while len(tokens) < 20:
+            if (merged := random.choice(tokens) + random.choice(tokens)) not in tokens:
+                tokens.append(merged)
+        ranks = {token: rank for rank, token in enumerate(tokens)}
+        merges = byte_bpe.Merges(ranks)
+        words = [bytes(random.choices(b"aaabc", k=random.randint(0, 30))) for _ in range(20)]
+        packed = byte_bpe.replay_merges(words, merges)
+        assert [[*struct.unpack(f"<{len(p) // 4}I", p)] for p in packed] == [_one_by_one(word, ranks) for word in words]
 
 
 def test_texts_of_known_words_only():
