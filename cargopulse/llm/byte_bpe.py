@@ -122,7 +122,7 @@ class ByteBpe:
 
     def _packed(self, texts_: Iterable[str]) -> list[bytes]:
         split = [self.pieces_of(text) for text in texts_]
-        new = list(set().union(*(set(pieces).difference(self.pieces) for pieces in split)))
+        new = list({piece for pieces in split for piece in pieces if piece not in self.pieces})
         raw = [piece.encode() for piece in new]
         unknown = [i for i, piece in enumerate(raw) if piece not in self.ranks]
         ids = [self.ranks.get(piece, 0).to_bytes(4, "little") for piece in raw]
