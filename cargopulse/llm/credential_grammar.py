@@ -48,8 +48,12 @@ def scan(text: str) -> tuple[list[tuple[str, int, int, str]], list[tuple[str, in
         for kind, pattern, least in (("access", ACCESS, 20), ("hex", HEX, 24)):
             found += [(kind, *m.span(), m[0]) for m in pattern.finditer(text, *token.span()) if len(m[0]) >= least]
     found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
+    at = reach = 0  # spans that begin before the token's end, and how far they go
     for token in tokens:
-        if not any(start < token.end() and token.start() < end for _, start, end, _ in found):
+        while at < len(found) and found[at][1] < token.end():
+            reach = max(reach, found[at][2])
+            at += 1
+        if reach <= token.start():
             others.append(("format", *token.span(), token[0]))
     return found, others
 

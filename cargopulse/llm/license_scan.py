@@ -13,6 +13,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from importlib import resources
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -109,6 +110,20 @@ PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or 48 <= c <= 57 or 97 <
 WORD = re.compile(rb"[^ ]+")
 #: Templates of up to so many words have all their n-grams indexed.
 SHORT = 200
+#: The name of a license, and the first number after it in the same sentence, its version.
+NAMED = re.compile(
+    r"""\b(Apache|MIT|BSD|GNU(?:\s+\w+)?\s+General\s+Public|Mozilla\s+Public|CC\W+BY(?:\W+(?:NC|ND|SA))*
+    |Creative\s+Commons\s+Attribution(?:\W+(?:NonCommercial|NoDerivatives|ShareAlike))*)\b
+    (?:(?:(?!\.\s+[a-z])[^0-9]){0,150}?([0-9]+(?:\.[0-9]+)*))?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+
+
+def named_licenses(text: str, start: int = 0, end: int | None = None) -> set[tuple[str, str | None]]:
+    """Name and version of the licenses named between ``start`` and ``end``; 3 and 3.0 are one version."""
+    names = NAMED.finditer(text, start)
+    inside = takewhile(lambda m: end is None or m.start() < end, names)
+    return {(" ".join(re.findall(r"\w+", m[1].lower())), m[2] and re.sub(r"(\.0+)+$", "", m[2])) for m in inside}
 
 
 class LicenseIndex:
@@ -118,6 +133,7 @@ class LicenseIndex:
         self.n, self.window = n, window
         self.words = {name: text.encode().translate(PLAIN).split() for name, text in templates.items()}
         self.counts = {name: Counter(words) for name, words in self.words.items()}
+        self.named = {name: named_licenses(" ".join(text.split())) for name, text in templates.items() if len(self.words[name]) <= SHORT}
         self.vocabulary = {word: i for i, word in enumerate(sorted({w for words in self.words.values() for w in words}))}
         self.index: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self.words.items():
@@ -175,10 +191,19 @@ class LicenseIndex:
                 continue
             first, last = low + hits[0], low + hits[-1]
             start, end = _code_points(text, spans[first][0]), _code_points(text, spans[last][1])
-            found.add((name, len(hits), len(template), start, end))
+            if self._is_named(name, text, start, end):
+                found.add((name, len(hits), len(template), start, end))
             regions |= {(name, low, first), (name, last + 1, min(high, len(words)))}  # more copies beside this one
         return _best(found)
 
+    def _is_named(self, template: str, text: str, start: int, end: int) -> bool:
+        """Whether the text names the license that a short template names, in the same version."""
+        named = self.named.get(template)
+        if not named:
+            return True
+        versions = any(version for _, version in named)
+        return named <= {(name, version if versions else None) for name, version in named_licenses(text, start, end)}
+
 
 def _code_points(text: str, n_bytes: int) -> int:
     return n_bytes if text.isascii() else len(text.encode()[:n_bytes].decode())
@@ -244,7 +269,8 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, lea
     Where finds overlap, the one with the most words found less
     words missing counts, so a whole license hides the notices in it. Null and empty texts
     have none. Repeated rows repeat their finds. A text shares at least three
-    words in a row with each template found in it.
+    words in a row with each template found in it. A notice counts only where
+    the text has the license's very name and version.
     """
     docs = texts(docs)
     doc_id = dict(docs.dtypes)["doc_id"]
