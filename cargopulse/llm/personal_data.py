@@ -79,17 +79,19 @@ def _entities(spanned: DataFrame, width: int) -> DataFrame:
     """``row``, ``entity`` and ``is_first``: whether the row is the first with one of its contexts.
 
     The context of a value are the words within ``width`` characters of it.
+    First is the text with the smallest digest, in whatever order rows are stored.
     """
-    values = spanned.where(F.size("spans") > 0).select("row", _without(F.col("text"), F.col("spans")).alias("plain"), F.explode("spans").alias("s"))
+    found = spanned.where(F.size("spans") > 0)
+    values = found.select("row", F.xxhash64("text").alias("digest"), _without(F.col("text"), F.col("spans")).alias("plain"), F.explode("spans").alias("s"))
     low = F.greatest(F.col("s.start") - width, F.lit(0))
     window = F.substring("plain", low + 1, F.col("s.end") - low + width)
     # Words that the window may have cut do not count.
     cut = F.regexp_replace(window, r"\A[\p{L}\p{N}'’-]+", "")
     begun = F.when(low > 0, cut).otherwise(window)
     whole = F.when(low + F.length(window) < F.length("plain"), F.regexp_replace(begun, r"[\p{L}\p{N}'’-]++\z", "")).otherwise(begun)
-    contexts = values.select("row", F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.xxhash64(_words(whole)).alias("context"))
+    contexts = values.select("row", "digest", F.concat_ws(":", "s.kind", "s.value").alias("entity"), F.xxhash64(_words(whole)).alias("context"))
     contexts = written(contexts, "entity-contexts")
-    firsts = contexts.groupBy("entity", "context").agg(F.min("row").alias("row")).select("row", "entity", F.lit(1).alias("is_first"))
+    firsts = contexts.groupBy("entity", "context").agg(F.min_by("row", F.struct("digest", "row")).alias("row")).select("row", "entity", F.lit(1).alias("is_first"))
     return contexts.select("row", "entity", F.lit(0).alias("is_first")).unionByName(firsts).groupBy("row", "entity").agg(F.max("is_first").alias("is_first"))
 
 
