@@ -20,6 +20,9 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 #: word after it.
 LONE_SPACE = re.compile(r" (?=\S)(?<=\S )")
 
+#: Spans handled together. Folding copies what it has so far at each step, so long arrays are folded in blocks.
+BLOCK = 128
+
 #: What a worker remembers of single words: so many, and none longer than that.
 MEMORY_WORDS, MEMORY_LENGTH = 200_000, 64
 
@@ -96,20 +99,77 @@ def found_spans(text: Column, pattern: str, keep: Callable[[Column], Column] | N
     so adding up their lengths gives the positions. The pattern must not
     match an empty string.
     """
-    empty = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
+    none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
     pairs = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
     )
 
+    def placed(parts: Column) -> Column:
+        add = lambda total, pair: total + F.length(pair["gap"]) + F.coalesce(F.length(pair["value"]), F.lit(0))
+        sizes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), add))
+        return once(sizes, lambda n: F.flatten(F.transform(parts, lambda part, b: spans(part, F.aggregate(F.slice(n, 1, b), F.lit(0), lambda x, y: x + y)))))
+
+    def spans(part: Column, begin: Column) -> Column:
+        zero = named(at=begin, found=none)
+        return F.aggregate(part, zero, step, lambda state: state["found"])
+
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        found = F.concat(state["found"], F.array(span))
+        found = F.concat(state["found"], F.array(named(start=start, end=end, value=pair["value"])))
         if keep:
             found = F.when(keep(pair["value"]), found).otherwise(state["found"])
-        return F.when(pair["value"].isNull(), state).otherwise(F.struct(end.alias("at"), found.alias("found")))
+        return F.when(pair["value"].isNull(), state).otherwise(named(at=end, found=found))
+
+    return once(once(pairs, blocks), placed)
+
+
+def blocks(items: Column) -> Column:
+    """An array that is not empty, cut into arrays of up to ``BLOCK`` items."""
+    numbers = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int"))
+    return F.transform(numbers, lambda b: F.slice(items, b * BLOCK + 1, BLOCK))
+
+
+def named(**fields: Column) -> Column:
+    """A struct that keeps its names also beside a generator."""
+    return F.named_struct(*(x for name, value in fields.items() for x in (F.lit(name), value)))
+
+
+def replaced(text: Column, spans: Column, put: Callable[[Column, Column, Column], Column]) -> Column:
+    """``text`` with something else in the place of ``spans``, structs that begin with ``start`` and ``end``.
+
+    ``put(span, low, high)`` gives what stands for the code points from
+    ``low`` to ``high``: those of the span that no earlier one has covered.
+    """
+
+    def joined(parts: Column) -> Column:
+        reach = F.transform(parts, lambda part: F.array_max(F.transform(part, lambda s: s["end"])))
+        return once(reach, lambda ends: F.array_join(F.transform(parts, lambda part, b: one(parts, ends, part, b)), ""))
+
+    def begin(parts: Column, ends: Column, b: Column) -> Column:
+        """Where a block's piece of the text begins: behind all spans of earlier blocks."""
+        return F.when(b == 0, 0).otherwise(F.greatest(F.get(parts, b)[0]["start"], F.array_max(F.slice(ends, 1, b))))
+
+    def one(parts: Column, ends: Column, part: Column, b: Column) -> Column:
+        high = F.when(b + 1 < F.size(parts), begin(parts, ends, b + 1)).otherwise(F.length(text))
+        bounds = named(low=begin(parts, ends, b), high=high)
+        piece = once(bounds, lambda x: named(low=x["low"], text=F.substring(text, x["low"] + 1, x["high"] - x["low"])))
+        return once(piece, lambda x: filled(x, part))
+
+    def filled(piece: Column, part: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            low, high = F.greatest(s["start"], state["at"]), F.greatest(s["end"], state["at"])
+            gap = F.substring(piece["text"], state["at"] - piece["low"] + 1, low - state["at"])
+            return named(at=high, done=F.concat(state["done"], gap, put(s, low, high)))
+
+        start = named(at=piece["low"], done=F.lit(""))
+        rest = lambda state: F.substring(piece["text"], state["at"] - piece["low"] + 1, F.length(piece["text"]))
+        return F.aggregate(part, start, step, lambda state: F.concat(state["done"], rest(state)))
+
+    return F.when(F.size(spans) > 0, once(once(F.array_sort(spans), blocks), joined)).otherwise(text)
+
 
-    zero = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    return F.aggregate(pairs, zero, step, lambda state: state["found"])
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]

@@ -12,12 +12,10 @@ Everything runs on Spark's own functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargopulse.llm.common import WORD_GAP, texts
+from cargopulse.llm.common import WORD_GAP, once, texts
 
 #: Subsets at each level; a term falls in level n with a chance of 1 / 2**(n + 1).
 SUBSETS, LEVELS = 8, 12
@@ -133,16 +131,11 @@ def likeness(a: Column, b: Column) -> Column:
         add = F.aggregate(
             open_, total, lambda t, c: F.struct((t["used"] + c["used"]).alias("used"), (t["equal"] + c["equal"]).alias("equal"))
         )
-        return _with(add, lambda t: F.when(t["used"] > 0, t["equal"] / t["used"]).otherwise(0.0))
+        return once(add, lambda t: F.when(t["used"] > 0, t["equal"] / t["used"]).otherwise(0.0))
 
     def compare(x: Column) -> Column:
         used = F.array_distinct(F.transform(F.concat(x["a"], x["b"]), lambda item: F.substring(item, 1, 2)))
         return F.struct(levels(used).alias("used"), levels(F.array_intersect(x["a"], x["b"])).alias("equal"))
 
     split = F.struct(items(a).alias("a"), items(b).alias("b"))
-    return F.when(a == b, F.lit(1.0)).otherwise(_with(_with(split, compare), share))
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` worked out once, however often it is used."""
-    return F.transform(F.array(value), use)[0]
+    return F.when(a == b, F.lit(1.0)).otherwise(once(once(split, compare), share))

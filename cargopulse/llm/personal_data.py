@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargopulse.llm.common import found_spans, texts, written
+from cargopulse.llm.common import found_spans, named, replaced, texts, written
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
@@ -59,16 +59,8 @@ def base_spans(text: Column) -> Column:
 
 def _without(text: Column, spans: Column) -> Column:
     """``text`` with blanks in the place of ``spans``, so that all positions stay."""
-
-    def step(state: Column, s: Column) -> Column:
-        low, high = F.greatest(s["start"], state["at"]), F.greatest(s["end"], state["at"])
-        gap = F.substring(text, state["at"] + 1, low - state["at"])
-        return F.struct(high.alias("at"), F.concat(state["done"], gap, F.repeat(F.lit(" "), high - low)).alias("done"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"])))
-    blank = F.aggregate(in_order, start, step, lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, blank).otherwise(text)
+    places = F.transform(spans, lambda s: named(start=s["start"], end=s["end"]))
+    return replaced(text, places, lambda s, low, high: F.repeat(F.lit(" "), high - low))
 
 
 def _words(text: Column) -> Column:
@@ -173,20 +165,7 @@ def redact(text: Column, spans: Column) -> Column:
 
     Where spans overlap, the first one's label stands for all.
     """
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        longer = F.struct(F.greatest(s["end"], state["at"]).alias("at"), state["done"])
-        return F.when(s["start"] < state["at"], longer).otherwise(
-            F.struct(s["end"].alias("at"), F.concat(state["done"], gap, s["label"]).alias("done"))
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, step, finish)).otherwise(text)
+    return replaced(text, spans, lambda s, low, high: F.when(s["start"] < low, "").otherwise(s["label"]))
 
 
 def sanitise(docs: DataFrame, **options: float) -> DataFrame:

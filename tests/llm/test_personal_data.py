@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from cargopulse.llm import personal_data as p
 
 PLAIN = {
@@ -102,6 +104,44 @@ def test_revealing_words_are_marked_wherever_they_stand(spark):
     assert p.sanitise(docs).where("lower(text) like '%zebulon%' or text like '%@%'").count() == 0
 
 
+def test_row_order_does_not_matter(spark):
+    # Made-up letters: the same two passages stand in many texts with one address.
+    random.seed(13)
+    words = [a + b for a in "ba ko li mu ne po ri su ta vo".split() for b in "dal fen gor hin jup kal".split()]
+    texts = [" ".join(random.choices(words, k=40)) for _ in range(300)]
+    near = [" ".join(random.choices(words, k=20)) for _ in range(4)]
+    letters = [f"{'Zebulon' if i % 3 else ''} {texts[i]} {near[i % 4]} zeb@mail.example {near[i % 4]}" for i in range(24)] + texts[24:]
+    rows = list(enumerate(letters))
+    found = []
+    for order in (rows, rows[::-1], random.sample(rows, len(rows))):
+        marked = p.find_personal_data(spark.createDataFrame(order, "doc_id long, text string").repartition(len(found) + 1)).collect()
+        found.append({r["doc_id"]: [(t["start"], t["value"]) for t in r["terms"]] for r in marked})
+    assert found[0] == found[1] == found[2]
+
+
+def test_texts_with_very_many_values(spark):
+    # Made-up addresses, some of them inside longer ones, over many blocks of spans.
+    random.seed(14)
+    parts = ["ann@mail.example", "é 10.0.0.1", "1.2.3.4@x.y", "word", "+1 555 010 9999", "1.2.3.4." * 150 + "5@x.y"]
+    texts = [" ".join(random.choices(parts, weights=[9, 9, 9, 9, 9, 0.1], k=n)) for n in (100, 129, 400, 3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = p.base_spans(F.col("text"))
+    label = F.transform("spans", lambda s: F.struct(s["start"], s["end"], F.concat(F.lit("<"), s["kind"], F.lit(">")).alias("label")))
+    rows = docs.withColumn("spans", spans).select("doc_id", "spans", p._without(F.col("text"), F.col("spans")).alias("plain"), p.redact(F.col("text"), label).alias("redacted"))
+    for row in rows.collect():
+        text = texts[row["doc_id"]]
+        found = _slow(text)
+        assert [(s["kind"], s["start"], s["end"]) for s in row["spans"]] == found
+        plain, redacted, at = list(text), [], 0
+        for start, end, kind in sorted((start, end, kind) for kind, start, end in found):
+            plain[start:end] = " " * (end - start)
+            if start >= at:
+                redacted += [text[at:start], f"<{kind}>"]
+            at = max(at, end)
+        assert row["plain"] == "".join(plain)
+        assert row["redacted"] == "".join(redacted) + text[at:]
+
+
 def test_odd_documents(odd_docs, no_docs):
     found = p.find_personal_data(odd_docs).collect()
     assert sorted(r["doc_id"] for r in found) == sorted(r["doc_id"] for r in odd_docs.collect())
