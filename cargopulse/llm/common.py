@@ -122,7 +122,8 @@ def found_spans(text: Column, pattern: str, keep: Callable[[Column], Column] | N
             found = F.when(keep(pair["value"]), found).otherwise(state["found"])
         return F.when(pair["value"].isNull(), state).otherwise(named(at=end, found=found))
 
-    return once(once(pairs, blocks), placed)
+    short = lambda x: F.size(x) <= 8 * BLOCK  # too few for copying to matter
+    return once(pairs, lambda x: F.when(short(x), spans(x, F.lit(0))).otherwise(once(blocks(x), placed)))
 
 
 def blocks(items: Column) -> Column:
