@@ -2,76 +2,60 @@
 
 Each shipment counts in its current version only. When a newer version
 replaces it, the old one is subtracted from its carrier's figures and the new
-one added to those of its own carrier, so a batch costs as much as it changes
-and not as much as there are shipments.
+one added to those of its own carrier. A ledger keeps every such change, so it
+also tells which version of a shipment is current; a batch finds the versions
+it replaces by one aggregation over shipment ids.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cargopulse.functions.numbers import exact_sum
 from cargopulse.operators import quality, reports
 from cargopulse.sources.registry import write_load
 from cargopulse.streaming.jobs import load_names, read_landing
 
-_FIGURES = "carrier string, status string, delay_days long, cost_usd double"
-_VERSION = ("landed_us", "src_file", "line_no", "figures")
+# Versions compare by their first three fields.
+_VERSION = ("landed_us", "src_file", "line_no", "carrier", "status", "delay_days", "cost_usd")
+_LEDGER = (
+    "shipment_id string, sign int, landed_us long, src_file string, line_no long, "
+    "carrier string, status string, delay_days long, cost_usd double, batch_id string"
+)
 
 
-def _replace(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a shipment's latest version; subtract the one before it and add the new one."""
-    before = tuple(state.get) if state.exists else None
-    latest = before
-    for batch in batches:
-        newest = max(batch[list(_VERSION)].itertuples(index=False, name=None))
-        latest = newest if latest is None else max(latest, newest)
-    if latest != before:
-        landed_us, src_file, line_no, figures = latest
-        state.update((int(landed_us), src_file, int(line_no), figures))
-        changes = [(-1, before[3])] if before else []
-        yield pd.DataFrame([*changes, (1, figures)], columns=["sign", "figures"])
-
-
-def changed_versions(clean: DataFrame) -> DataFrame:
-    """``sign`` and the figures of each version that leaves (-1) or becomes (1) current in a stream of clean rows.
+def changed_versions(clean: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each version that leaves (``sign`` -1) or becomes (1) current when ``clean`` rows land after those of ``ledger``.
 
     A version is newer if it landed later; ties go to the larger ``src_file``,
     then the larger ``line_no``. One that is not newer changes nothing.
     """
-    figures = F.to_json(F.struct("carrier", "status", "delay_days", "cost_usd"))
-    rows = clean.where(F.col("shipment_id").isNotNull()).select(
-        "shipment_id", F.unix_micros("landed_at").alias("landed_us"), "src_file", "line_no", figures.alias("figures")
-    )
-    changes = rows.groupBy("shipment_id").applyInPandasWithState(
-        _replace, "sign int, figures string", "landed_us long, src_file string, line_no long, figures string", "append", GroupStateTimeout.NoTimeout
+    landed = clean.where(F.col("shipment_id").isNotNull()).withColumn("landed_us", F.unix_micros("landed_at"))
+    versions = ledger.where("sign = 1").select("shipment_id", F.struct(*_VERSION).alias("before"), F.lit(None).alias("after")).unionByName(
+        landed.select("shipment_id", F.lit(None).alias("before"), F.struct(*_VERSION).alias("after"))
     )
-    return changes.select("sign", F.inline(F.array(F.from_json("figures", _FIGURES))))
+    latest = versions.groupBy("shipment_id").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    signed = lambda sign, version: F.struct(F.lit(sign).alias("sign"), *[F.col(f"{version}.{c}").alias(c) for c in _VERSION])
+    added = F.array(signed(1, "after"))
+    changes = F.when(F.col("before").isNull(), added).when(F.col("after") > F.col("before"), F.concat(F.array(signed(-1, "before")), added))
+    return latest.where(F.col("after").isNotNull()).select("shipment_id", F.inline(changes))
 
 
-def ledger_entries(changes: DataFrame) -> DataFrame:
-    """Sums of the signed changes for each carrier and delay, which further entries can be added to."""
-    delivered = F.lower("status") == "delivered"
+def kpis_of_ledger(ledger: DataFrame) -> DataFrame:
+    """The eight KPIs per carrier with a current shipment; the highest delay is one that still has shipments."""
+    is_delivered = F.lower("status") == "delivered"
     signed = lambda condition: F.sum(F.when(condition, F.col("sign")).otherwise(0))
-    return changes.where(F.col("carrier").isNotNull()).groupBy("carrier", "delay_days").agg(
+    entries = ledger.where(F.col("carrier").isNotNull()).groupBy("carrier", "delay_days").agg(
         F.sum("sign").alias("shipments"),
-        signed(delivered).alias("delivered"),
+        signed(is_delivered).alias("delivered"),
         signed(F.lower("status") == "in_transit").alias("in_transit"),
         exact_sum(F.col("cost_usd") * F.col("sign")).alias("cost_sum"),
         signed(F.col("cost_usd").isNotNull()).alias("cost_n"),
     )
-
-
-def kpis_of_ledger(ledger: DataFrame) -> DataFrame:
-    """The eight KPIs per carrier with a current shipment; the highest delay is one that still has shipments."""
-    entries = ledger.groupBy("carrier", "delay_days").agg(*(F.sum(c).alias(c) for c in ("shipments", "delivered", "in_transit", "cost_sum", "cost_n")))
     n, delay = F.col("shipments"), F.col("delay_days")
     partials = entries.groupBy("carrier").agg(
         F.sum(n).alias("total_shipments"),
@@ -98,21 +82,23 @@ def stream_current_carrier_kpis(
 ) -> StreamingQuery:
     """Keep the KPI table at ``kpi_path`` equal to the KPIs over each shipment's current version.
 
-    Every batch adds its changes to the ledger under its own name, so a
-    replayed batch counts once, and rewrites the KPI table from the ledger.
-    The current versions are in the query's state, which a restart resumes.
+    Every batch adds its changes to the ledger at ``ledger_path`` under its own
+    name, so a replayed batch counts once, and rewrites the KPI table from the
+    ledger. A restart goes on from the ledger and the query's checkpoint.
     """
     load = load_names(spark, checkpoint)
     clean = quality.clean_shipments(read_landing(spark, "raw_shipments", landing_dir, files_per_batch), as_of)
 
+    # The first batch reads a ledger without rows.
+    spark.createDataFrame([], _LEDGER).write.mode("append").partitionBy("batch_id").parquet(ledger_path)
+
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        entries = ledger_entries(df)
-        write_load(entries, ledger_path, load(batch_id), "batch_id")
-        kpis_of_ledger(spark.read.schema(entries.schema).parquet(ledger_path)).write.mode("overwrite").parquet(kpi_path)
+        others = spark.read.schema(_LEDGER).parquet(ledger_path).where(F.col("batch_id") != load(batch_id))
+        write_load(changed_versions(df, others), ledger_path, load(batch_id), "batch_id")
+        kpis_of_ledger(spark.read.schema(_LEDGER).parquet(ledger_path)).write.mode("overwrite").parquet(kpi_path)
 
     return (
-        changed_versions(clean)
-        .writeStream.foreachBatch(per_batch)
+        clean.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

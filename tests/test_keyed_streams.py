@@ -9,6 +9,7 @@ import pytest
 from cargopulse import streaming
 from cargopulse.operators import quality, reports
 from cargopulse.sources.tables import SCHEMAS
+from cargopulse.streaming import current_kpis
 from tests.compare import rows_of_spark
 
 NOON = dt.datetime(2025, 3, 1, 12)
@@ -45,6 +46,23 @@ def test_corrected_shipments_leave_their_old_figures(spark, tmp_path, order):
         assert rows_of_spark(spark.read.parquet(str(tmp_path / "kpis")), want.columns) == rows_of_spark(want, want.columns)
 
 
+def test_a_new_checkpoint_counts_no_shipment_twice(spark, tmp_path):
+    _land(spark, "raw_shipments", LANDINGS[0] + LANDINGS[1], tmp_path / "landing")
+    for checkpoint in ("first", "second"):
+        paths = [str(tmp_path / name) for name in ("landing", "kpis", "ledger", checkpoint)]
+        streaming.run_available(streaming.stream_current_carrier_kpis(spark, *paths, as_of="2026-01-01"))
+    kpis = spark.read.parquet(str(tmp_path / "kpis")).select("carrier", "total_shipments").collect()
+    assert sorted(map(tuple, kpis)) == [("DHL", 2), ("FEDEX", 1)]
+
+
+def test_replaced_versions_are_found_without_a_call_for_each_shipment(spark):
+    clean = quality.clean_shipments(spark.createDataFrame(LANDINGS[0], SCHEMAS["raw_shipments"]), "2026-01-01")
+    none_yet = spark.createDataFrame([], current_kpis._LEDGER)
+    changes = current_kpis.changed_versions(clean, none_yet)
+    assert "Pandas" not in changes._jdf.queryExecution().toString()
+    assert sorted((r["shipment_id"], r["sign"]) for r in changes.collect()) == [("s1", 1), ("s2", 1), ("s3", 1)]
+
+
 def test_retries_wait_for_their_time_and_outlive_restarts(spark, tmp_path):
     def reply(number, key, attempt, status, body, seconds):
         return (number, key, attempt, status, body, NOON + dt.timedelta(seconds=seconds))
