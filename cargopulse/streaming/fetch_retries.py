@@ -1,79 +1,76 @@
 """The tracking client's retry queue as a stream: what is tried again, and when.
 
-The log of attempts is read as it grows. Each key keeps its attempts in the
-query's state, with a timer for its next retry, so a restart neither loses a
-waiting key nor asks again for a finished one.
+The log of attempts is read as it grows. The query's state keeps the attempts
+of every key, and each batch compares the retries they call for with the queue
+so far, so a restart neither loses a waiting key nor asks again for a finished
+one.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cargopulse.operators.enrichment import BACKOFF_BASE, MAX_ATTEMPTS, decode
 from cargopulse.sources.registry import write_load
 from cargopulse.streaming.jobs import load_names, read_landing
 
-_CHANGE = "attempt int, due_us long, retried boolean, released boolean, dropped boolean, change int"
+_CHANGES = (
+    "shipment_id string, attempt int, due_us long, retried boolean, released boolean, dropped boolean, "
+    "change long, log_us long, batch_id string"
+)
 
 
-def retries_called_for(attempts: dict[int, tuple[int, int | None]]) -> dict[int, tuple[int, bool]]:
-    """When each retry of a key is due, and whether it has been made.
+def logged_attempts(responses: DataFrame) -> DataFrame:
+    """The attempts of each key: ``a1``, ``a2`` and so on with their time and the wait they ask for, null if final.
 
-    ``attempts`` maps an attempt's number to its time and the wait it asks for,
-    both in microseconds, or ``None`` if it was final. Attempts count from 1 on
-    as long as the one before was retriable.
+    ``newest_us`` is the time of the key's latest attempt. A repeated attempt
+    number takes the smaller ``response_id``.
     """
-    found, number = {}, 1
-    while number < MAX_ATTEMPTS and number in attempts and attempts[number][1] is not None:
-        at, wait = attempts[number]
-        number += 1
-        found[number] = (at + wait, number in attempts)
-    return found
-
-
-def _update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Note new attempts and report every retry of the key that has changed since."""
-    known = json.loads(state.get[0]) if state.exists else {"attempts": {}, "retries": {}, "changes": 0}
-    attempts, before = known["attempts"], known["retries"]
-    for batch in batches:
-        for response_id, attempt, at, wait in batch[["response_id", "attempt", "at_us", "wait_us"]].itertuples(index=False, name=None):
-            entry = [int(response_id), int(at), int(wait) if wait >= 0 else None]
-            attempts[str(attempt)] = min(entry, attempts.get(str(attempt), entry), key=lambda e: e[0])
-    now_ms = state.getCurrentWatermarkMs()
-    called = retries_called_for({int(n): (at, wait) for n, (_, at, wait) in attempts.items()})
-    retries = {str(n): [due, retried, due <= now_ms * 1000] for n, (due, retried) in called.items()}
-    changed = [(int(n), *retry, False) for n, retry in retries.items() if before.get(n) != retry]
-    changed += [(int(n), *retry, True) for n, retry in before.items() if n not in retries]
-    change = known["changes"] + 1
-    state.update((json.dumps({"attempts": attempts, "retries": retries, "changes": change}),))
-    waiting = [due for due, retried, released in retries.values() if not (retried or released)]
-    if waiting:
-        state.setTimeoutTimestamp(max(-(-min(waiting) // 1000), now_ms + 1))
-    if changed:
-        rows = pd.DataFrame(changed, columns=["attempt", "due_us", "retried", "released", "dropped"])
-        yield rows.assign(shipment_id=key[0], change=change)[["shipment_id", *rows.columns, "change"]]
-
-
-def retry_changes(responses: DataFrame, late_by: str) -> DataFrame:
-    """Every change of the retry queue, from a stream of logged attempts."""
     reply = decode(F.col("status"), F.col("body"))
     backoff = F.pow(F.lit(BACKOFF_BASE), F.col("attempt"))
     seconds = F.when(F.col("reply.outcome") == "rate_limited", F.greatest("reply.retry_after", F.lit(0))).when(F.col("reply.retriable"), backoff)
-    logged = responses.withWatermark("received_at", late_by).where(F.col("attempt").between(1, MAX_ATTEMPTS)).withColumn("reply", reply)
-    logged = logged.select(
-        "shipment_id", "received_at", "response_id", "attempt",
-        F.unix_micros("received_at").alias("at_us"), F.coalesce((seconds * 1_000_000).cast("long"), F.lit(-1)).alias("wait_us"),
-    )
-    return logged.groupBy("shipment_id").applyInPandasWithState(
-        _update, f"shipment_id string, {_CHANGE}", "known string", "append", GroupStateTimeout.EventTimeTimeout
+    logged = responses.where(F.col("attempt").between(1, MAX_ATTEMPTS)).withColumn("reply", reply).select(
+        "shipment_id", "attempt",
+        F.struct("response_id", F.unix_micros("received_at").alias("at_us"), (seconds * 1_000_000).cast("long").alias("wait_us")).alias("a"),
     )
+    numbered = [F.min(F.when(F.col("attempt") == n, F.col("a"))).alias(f"a{n}") for n in range(1, MAX_ATTEMPTS + 1)]
+    return logged.groupBy("shipment_id").agg(F.max("a.at_us").alias("newest_us"), *numbered)
+
+
+def retries_called_for(attempts: DataFrame) -> DataFrame:
+    """For each key and retry number when it is due, null if it is not called for, and whether it has been made.
+
+    Attempts count from 1 on as long as the one before was retriable.
+    """
+    retries: list[Column] = []
+    called = F.lit(True)
+    for n in range(1, MAX_ATTEMPTS):
+        called = called & F.col(f"a{n}.wait_us").isNotNull()
+        due = F.when(called, F.col(f"a{n}.at_us") + F.col(f"a{n}.wait_us"))
+        retries.append(F.struct(F.lit(n + 1).alias("attempt"), due.alias("due_us"), F.col(f"a{n + 1}").isNotNull().alias("retried")))
+    return attempts.select("shipment_id", "newest_us", F.inline(F.array(*retries)))
+
+
+def last_changes(changes: DataFrame) -> DataFrame:
+    """The latest change of each retry."""
+    fields = ("change", "due_us", "retried", "released", "dropped")
+    last = changes.groupBy("shipment_id", "attempt").agg(F.max(F.struct(*fields)).alias("last"))
+    return last.select("shipment_id", "attempt", *[f"last.{c}" for c in fields])
+
+
+def queue_changes(retries: DataFrame, queue: DataFrame, log_us: int) -> DataFrame:
+    """What changes in the ``queue`` by the ``retries`` of keys with new attempts, and by waits that are over at ``log_us``."""
+    before = queue.select("shipment_id", "attempt", F.struct("due_us", "retried", "released", "dropped").alias("before"))
+    both = retries.withColumn("seen", F.lit(True)).join(before, ["shipment_id", "attempt"], "full")
+    due = F.when(F.col("seen"), F.col("due_us")).otherwise(F.when(~F.col("before.dropped"), F.col("before.due_us")))
+    both = both.withColumn("due_us", due).withColumn("retried", F.coalesce("retried", "before.retried"))
+    called = F.struct("due_us", "retried", (F.col("due_us") <= log_us).alias("released"), F.lit(False).alias("dropped"))
+    dropped = F.struct("before.due_us", "before.retried", "before.released", F.lit(True).alias("dropped"))
+    after = F.when(F.col("due_us").isNotNull(), called).when(F.col("before").isNotNull(), dropped)
+    changed = both.select("shipment_id", "attempt", "before", after.alias("after"))
+    return changed.where("after is not null and not (after <=> before)").select("shipment_id", "attempt", "after.*")
 
 
 def retry_queue(changes: DataFrame) -> DataFrame:
@@ -82,8 +79,8 @@ def retry_queue(changes: DataFrame) -> DataFrame:
     ``released`` tells that the wait was over when the stream last looked;
     a released retry that is not ``retried`` yet is what a client does next.
     """
-    last = changes.groupBy("shipment_id", "attempt").agg(F.max(F.struct("change", "due_us", "retried", "released", "dropped")).alias("last"))
-    return last.where("not last.dropped").select("shipment_id", "attempt", F.timestamp_micros("last.due_us").alias("due_at"), "last.retried", "last.released")
+    last = last_changes(changes).where("not dropped")
+    return last.select("shipment_id", "attempt", F.timestamp_micros("due_us").alias("due_at"), "retried", "released")
 
 
 def stream_fetch_retries(
@@ -97,18 +94,33 @@ def stream_fetch_retries(
     """Keep the retry queue's changes at ``changes_path``; ``retry_queue`` reads the queue from them.
 
     Time is that of the log: a retry is released once the log has gone
-    ``late_by`` beyond the end of its wait, never earlier. Attempts that land
-    later than ``late_by`` behind the newest one are left out.
+    ``late_by`` beyond the end of its wait, never earlier. Attempts count
+    however late they land.
     """
     load = load_names(spark, checkpoint)
-    responses = read_landing(spark, "api_responses", landing_dir, files_per_batch)
+    attempts = logged_attempts(read_landing(spark, "api_responses", landing_dir, files_per_batch))
+    # The first batch reads a queue without changes.
+    spark.createDataFrame([], _CHANGES).write.mode("append").partitionBy("batch_id").parquet(changes_path)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        write_load(df, changes_path, load(batch_id), "batch_id")
+        earlier = spark.read.schema(_CHANGES).parquet(changes_path).where(F.col("batch_id") != load(batch_id))
+        retries = retries_called_for(df).persist()
+        try:
+            newest = F.timestamp_micros(F.max("newest_us")) - F.expr(f"interval '{late_by}'")
+            reached = retries.agg(F.unix_micros(newest)).first()[0]
+            looked, change = earlier.agg(F.max("log_us"), F.coalesce(F.max("change"), F.lit(0)) + 1).first()
+            if reached is None:
+                return
+            log_us = max(reached, looked) if looked is not None else reached
+            changes = queue_changes(retries, last_changes(earlier), log_us)
+            changes = changes.withColumn("change", F.lit(change).cast("long")).withColumn("log_us", F.lit(log_us).cast("long"))
+            write_load(changes, changes_path, load(batch_id), "batch_id")
+        finally:
+            retries.unpersist()
 
     return (
-        retry_changes(responses, late_by)
-        .writeStream.foreachBatch(per_batch)
+        attempts.writeStream.outputMode("update")
+        .foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

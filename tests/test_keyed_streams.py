@@ -9,7 +9,7 @@ import pytest
 from cargopulse import streaming
 from cargopulse.operators import quality, reports
 from cargopulse.sources.tables import SCHEMAS
-from cargopulse.streaming import current_kpis
+from cargopulse.streaming import current_kpis, fetch_retries
 from tests.compare import rows_of_spark
 
 NOON = dt.datetime(2025, 3, 1, 12)
@@ -83,3 +83,15 @@ def test_retries_wait_for_their_time_and_outlive_restarts(spark, tmp_path):
     assert later == {("a", 2): (2, False, True), ("b", 2): (101, False, False)}
     last = queue_after(reply(6, "a", 2, 500, "{}", 50), reply(7, "b", 2, 401, "{}", 105))
     assert last == {("a", 2): (2, True, True), ("a", 3): (54, False, True), ("b", 2): (101, True, False)}
+
+
+def test_the_queue_changes_without_a_call_for_each_key(spark):
+    # Made-up replies: a's first attempt lands twice, b's retry lands without its first attempt.
+    rows = [(2, "a", 1, 200, "{}", NOON), (1, "a", 1, 500, "{}", NOON), (3, "b", 2, 500, "{}", NOON)]
+    attempts = fetch_retries.logged_attempts(spark.createDataFrame(rows, SCHEMAS["api_responses"]))
+    noon_us = int(NOON.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    queue = spark.createDataFrame([("b", 3, noon_us, False, False, False), ("c", 2, noon_us, False, False, False)], "shipment_id string, attempt int, due_us long, retried boolean, released boolean, dropped boolean")
+    changes = fetch_retries.queue_changes(fetch_retries.retries_called_for(attempts), queue, noon_us + 1)
+    assert "Pandas" not in changes._jdf.queryExecution().toString()
+    found = sorted(map(tuple, changes.select("shipment_id", "attempt", "due_us", "released", "dropped").collect()))
+    assert found == [("a", 2, noon_us + 2_000_000, False, False), ("b", 3, noon_us, False, True), ("c", 2, noon_us, True, False)]
